@@ -52,3 +52,26 @@ def work_dir(spark: SparkSession) -> str:
 def new_output(spark: SparkSession, job: str) -> str:
     """A fresh folder under the work folder for one run of ``job``; never reused, never deleted."""
     return f"{work_dir(spark)}/vltava/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``vltava`` importable by Python workers: zip the package once per application and add it.
+
+    Only the operators that run Python inside tasks (page parsing and keyed stream state) need this.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="vltava-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "vltava"), "zip", root_dir=os.path.dirname(package_dir), base_dir="vltava"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

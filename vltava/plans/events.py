@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from vltava.operators import tables
 from vltava.plans.tables import table
+from vltava.session import new_output
+from vltava.sources import streams
+from vltava.streaming import jobs
 
 
 def sign_ins_and_orders(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -43,3 +46,42 @@ FROM app_events u JOIN app_events o
   ON o.uid = u.uid AND o.ts >= u.ts AND o.ts <= u.ts + INTERVAL 5 MINUTE
 WHERE u.kind = 'user' AND o.kind = 'order'
 """
+
+
+def _event_streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    events = streams.watch_table(spark, data_dir, "app_events")
+    return sign_ins_and_orders(events)
+
+
+def _pairs_stream(spark: SparkSession, data_dir: str, upper: str, delay: str) -> DataFrame:
+    users, orders = _event_streams(spark, data_dir)
+    joined = jobs.stream_interval_join(users, orders, "uid", "order_uid", "user_ts", "order_ts", "0 seconds", upper, delay)
+    return pair_columns(joined)
+
+
+def stream_interval_join(spark: SparkSession, data_dir: str, upper: str = "5 minutes", delay: str = "1 second") -> DataFrame:
+    """The sign-in to order interval join on two watermarked streams, committed exactly once.
+
+    Join state older than the watermark minus the time range is dropped, so state stays bounded.
+    """
+    out = new_output(spark, "stream_interval_join")
+    pairs = _pairs_stream(spark, data_dir, upper, delay)
+    streams.run(streams.stream_to_files(pairs, f"{out}/rows", f"{out}/checkpoint"))
+    return spark.read.schema(pairs.schema).parquet(f"{out}/rows")
+
+
+def first_buyers(spark: SparkSession, data_dir: str, upper: str = "5 minutes", delay: str = "1 second") -> DataFrame:
+    """Each distinct non-null sign-in name once, when it first appears among the interval-join pairs.
+
+    The seen names live in checkpointed deduplication state without expiry, so a restart never repeats one.
+    """
+    out = new_output(spark, "first_buyers")
+    pairs = _pairs_stream(spark, data_dir, upper, delay).where(F.col("name").isNotNull())
+    names = jobs.first_seen(pairs, "name")
+    streams.run(streams.stream_to_files(names, f"{out}/rows", f"{out}/checkpoint"))
+    return spark.read.schema(names.schema).parquet(f"{out}/rows")
+
+
+FIRST_BUYERS_SQL = f"""
+SELECT DISTINCT name FROM ({INTERVAL_JOIN_ORDERS_SQL}) WHERE name IS NOT NULL
+"""

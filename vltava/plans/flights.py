@@ -45,7 +45,7 @@ WITH t AS (
          TRY_CAST(Distance AS DOUBLE) AS Distance, UniqueCarrier, Origin, Dest, TRY_CAST(ArrDelay AS DOUBLE) AS ArrDelay
   FROM flights WHERE Cancelled = 0
 )
-SELECT *, CASE WHEN ArrDelay > 0 THEN 1.0 ELSE 0.0 END AS delayed FROM t
+SELECT *, CAST(CASE WHEN ArrDelay > 0 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS delayed FROM t
 WHERE Year IS NOT NULL AND Month IS NOT NULL AND DayofMonth IS NOT NULL AND DayOfWeek IS NOT NULL
   AND CRSDepTime IS NOT NULL AND CRSArrTime IS NOT NULL AND CRSElapsedTime IS NOT NULL AND Distance IS NOT NULL
   AND UniqueCarrier IS NOT NULL AND Origin IS NOT NULL AND Dest IS NOT NULL AND ArrDelay IS NOT NULL

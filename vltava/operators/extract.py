@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vltava.functions import html as H
+from vltava.operators.partitioning import spread
 from vltava.session import ship_package
 
 
@@ -134,7 +135,7 @@ def fetched_ok(pages: DataFrame) -> DataFrame:
 def extract_articles(pages: DataFrame, rules: ArticleRules = ArticleRules()) -> DataFrame:
     """Every page's article fields and extraction error: ``EXTRACTED_SCHEMA``."""
     ship_package(pages.sparkSession)
-    src = pages.select("page_id", "url", "html")
+    src = spread(pages.select("page_id", "url", "html"))
     return src.mapInPandas(lambda it: _extract_batches(it, rules), EXTRACTED_SCHEMA)
 
 
@@ -180,4 +181,4 @@ def _link_batches(batches: Iterator[pd.DataFrame], block_class: str) -> Iterator
 def extract_links(pages: DataFrame, block_class: str = "art") -> DataFrame:
     """One row per listing block with a link: ``(page_id, pos, href, title)``; duplicates stay."""
     ship_package(pages.sparkSession)
-    return pages.select("page_id", "html").mapInPandas(lambda it: _link_batches(it, block_class), LINKS_SCHEMA)
+    return spread(pages.select("page_id", "html")).mapInPandas(lambda it: _link_batches(it, block_class), LINKS_SCHEMA)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vltava.functions import text as tx
+from vltava.operators.partitioning import spread
 from vltava.operators.ranking import ranked_top
 
 
@@ -32,11 +33,8 @@ def tokenize(
 
     Null text yields no tokens. ``min_len`` counts code points; ``stop`` drops exact tokens.
     """
-    parts = [F.explode(tx.tokens(F.col(c), mode)).alias(out) for c in _as_list(cols)]
-    words = None
-    for part in parts:
-        piece = df.select(part)
-        words = piece if words is None else words.unionByName(piece)
+    arrays = [F.coalesce(tx.tokens(F.col(c), mode), F.array().cast("array<string>")) for c in _as_list(cols)]
+    words = spread(df.select(*_as_list(cols))).select(F.explode(F.concat(*arrays) if len(arrays) > 1 else arrays[0]).alias(out))
     cond = F.lit(True)
     if min_len > 0:
         cond = cond & (F.length(out) >= min_len)
@@ -90,7 +88,7 @@ def initial_counts(
     """
     cols = _as_list(cols)
     text = F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in cols]) if len(cols) > 1 else F.col(cols[0])
-    letters = df.select(F.explode(tx.tokens(text, mode)).alias("word")).select(tx.first_letter("word").alias("letter"))
+    letters = spread(df.select(*cols)).select(F.explode(tx.tokens(text, mode)).alias("word")).select(tx.first_letter("word").alias("letter"))
     return letters.where(F.col("letter").isin(list(alphabet))).groupBy("letter").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -48,6 +48,11 @@ WHERE u.kind = 'user' AND o.kind = 'order'
 """
 
 
+def _cores(spark: SparkSession) -> int:
+    """State partitions for a new streaming query: one per core the application has."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _event_streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     events = streams.watch_table(spark, data_dir, "app_events")
     return sign_ins_and_orders(events)
@@ -66,7 +71,7 @@ def stream_interval_join(spark: SparkSession, data_dir: str, upper: str = "5 min
     """
     out = new_output(spark, "stream_interval_join")
     pairs = _pairs_stream(spark, data_dir, upper, delay)
-    streams.run(streams.stream_to_files(pairs, f"{out}/rows", f"{out}/checkpoint"))
+    streams.run(streams.stream_to_files(pairs, f"{out}/rows", f"{out}/checkpoint", partitions=_cores(spark)))
     return spark.read.schema(pairs.schema).parquet(f"{out}/rows")
 
 
@@ -78,7 +83,7 @@ def first_buyers(spark: SparkSession, data_dir: str, upper: str = "5 minutes", d
     out = new_output(spark, "first_buyers")
     pairs = _pairs_stream(spark, data_dir, upper, delay).where(F.col("name").isNotNull())
     names = jobs.first_seen(pairs, "name")
-    streams.run(streams.stream_to_files(names, f"{out}/rows", f"{out}/checkpoint"))
+    streams.run(streams.stream_to_files(names, f"{out}/rows", f"{out}/checkpoint", partitions=_cores(spark)))
     return spark.read.schema(names.schema).parquet(f"{out}/rows")
 
 

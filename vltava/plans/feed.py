@@ -22,6 +22,11 @@ FEED = "article_feed"
 KEEP = ("partition", "offset", "arrived_at")
 
 
+def _cores(spark: SparkSession) -> int:
+    """State partitions for a new streaming query: one per core the application has."""
+    return spark.sparkContext.defaultParallelism
+
+
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.watch_table(spark, data_dir, FEED)
 
@@ -68,7 +73,7 @@ def out_of_order_articles(spark: SparkSession, data_dir: str, flag: str = "earli
     """Messages dated earlier than the previous decoded message of their partition, across micro-batches."""
     out = new_output(spark, "out_of_order_articles")
     flagged = jobs.stream_order_violations(decoded_feed(spark, data_dir), flag=flag)
-    streams.run(streams.stream_to_csv(flagged, f"{out}/rows", f"{out}/checkpoint"))
+    streams.run(streams.stream_to_csv(flagged, f"{out}/rows", f"{out}/checkpoint", partitions=_cores(spark)))
     return streams.read_csv_sink(spark, f"{out}/rows", VIOLATION_SCHEMA)
 
 
@@ -83,7 +88,7 @@ def keyword_window_counts(
     out = new_output(spark, "keyword_window_counts")
     decoded = decoded_feed(spark, data_dir).withWatermark("arrived_at", delay)
     counts = jobs.sliding_keyword_counts(decoded, "content", keyword, "arrived_at", size, slide)
-    streams.run(streams.stream_to_csv(counts, f"{out}/rows", f"{out}/checkpoint"))
+    streams.run(streams.stream_to_csv(counts, f"{out}/rows", f"{out}/checkpoint", partitions=_cores(spark)))
     return streams.read_csv_sink(spark, f"{out}/rows", WINDOW_SCHEMA)
 
 
@@ -127,8 +132,8 @@ def article_monitor(spark: SparkSession, data_dir: str, threshold: int = 100, ke
     queries = [
         streams.stream_to_files(view, f"{out}/feed_view", f"{out}/checkpoints/feed_view"),
         streams.stream_to_csv(alerts, f"{out}/high_comments", f"{out}/checkpoints/high_comments"),
-        streams.stream_to_csv(order, f"{out}/order_violations", f"{out}/checkpoints/order_violations"),
-        streams.stream_to_csv(windows, f"{out}/keyword_windows", f"{out}/checkpoints/keyword_windows"),
+        streams.stream_to_csv(order, f"{out}/order_violations", f"{out}/checkpoints/order_violations", partitions=_cores(spark)),
+        streams.stream_to_csv(windows, f"{out}/keyword_windows", f"{out}/checkpoints/keyword_windows", partitions=_cores(spark)),
     ]
     for q in queries:
         streams.run(q)

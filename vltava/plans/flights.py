@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vltava.operators import ml
+from vltava.operators.partitioning import spread
 from vltava.plans.tables import table
 from vltava.session import new_output
 
@@ -87,7 +88,7 @@ def _encoded(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[DataFr
     prepared = _prepared(spark, data_dir, with_key=True)
     split = ml.train_test_split(prepared, (0.9, 0.1), seed, key=F.col(ROW_KEY)).drop(ROW_KEY)
     out = new_output(spark, "flight_features")
-    split.write.parquet(f"{out}/split")
+    spread(split).write.parquet(f"{out}/split")
     stored = spark.read.parquet(f"{out}/split")
     train = stored.where(F.col("split") == "train")
     model = ml.feature_pipeline(NUMERIC, CATEGORICAL).fit(train)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vltava.functions import articles as art
 from vltava.operators import text
+from vltava.operators.partitioning import spread
 from vltava.plans.tables import table
 from vltava.session import new_output
 from vltava.sources import files, streams
@@ -21,6 +22,11 @@ _SQL_WS = "[\\t-\\r\\x{1c}-\\x{20}\\x{85}\\p{Z}]+"
 _SQL_ALPHABET = ", ".join(f"'{c}'" for c in "abcdefghijklmnopqrstuvwxyz" + "áčďéěíňóřšťůýžıſ")
 
 
+def _cores(spark: SparkSession) -> int:
+    """State partitions for a new streaming query: one per core the application has."""
+    return spark.sparkContext.defaultParallelism
+
+
 def top_book_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The twenty most frequent words of all lines, lower-cased with punctuation removed."""
     return text.top_words(table(spark, data_dir, LINES), "value", k=k, mode="strip_punct")
@@ -72,12 +78,12 @@ def streaming_initial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     is replayed); the current count of a letter is the one from its latest batch.
     """
     out = new_output(spark, "streaming_initial_counts")
-    counts = jobs.running_initial_counts(streams.watch_table(spark, data_dir, LINES), "value", mode="lower")
+    counts = jobs.running_initial_counts(spread(streams.watch_table(spark, data_dir, LINES)), "value", mode="lower")
 
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
 
-    streams.run(streams.stream_batches(counts, save, f"{out}/checkpoint", mode="update"))
+    streams.run(streams.stream_batches(counts, save, f"{out}/checkpoint", mode="update", partitions=_cores(spark)))
     updates = spark.read.schema("letter string, count bigint, batch_id bigint").parquet(f"{out}/updates")
     latest = updates.groupBy("letter").agg(F.max_by("count", "batch_id").alias("count"))
     return latest.select("letter", F.col("count").cast("bigint"))
@@ -101,13 +107,13 @@ def sliding_word_counts(
     own ``batch_id=N`` folder; the latest one is the answer.
     """
     out = new_output(spark, "sliding_word_counts")
-    counts = jobs.sliding_word_counts(streams.watch_table(spark, data_dir, LINES), "value", "arrived_at", size, slide)
+    counts = jobs.sliding_word_counts(spread(streams.watch_table(spark, data_dir, LINES)), "value", "arrived_at", size, slide)
     ordered = counts.orderBy(F.desc("count"), "window_start", "word")
 
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/results/batch_id={batch_id}")
 
-    streams.run(streams.stream_batches(ordered, save, f"{out}/checkpoint", mode="complete"))
+    streams.run(streams.stream_batches(ordered, save, f"{out}/checkpoint", mode="complete", partitions=_cores(spark)))
     results = spark.read.parquet(f"{out}/results")
     last = results.agg(F.max("batch_id")).first()[0]
     return results.where(F.col("batch_id") == last).select("window_start", "window_end", "word", "count", "label")

@@ -9,6 +9,7 @@ pass a processing-time trigger instead.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,26 @@ def decode_json(stream: DataFrame, value: str = "value", keep: Sequence[str] = (
     return good.select(*keep, *art.article_columns(F.col("_v"), F.col("_p")))
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start queries with ``partitions`` shuffle (and state store) partitions.
+
+    A streaming query keeps the shuffle partition count of its first run in its checkpoint, and adaptive
+    execution does not apply to streams, so the count is chosen once, when the query starts. ``None`` keeps
+    the session setting.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _trigger(writer, once: bool, processing_time: str | None):
     if once:
         return writer.trigger(availableNow=True)
@@ -90,6 +111,7 @@ def stream_to_files(
     once: bool = True,
     processing_time: str | None = None,
     name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Append a stream to files (exactly once through the sink log); returns the started query."""
     writer = stream.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
@@ -97,14 +119,18 @@ def stream_to_files(
         writer = writer.options(**options)
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, once, processing_time).start(path)
+    with state_partitions(stream.sparkSession, partitions):
+        return _trigger(writer, once, processing_time).start(path)
 
 
 def stream_to_csv(
-    stream: DataFrame, path: str, checkpoint: str, sep: str = ";", once: bool = True, processing_time: str | None = None
+    stream: DataFrame, path: str, checkpoint: str, sep: str = ";", once: bool = True, processing_time: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Append a stream to delimited files (semicolon by default); returns the started query."""
-    return stream_to_files(stream, path, checkpoint, "csv", {**CSV_WRITE, "sep": sep}, once, processing_time)
+    return stream_to_files(
+        stream, path, checkpoint, "csv", {**CSV_WRITE, "sep": sep}, once, processing_time, partitions=partitions
+    )
 
 
 def read_csv_sink(spark: SparkSession, path: str, schema, sep: str = ";") -> DataFrame:
@@ -125,10 +151,12 @@ def stream_batches(
     mode: str = "append",
     once: bool = True,
     processing_time: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Hand every micro-batch to ``handle(batch, batch_id)``; the handler must be idempotent per batch id."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
-    return _trigger(writer, once, processing_time).start()
+    with state_partitions(stream.sparkSession, partitions):
+        return _trigger(writer, once, processing_time).start()
 
 
 def run(query: StreamingQuery, timeout_s: int | None = None) -> None:

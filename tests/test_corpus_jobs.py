@@ -25,6 +25,7 @@ JOBS = [
     ("content_word_frequencies", corpus.CONTENT_WORD_FREQUENCIES_SQL),
     ("initial_letter_counts", corpus.INITIAL_LETTER_COUNTS_SQL),
     ("order_violations_batch", corpus.ORDER_VIOLATIONS_BATCH_SQL),
+    ("category_comment_stats", corpus.CATEGORY_COMMENT_STATS_SQL),
 ]
 
 

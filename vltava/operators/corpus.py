@@ -160,3 +160,12 @@ def mean_word_length(df: DataFrame, min_words: int = 16, cols: tuple = ("title",
         F.col("articles").cast("bigint").alias("articles"),
         F.coalesce(F.col("tokens"), F.lit(0)).cast("bigint").alias("tokens"),
     )
+
+
+def category_comment_stats(df: DataFrame, col: str = "category", comments: str = "comments") -> DataFrame:
+    """Per category (null is a category): articles, total comments and mean comments (nulls skipped)."""
+    return df.groupBy(F.col(col).alias("category")).agg(
+        F.count(F.lit(1)).alias("articles"),
+        F.sum(comments).cast("bigint").alias("total_comments"),
+        F.avg(F.col(comments).cast("double")).alias("mean_comments"),
+    )

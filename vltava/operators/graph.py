@@ -166,6 +166,21 @@ def edge_totals(nodes: DataFrame, edges: DataFrame, prop: str = "earnings", abov
     return rich.join(persons, "node_id").select("node_id", "name", "total_earnings")
 
 
+def top_earners(nodes: DataFrame, edges: DataFrame, k: int = 10, prop: str = "earnings") -> DataFrame:
+    """The ``k`` persons with the largest summed ``prop`` over acting edges to movies (ties to the smaller id).
+
+    Per-person totals are a partial-then-final aggregate; the ranking keeps the best ``k`` per task.
+    """
+    from vltava.operators.ranking import ranked_top
+
+    totals = acted_in_edges(nodes, edges).groupBy(F.col("src").alias("node_id")).agg(
+        F.sum(prop).cast("bigint").alias("total_earnings"), F.count(F.lit(1)).alias("roles")
+    ).where(F.col("total_earnings").isNotNull())
+    persons = with_label(nodes, PERSON).select("node_id", "name")
+    top = ranked_top(totals, [F.desc("total_earnings"), F.asc("node_id")], k)
+    return top.join(persons, "node_id").select("rank", "node_id", "name", "total_earnings", "roles").orderBy("rank")
+
+
 # Property graph: updates ---------------------------------------------------------------------------------------
 
 def add_label(nodes: DataFrame, ids: DataFrame, label: str) -> DataFrame:

@@ -327,3 +327,15 @@ SELECT seq, title, strftime(published_local, '%Y/%m/%d %H:%M') AS date_published
        strftime(prev_local, '%Y/%m/%d %H:%M') AS previous_date
 FROM l WHERE published_instant < prev_instant
 """
+
+
+def category_comment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles, total and mean comments per category, copies included: where the discussion happens."""
+    return corpus.category_comment_stats(articles(spark, data_dir))
+
+
+CATEGORY_COMMENT_STATS_SQL = """
+SELECT category, CAST(count(*) AS BIGINT) AS articles, CAST(sum(comments) AS BIGINT) AS total_comments,
+       avg(comments) AS mean_comments
+FROM articles GROUP BY category
+"""

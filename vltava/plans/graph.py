@@ -129,6 +129,25 @@ WHERE a.name = 'Tobiáš Merin' AND c.born >= 1960 AND r.earnings >= 10000000
 """
 
 
+def top_earning_actors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten persons with the largest summed acting earnings, with their number of roles."""
+    return graph.top_earners(*_graph(spark, data_dir), k=k)
+
+
+TOP_EARNING_ACTORS_SQL = f"""
+WITH t AS (
+  SELECT e.src AS node_id, CAST(sum(e.earnings) AS BIGINT) AS total_earnings, CAST(count(*) AS BIGINT) AS roles
+  FROM graph_edges e
+  WHERE e.type = 'ACTED_IN' AND e.src IN (SELECT node_id FROM {_SQL_PERSONS}) AND e.dst IN (SELECT node_id FROM {_SQL_MOVIES})
+  GROUP BY e.src HAVING sum(e.earnings) IS NOT NULL
+), r AS (
+  SELECT CAST(row_number() OVER (ORDER BY total_earnings DESC, node_id) AS INT) AS rank, * FROM t
+  ORDER BY total_earnings DESC, node_id LIMIT 10
+)
+SELECT rank, r.node_id, p.name, total_earnings, roles FROM r JOIN {_SQL_PERSONS} p USING (node_id) ORDER BY rank
+"""
+
+
 def label_rich_actors(spark: SparkSession, data_dir: str, above: int = 50_000_000, label: str = "Rich") -> DataFrame:
     """Persons whose summed acting earnings exceed ``above``; writes a nodes table where they gain ``label``.
 

@@ -30,7 +30,7 @@ def data_root():
 
 @pytest.fixture(scope="session")
 def sf(data_root):
-    """The small scale used for comparisons with the reference SQL."""
+    """The small scale used for comparisons with the equivalent SQL."""
     return os.path.join(data_root, "sf0.01")
 
 

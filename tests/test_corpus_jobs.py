@@ -30,11 +30,11 @@ JOBS = [
 
 
 @pytest.mark.parametrize("name,sql", JOBS, ids=[j[0] for j in JOBS])
-def test_matches_reference_sql(spark, sf, name, sql):
+def test_matches_equivalent_sql(spark, sf, name, sql):
     assert_same(getattr(corpus, name)(spark, sf), sf, sql)
 
 
 @pytest.mark.parametrize("name,sql", JOBS, ids=[j[0] for j in JOBS])
-def test_matches_reference_sql_on_odd_rows(spark, data_root, name, sql):
+def test_matches_equivalent_sql_on_odd_rows(spark, data_root, name, sql):
     odd = data_root.rstrip("/") + "/odd"
     assert_same(getattr(corpus, name)(spark, odd), odd, sql)

@@ -16,11 +16,11 @@ IDS = [j[1] for j in JOBS]
 
 
 @pytest.mark.parametrize("module,name,sql", JOBS, ids=IDS)
-def test_matches_reference_sql(spark, sf, module, name, sql):
+def test_matches_equivalent_sql(spark, sf, module, name, sql):
     assert_same(getattr(module, name)(spark, sf), sf, sql)
 
 
 @pytest.mark.parametrize("module,name,sql", JOBS, ids=IDS)
-def test_matches_reference_sql_on_odd_rows(spark, data_root, module, name, sql):
+def test_matches_equivalent_sql_on_odd_rows(spark, data_root, module, name, sql):
     odd = data_root.rstrip("/") + "/odd"
     assert_same(getattr(module, name)(spark, odd), odd, sql)

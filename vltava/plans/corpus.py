@@ -13,7 +13,7 @@ from vltava.functions import dates
 from vltava.operators import corpus, sequence, text
 from vltava.plans.tables import table
 
-# DuckDB fragments shared by the reference SQL below: a strictly parsed written local time and its instant.
+# DuckDB fragments shared by the equivalent SQL below: a strictly parsed written local time and its instant.
 _SQL_LOCAL = (
     "CASE WHEN regexp_full_match(date_published, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}[+-]\\d{2}:?\\d{2}') "
     "THEN try_strptime(substr(date_published, 1, 19), '%Y-%m-%dT%H:%M:%S') END"

@@ -227,3 +227,23 @@ def test_split_is_partition_independent(spark):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     share = a.where("split = 'test'").count() / 2000
     assert abs(share - 0.1) <= 3 * (0.09 / 2000) ** 0.5
+
+
+def test_bucketed_interval_join_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(5)
+    base = dt.datetime(2021, 8, 21, 0, 0, 0)
+    users = [(i, rnd.randint(1, 3), f"n{i}", base + dt.timedelta(seconds=rnd.randint(0, 3600))) for i in range(300)]
+    orders = [(1000 + i, rnd.randint(1, 3), i, base + dt.timedelta(seconds=rnd.randint(0, 3900))) for i in range(300)]
+    # Exact window edges: an order exactly at the sign-in and exactly five minutes after it.
+    orders += [(5000, users[0][1], -1, users[0][3]), (5001, users[0][1], -2, users[0][3] + dt.timedelta(seconds=300))]
+    u = spark.createDataFrame(users, "user_event_id long, uid long, name string, user_ts timestamp")
+    o = spark.createDataFrame(orders, "order_event_id long, order_uid long, amount int, order_ts timestamp")
+    got = sorted((r["user_event_id"], r["order_event_id"]) for r in tables.interval_join(u, o, "uid", "order_uid", "user_ts", "order_ts").collect())
+    want = sorted(
+        (a[0], b[0]) for a in users for b in orders
+        if a[1] == b[1] and a[3] <= b[3] <= a[3] + dt.timedelta(minutes=5)
+    )
+    assert got == want
+    assert (users[0][0], 5000) in got and (users[0][0], 5001) in got

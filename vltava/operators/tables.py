@@ -30,6 +30,29 @@ def rows_at_extreme(df: DataFrame, col: str, which: str = "min") -> DataFrame:
     return df.join(F.broadcast(extreme), on=col, how="left_semi")
 
 
+def _seconds(interval: str) -> int:
+    """Whole seconds of a duration such as ``"5 minutes"``, ``"0 seconds"`` or ``"1 hour"``."""
+    units = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+    amount, unit = interval.split()
+    return int(amount) * units[unit.rstrip("s")]
+
+
+def interval_buckets(left_ts: str, right_ts: str, lower: str, upper: str) -> tuple[F.Column, F.Column]:
+    """Equi-join keys that confine an interval join to nearby times.
+
+    Time is cut into buckets as wide as the window. A right row falls in one bucket; a left row is exploded into
+    the (at most three) buckets its window ``[ts + lower, ts + upper]`` touches. Matching rows then share a
+    bucket, and each pair is produced exactly once, so a key with many rows is only paired within a window.
+    """
+    lo, hi = _seconds(lower), _seconds(upper)
+    width = max(1, hi - lo) * 1_000_000
+    first = F.floor((F.unix_micros(F.col(left_ts)) + lo * 1_000_000) / width)
+    last = F.floor((F.unix_micros(F.col(left_ts)) + hi * 1_000_000) / width)
+    left_bucket = F.explode(F.sequence(first, last))
+    right_bucket = F.floor(F.unix_micros(F.col(right_ts)) / width)
+    return left_bucket, right_bucket
+
+
 def interval_join(
     left: DataFrame,
     right: DataFrame,
@@ -42,15 +65,19 @@ def interval_join(
 ) -> DataFrame:
     """Pairs with equal keys and ``left_ts + lower <= right_ts <= left_ts + upper`` (both ends inclusive).
 
-    The two sides must use distinct column names. The key equality is the equi-join condition (hash
-    partitioned, skew-split by adaptive execution); the time bounds are a residual filter per key match.
+    The two sides must use distinct column names. The join key is (key, time bucket), so a hot key is split by
+    time and never forms all of its pairs before the time filter; the exact bounds are a residual condition.
     """
+    left_bucket, right_bucket = interval_buckets(left_ts, right_ts, lower, upper)
+    lb = left.withColumn("_lb", left_bucket)
+    rb = right.withColumn("_rb", right_bucket)
     cond = (
         (F.col(left_key) == F.col(right_key))
+        & (F.col("_lb") == F.col("_rb"))
         & (F.col(right_ts) >= F.col(left_ts) + F.expr(f"INTERVAL {lower}"))
         & (F.col(right_ts) <= F.col(left_ts) + F.expr(f"INTERVAL {upper}"))
     )
-    return left.join(right, on=cond, how="inner")
+    return lb.join(rb, on=cond, how="inner").drop("_lb", "_rb")
 
 
 def value_histogram(df: DataFrame, col: str, out: str = "count") -> DataFrame:

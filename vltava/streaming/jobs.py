@@ -16,6 +16,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vltava.functions import dates
 from vltava.functions import text as tx
+from vltava.operators.tables import interval_buckets
 from vltava.session import ship_package
 
 
@@ -88,16 +89,20 @@ def stream_interval_join(
 ) -> DataFrame:
     """Inner interval join of two watermarked streams (both ends inclusive).
 
-    The time range in the condition lets Spark drop join state once the watermark passes it.
+    The time range in the condition lets Spark drop join state once the watermark passes it, and the time
+    bucket in the join key (see ``vltava.operators.tables.interval_buckets``) keeps a hot key's state lookups
+    to rows of nearby times.
     """
-    lw = left.withWatermark(left_ts, delay)
-    rw = right.withWatermark(right_ts, delay)
+    left_bucket, right_bucket = interval_buckets(left_ts, right_ts, lower, upper)
+    lw = left.withWatermark(left_ts, delay).withColumn("_lb", left_bucket)
+    rw = right.withWatermark(right_ts, delay).withColumn("_rb", right_bucket)
     cond = (
         (F.col(left_key) == F.col(right_key))
+        & (F.col("_lb") == F.col("_rb"))
         & (F.col(right_ts) >= F.col(left_ts) + F.expr(f"INTERVAL {lower}"))
         & (F.col(right_ts) <= F.col(left_ts) + F.expr(f"INTERVAL {upper}"))
     )
-    return lw.join(rw, on=cond, how="inner")
+    return lw.join(rw, on=cond, how="inner").drop("_lb", "_rb")
 
 
 # Ordered check across micro-batches -----------------------------------------------------------------------------

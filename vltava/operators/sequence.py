@@ -61,14 +61,21 @@ def previous_in_order(
     bucketed, _, _ = with_range_bucket(df, seq, rows_per_bucket)
     bucketed = bucketed.withColumn("_value", value)
     inner = Window.partitionBy(*by, BUCKET).orderBy(seq)
-    lagged = bucketed.withColumn("_lag", F.lag("_value").over(inner))
+    lagged = bucketed.withColumn("_lag", F.lag("_value").over(inner)).withColumn(
+        "_is_last", F.lead(F.col(seq)).over(inner).isNull()
+    )
 
-    # Last row of every non-empty bucket, and the last row of the bucket before it.
-    last = bucketed.groupBy(*by, BUCKET).agg(F.max(F.struct(F.col(seq).alias("_s"), F.col("_value").alias("v"))).alias("_last"))
+    # The last row of every non-empty bucket comes from the same window (so the shuffle is reused), and the
+    # first row of a bucket takes the last row of the bucket before it.
+    last = lagged.where("_is_last").select(*by, BUCKET, F.col("_value").alias("_last"))
     prior = Window.partitionBy(*by).orderBy(BUCKET)
-    edges = last.select(*by, BUCKET, F.lag(F.col("_last.v")).over(prior).alias("_edge"))
-    joined = lagged.join(F.broadcast(edges), on=[*by, BUCKET], how="left")
-    return joined.withColumn(out, F.coalesce(F.col("_lag"), F.col("_edge"))).drop("_lag", "_edge", "_value", BUCKET)
+    edges = last.select(*by, BUCKET, F.lag("_last").over(prior).alias("_edge"))
+    if not by:
+        edges = F.broadcast(edges)
+    joined = lagged.join(edges, on=[*by, BUCKET], how="left")
+    return joined.withColumn(out, F.coalesce(F.col("_lag"), F.col("_edge"))).drop(
+        "_lag", "_edge", "_value", "_is_last", BUCKET
+    )
 
 
 def global_position(

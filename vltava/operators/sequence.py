@@ -61,21 +61,21 @@ def previous_in_order(
     bucketed, _, _ = with_range_bucket(df, seq, rows_per_bucket)
     bucketed = bucketed.withColumn("_value", value)
     inner = Window.partitionBy(*by, BUCKET).orderBy(seq)
-    lagged = bucketed.withColumn("_lag", F.lag("_value").over(inner)).withColumn(
-        "_is_last", F.lead(F.col(seq)).over(inner).isNull()
-    )
+    lagged = bucketed.withColumn("_lag", F.lag("_value").over(inner))
 
-    # The last row of every non-empty bucket comes from the same window (so the shuffle is reused), and the
-    # first row of a bucket takes the last row of the bucket before it.
-    last = lagged.where("_is_last").select(*by, BUCKET, F.col("_value").alias("_last"))
+    # Bucket ends without a second full shuffle: the last seq of every bucket is a partial-then-final hash
+    # aggregate (one row per bucket and task crosses the network), those rows are picked out of the input by a
+    # broadcast semi-join, and the first row of a bucket takes the last row of the bucket before it.
+    last_seq = bucketed.groupBy(*by, BUCKET).agg(F.max(seq).alias(seq)).select(*by, seq)
+    if not by:
+        last_seq = F.broadcast(last_seq)
+    last = bucketed.join(last_seq, on=[*by, seq], how="left_semi").select(*by, BUCKET, F.col("_value").alias("_last"))
     prior = Window.partitionBy(*by).orderBy(BUCKET)
     edges = last.select(*by, BUCKET, F.lag("_last").over(prior).alias("_edge"))
     if not by:
         edges = F.broadcast(edges)
     joined = lagged.join(edges, on=[*by, BUCKET], how="left")
-    return joined.withColumn(out, F.coalesce(F.col("_lag"), F.col("_edge"))).drop(
-        "_lag", "_edge", "_value", "_is_last", BUCKET
-    )
+    return joined.withColumn(out, F.coalesce(F.col("_lag"), F.col("_edge"))).drop("_lag", "_edge", "_value", BUCKET)
 
 
 def global_position(

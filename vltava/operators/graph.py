@@ -244,7 +244,8 @@ def apply_created(nodes: DataFrame, edges: DataFrame, created: DataFrame, label:
 
 
 def merge_edge_count(
-    nodes: DataFrame, edges: DataFrame, viewer: str, movie: str, first_edge_id: int, type_: str = VIEWED, prop: str = "count"
+    nodes: DataFrame, edges: DataFrame, viewer: str, movie: str, first_edge_id: int, type_: str = VIEWED,
+    prop: str = "count", broadcast_limit: int = 100_000,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge a counted edge from every person named ``viewer`` to every movie titled ``movie``.
 
@@ -252,19 +253,20 @@ def merge_edge_count(
     with count 1. No pair, no change. Returns the updated edges and one row per resulting edge of those pairs:
     ``(viewer, movie, view_count, edge_id, src, dst)``.
 
-    The matching movies are gathered into one array per run (one row, bounded by the number of movies that
-    share the exact title) and attached to each matching person, so pairs are formed without a join of
-    the edge table against anything larger than the two name-filtered sets.
+    The pairs are the product of the two exact-match selections, which is the result itself. Both selections
+    are counted first; the smaller is broadcast when it has at most ``broadcast_limit`` rows, otherwise Spark
+    distributes the product over tasks.
     """
     persons = _persons_named(nodes, viewer).select(F.col("node_id").alias("src"), F.col("name").alias("viewer"))
     movies = _movies_titled(nodes, movie).select(F.col("node_id").alias("dst"), F.col("title").alias("movie"))
-    titled = movies.agg(F.collect_list(F.struct("dst", "movie")).alias("_m"))
-    pairs = persons.crossJoin(F.broadcast(titled)).select("src", "viewer", F.explode("_m").alias("_mv")).select(
-        "src", "viewer", "_mv.dst", "_mv.movie"
-    )
+    n_persons, n_movies = persons.count(), movies.count()
+    if min(n_persons, n_movies) <= broadcast_limit:
+        pairs = persons.crossJoin(F.broadcast(movies)) if n_movies <= n_persons else F.broadcast(persons).crossJoin(movies)
+    else:
+        pairs = persons.crossJoin(movies)
     typed = _typed(edges, type_)
     existing = typed.join(pairs.select("src", "dst"), ["src", "dst"], "left_semi")
-    missing = pairs.join(typed.select("src", "dst").distinct(), ["src", "dst"], "left_anti")
+    missing = pairs.join(existing.select("src", "dst"), ["src", "dst"], "left_anti")
     created = missing.select(
         (F.lit(first_edge_id) + F.monotonically_increasing_id()).cast("bigint").alias("edge_id"),
         "src",

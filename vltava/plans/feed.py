@@ -151,13 +151,13 @@ def article_monitor(spark: SparkSession, data_dir: str, threshold: int = 100, ke
     return names.join(counts, "output", "left").select("output", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
-def json_lines_with_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_lines_with_rejects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each message as one JSON Lines line: good rows returned, rejected lines written with their raw text.
 
     The parse runs once into a work table; the rejects folder, the good/rejected line counts and the returned
     good rows all come from it.
     """
-    out = new_output(spark, "json_lines_with_rejects")
+    out = out or new_output(spark, "json_lines_with_rejects")
     lines = table(spark, data_dir, FEED).select("partition", "offset", F.coalesce("value", F.lit("")).alias("value"))
     parsed = lines.select("partition", "offset", "value", art.parse_article_json(F.col("value")).alias("_p"))
     good_flag = F.coalesce(art.is_json_object(F.col("_p")), F.lit(False))

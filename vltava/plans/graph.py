@@ -148,14 +148,14 @@ SELECT rank, r.node_id, p.name, total_earnings, roles FROM r JOIN {_SQL_PERSONS}
 """
 
 
-def label_rich_actors(spark: SparkSession, data_dir: str, above: int = 50_000_000, label: str = "Rich") -> DataFrame:
+def label_rich_actors(spark: SparkSession, data_dir: str, above: int = 50_000_000, label: str = "Rich", out: str | None = None) -> DataFrame:
     """Persons whose summed acting earnings exceed ``above``; writes a nodes table where they gain ``label``.
 
     The rich set is written first and read back, so the update and the returned rows come from one
     computation. Running the update on its own output again yields the same table.
     """
     nodes, edges = _graph(spark, data_dir)
-    out = new_output(spark, "label_rich_actors")
+    out = out or new_output(spark, "label_rich_actors")
     graph.edge_totals(nodes, edges, above=above).write.parquet(f"{out}/rich")
     rich = spark.read.parquet(f"{out}/rich")
     graph.add_label(nodes, rich, label).write.parquet(f"{out}/nodes")
@@ -174,7 +174,8 @@ WHERE t.total > 50000000
 
 
 def add_film_with_actor(
-    spark: SparkSession, data_dir: str, title: str = "Noční vlak", name: str = "Vendela Korsák"
+    spark: SparkSession, data_dir: str, title: str = "Noční vlak", name: str = "Vendela Korsák",
+    out: str | None = None,
 ) -> DataFrame:
     """Create a movie node and an acting edge into it from every person with ``name``.
 
@@ -182,7 +183,7 @@ def add_film_with_actor(
     """
     nodes, edges = _graph(spark, data_dir)
     node_id, first_edge_id = _next_id(nodes, "node_id"), _next_id(edges, "edge_id")
-    out = new_output(spark, "add_film_with_actor")
+    out = out or new_output(spark, "add_film_with_actor")
     graph.create_linked(nodes, edges, node_id, title, name, first_edge_id).write.parquet(f"{out}/created")
     created = spark.read.parquet(f"{out}/created")
     new_nodes, new_edges = graph.apply_created(nodes, edges, created)
@@ -192,12 +193,13 @@ def add_film_with_actor(
 
 
 def set_actor_property(
-    spark: SparkSession, data_dir: str, name: str = "Vendela Korsák", prop: str = "age", value: int = 59
+    spark: SparkSession, data_dir: str, name: str = "Vendela Korsák", prop: str = "age", value: int = 59,
+    out: str | None = None,
 ) -> DataFrame:
     """Set ``age`` on nodes labelled Actor with ``name``; writes the updated nodes table and returns the matches."""
     nodes, _ = _graph(spark, data_dir)
     updated, _ = graph.set_property(nodes, graph.ACTOR, name, prop, value, "int")
-    out = new_output(spark, "set_actor_property")
+    out = out or new_output(spark, "set_actor_property")
     updated.write.parquet(f"{out}/nodes")
     written = spark.read.parquet(f"{out}/nodes")
     return written.where(F.array_contains("labels", graph.ACTOR) & (F.col("name") == name)).select("node_id", "name", prop)
@@ -209,7 +211,8 @@ SELECT node_id, name, 59 AS age FROM graph_nodes WHERE list_contains(labels, 'Ac
 
 
 def merge_viewed_edge(
-    spark: SparkSession, data_dir: str, viewer: str = "Vendela Korsák", movie: str = "Stín nad Vltavou"
+    spark: SparkSession, data_dir: str, viewer: str = "Vendela Korsák", movie: str = "Stín nad Vltavou",
+    out: str | None = None,
 ) -> DataFrame:
     """Record that a person viewed a film: increment existing viewing edges or create one with count 1.
 
@@ -218,6 +221,6 @@ def merge_viewed_edge(
     nodes, edges = _graph(spark, data_dir)
     first_edge_id = _next_id(edges, "edge_id")
     updated, _ = graph.merge_edge_count(nodes, edges, viewer, movie, first_edge_id)
-    out = new_output(spark, "merge_viewed_edge")
+    out = out or new_output(spark, "merge_viewed_edge")
     updated.write.parquet(f"{out}/edges")
     return graph.merged_pairs(spark.read.parquet(f"{out}/edges"), nodes, viewer, movie)

@@ -13,14 +13,14 @@ from vltava.sources import files
 ARTICLE_COLUMNS = ["page_id", "url", "title", "content", "category", "image_count", "date_published", "comments"]
 
 
-def extract_articles(spark: SparkSession, data_dir: str, corpus_path: str | None = None) -> DataFrame:
+def extract_articles(spark: SparkSession, data_dir: str, corpus_path: str | None = None, out: str | None = None) -> DataFrame:
     """Validated article records from fetched pages; failures are quarantined, accepted records appended.
 
     Pages with status 200 and a body are parsed once; the extraction result is written to the work folder, and
     both the quarantine (``page_id, url, reason``) and the corpus append are derived from that written table.
     Returns the accepted records.
     """
-    out = new_output(spark, "extract_articles")
+    out = out or new_output(spark, "extract_articles")
     pages = extract.fetched_ok(table(spark, data_dir, "crawled_pages"))
     extract.validate_articles(extract.extract_articles(pages)).write.parquet(f"{out}/extracted")
     checked = spark.read.parquet(f"{out}/extracted")

@@ -52,7 +52,7 @@ SELECT rank, t.item_id, name, five_star, total, ratio FROM t JOIN titles USING (
 """
 
 
-def contiguous_rating_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def contiguous_rating_folds(spark: SparkSession, data_dir: str, k: int = 5, out: str | None = None) -> DataFrame:
     """Cut the ratings, in file order, into ``k`` consecutive equal blocks and write each fold's sets.
 
     Writes ``test/fold=f`` and ``base/fold=f`` under a fresh work folder, each sorted by user then item, and
@@ -60,7 +60,7 @@ def contiguous_rating_folds(spark: SparkSession, data_dir: str, k: int = 5) -> D
     """
     ratings = table(spark, data_dir, "ratings").select(*RATING_COLUMNS)
     folded = sequence.contiguous_folds(ratings, "line_no", k=k)
-    out = new_output(spark, "contiguous_rating_folds")
+    out = out or new_output(spark, "contiguous_rating_folds")
     sequence.write_sorted_sets(folded, f"{out}/test", "fold", ["user_id", "item_id"])
     test = spark.read.parquet(f"{out}/test")
     sequence.write_sorted_sets(sequence.fold_base_sets(test, k), f"{out}/base", "fold", ["user_id", "item_id"])
@@ -75,7 +75,8 @@ FROM ratings
 
 
 def holdout_ratings_per_user(
-    spark: SparkSession, data_dir: str, start: int = 1, stop: int = 10, max_test: int = 100_000
+    spark: SparkSession, data_dir: str, start: int = 1, stop: int = 10, max_test: int = 100_000,
+    out: str | None = None,
 ) -> DataFrame:
     """Hold out each user's ratings ``start..stop`` in file order as test data, at most ``max_test`` overall.
 
@@ -84,7 +85,7 @@ def holdout_ratings_per_user(
     """
     ratings = table(spark, data_dir, "ratings").select(*RATING_COLUMNS)
     marked = sequence.holdout_per_key(ratings, "user_id", "line_no", start=start, stop=stop, max_test=max_test)
-    out = new_output(spark, "holdout_ratings_per_user")
+    out = out or new_output(spark, "holdout_ratings_per_user")
     sequence.write_sorted_sets(marked, out, "split", ["user_id", "item_id"])
     return spark.read.parquet(out).select(*RATING_COLUMNS, "split")
 

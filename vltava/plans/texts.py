@@ -43,12 +43,12 @@ FROM c ORDER BY count DESC, word LIMIT 20
 """
 
 
-def word_counts_to_files(spark: SparkSession, data_dir: str, max_records_per_file: int = 100_000) -> DataFrame:
+def word_counts_to_files(spark: SparkSession, data_dir: str, max_records_per_file: int = 100_000, out: str | None = None) -> DataFrame:
     """White-space word counts of all lines, written as ``word<TAB>count`` text lines in rolling part files.
 
     The counts are computed once into a work table; the text files and the returned rows come from it.
     """
-    out = new_output(spark, "word_counts_to_files")
+    out = out or new_output(spark, "word_counts_to_files")
     text.word_counts(table(spark, data_dir, LINES), "value", mode="whitespace").write.parquet(f"{out}/counts")
     counts = spark.read.parquet(f"{out}/counts")
     line = F.concat_ws("\t", F.col("word"), F.col("count").cast("string"))

@@ -23,11 +23,11 @@ def _col(c) -> Column:
 
 
 def _int(s: Column, pos: int, length: int) -> Column:
-    return F.substring(s, pos, length).cast("int")
+    return F.substring(s, pos, length).try_cast("int")
 
 
 def _shape_ok(s: Column) -> Column:
-    offset_minutes = _int(s, 21, 2) * 60 + F.substring(s, -2, 2).cast("int")
+    offset_minutes = _int(s, 21, 2) * 60 + F.substring(s, -2, 2).try_cast("int")
     return F.coalesce(s.rlike(OFFSET_DATE_TIME), F.lit(False)) & (offset_minutes <= 18 * 60)
 
 

@@ -107,7 +107,7 @@ def total_by_key(df: DataFrame, key: str, amount: str, out_key: str = "customer"
 
     Decimal sums do not depend on partitioning or order, unlike floating-point sums. Sorted largest first.
     """
-    cents = F.col(amount).cast(f"decimal(18,{decimals})")
+    cents = F.col(amount).cast(f"decimal(38,{decimals})")
     totals = df.where(F.col(amount).isNotNull()).groupBy(F.col(key).alias(out_key)).agg(
         F.sum(cents).cast(f"decimal(38,{decimals})").alias("total")
     )
@@ -116,7 +116,7 @@ def total_by_key(df: DataFrame, key: str, amount: str, out_key: str = "customer"
 
 def top_by_total(df: DataFrame, key: str, amount: str, k: int = 20, out_key: str = "customer") -> DataFrame:
     """The ``k`` keys with the largest exact totals, ties to the smaller key: ``(rank, key, total)``."""
-    cents = F.col(amount).cast("decimal(18,2)")
+    cents = F.col(amount).cast("decimal(38,2)")
     totals = df.where(F.col(amount).isNotNull()).groupBy(F.col(key).alias(out_key)).agg(
         F.sum(cents).cast("decimal(38,2)").alias("total")
     )

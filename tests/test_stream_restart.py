@@ -101,3 +101,23 @@ def test_decode_json_batch_and_stream_agree(spark):
     batch = streams.decode_json(spark.createDataFrame(rows, schema))
     assert sorted((r["offset"], r["title"]) for r in batch.collect()) == [(0, "a"), (1, "b"), (5, "če")]
     assert [f.name for f in decoded.schema.fields][3:] == [f.name for f in ARTICLE_SCHEMA.fields]
+
+
+def test_bounded_first_seen_forgets_after_retention(spark):
+    src, out = _folder(), _folder()
+    schema = "name string, ts timestamp"
+    rows = [("a", T0), ("a", T0 + dt.timedelta(seconds=5)), ("b", T0 + dt.timedelta(seconds=6))]
+    _drop(spark, rows, schema, src, "f1")
+    q = streams.stream_to_files(jobs.first_seen(_source(spark, src, schema), "name", "ts", "1 minute"), f"{out}/rows", f"{out}/cp")
+    streams.run(q)
+    assert sorted(r["name"] for r in spark.read.parquet(f"{out}/rows").collect()) == ["a", "b"]
+
+
+def test_bounded_sliding_counts_emit_closed_windows(spark):
+    src, out = _folder(), _folder()
+    schema = "arrived_at timestamp, value string"
+    _drop(spark, [(T0 + dt.timedelta(seconds=1), "a"), (T0 + dt.timedelta(seconds=100), "b")], schema, src, "f1")
+    counts = jobs.sliding_word_counts(_source(spark, src, schema), delay="1 second")
+    streams.run(streams.stream_to_files(counts, f"{out}/rows", f"{out}/cp"))
+    got = sorted((r["label"], r["word"], r["count"]) for r in spark.read.parquet(f"{out}/rows").collect())
+    assert got == [("17:59:45", "a", 1), ("18:00:00", "a", 1)]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vltava.functions import text as tx
-from vltava.operators.tables import rows_at_extreme
+from vltava.operators.tables import attach_names, rows_at_extreme
 
 PERSON, MOVIE, ACTOR = "Person", "Movie", "Actor"
 ACTED_IN, HAS_CONTACT, VIEWED = "ACTED_IN", "HAS_CONTACT", "VIEWED"
@@ -38,14 +38,14 @@ def degrees(lines: DataFrame, col: str = "value") -> DataFrame:
 def most_connected(lines: DataFrame, names: DataFrame, col: str = "value") -> DataFrame:
     """The single id with most connections (ties to the smaller id), with its name; no row if it is unnamed."""
     top = degrees(lines, col).orderBy(F.desc("connections"), F.asc("id")).limit(1)
-    return top.join(names, on="id", how="inner").select("id", "name", "connections")
+    return attach_names(top, names, "id").select("id", "name", "connections")
 
 
 def least_connected(lines: DataFrame, names: DataFrame, col: str = "value") -> DataFrame:
     """All named ids at the smallest positive number of connections, in name order."""
     positive = degrees(lines, col).where(F.col("connections") > 0)
     at_min = rows_at_extreme(positive, "connections", "min")
-    return at_min.join(names, on="id", how="inner").select("id", "name", "connections").orderBy("name", "id")
+    return attach_names(at_min, names, "id").select("id", "name", "connections").orderBy("name", "id")
 
 
 # Property graph: selections ------------------------------------------------------------------------------------

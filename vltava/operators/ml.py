@@ -119,3 +119,18 @@ def predict(model, df: DataFrame, keep: Sequence[str], with_probability: bool =
 
 def accuracy(scored: DataFrame, label: str = "delayed") -> Column:
     return F.avg((F.col("prediction") == F.col(label)).cast("double"))
+
+
+def compare_accuracy(models: dict, test: DataFrame, label: str = "delayed") -> DataFrame:
+    """Accuracy of each fitted model on the same test rows: ``(model, accuracy, test_rows)``."""
+    parts = []
+    for name, model in models.items():
+        scored = model.transform(test).select(label, "prediction")
+        parts.append(
+            scored.agg(accuracy(scored, label).alias("accuracy"), F.count(F.lit(1)).cast("bigint").alias("test_rows"))
+            .select(F.lit(name).alias("model"), "accuracy", "test_rows")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -153,7 +153,7 @@ def top_rated(
     """
     share = rating_share(ratings, item, rating, target)
     top = ranked_top(share, [F.desc("five_star"), F.asc(item)], k)
-    named = top.join(names, on=item, how="inner")
+    named = attach_names(top, names, item)
     return named.select("rank", item, "name", "five_star", "total", "ratio").orderBy("rank")
 
 

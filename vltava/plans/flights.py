@@ -112,13 +112,8 @@ def flight_delay_tree(spark: SparkSession, data_dir: str, max_depth: int = 5) ->
 def flight_delay_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of the logistic model and the tree on the same held-out flights, features encoded once."""
     train, test = _encoded(spark, data_dir)
-    scored = []
-    for name, model in (("logistic", ml.fit_logistic(train, LABEL)), ("tree", ml.fit_tree_classifier(train, LABEL))):
-        s = model.transform(test).select(LABEL, "prediction")
-        scored.append(s.agg(ml.accuracy(s, LABEL).alias("accuracy"), F.count(F.lit(1)).alias("test_rows")).select(
-            F.lit(name).alias("model"), "accuracy", F.col("test_rows").cast("bigint")
-        ))
-    return scored[0].unionByName(scored[1])
+    models = {"logistic": ml.fit_logistic(train, LABEL), "tree": ml.fit_tree_classifier(train, LABEL)}
+    return ml.compare_accuracy(models, test, LABEL)
 
 
 def unit_price_tree(spark: SparkSession, data_dir: str, seed: int = 42, max_depth: int = 5) -> DataFrame:

@@ -40,14 +40,17 @@ def _utc_clock(ts: str) -> F.Column:
 
 def sliding_word_counts(
     stream: DataFrame, col: str = "value", ts: str = "arrived_at", size: str = "30 seconds", slide: str = "15 seconds",
-    mode: str = "ascii_letters",
+    mode: str = "ascii_letters", delay: str | None = None,
 ) -> DataFrame:
     """Token counts per sliding window and word, labelled with the window start as ``HH:mm:ss`` in UTC.
 
     Windows start at multiples of ``slide`` since the epoch; a token belongs to every window that covers its
-    time. Without a watermark the state keeps every window (needed for complete output); add one with
-    ``with_event_time`` for a bounded, append-mode form.
+    time. Without ``delay`` the state keeps every window (needed for complete output). With ``delay`` a
+    watermark that far behind the largest time seen lets Spark emit each window once in append mode and drop
+    its state, which bounds state on an endless feed.
     """
+    if delay is not None:
+        stream = stream.withWatermark(ts, delay)
     words = stream.select(F.col(ts), F.explode(tx.tokens(F.col(col), mode)).alias("word"))
     counted = words.groupBy(F.window(ts, size, slide).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
     return counted.select(
@@ -77,10 +80,19 @@ def sliding_keyword_counts(
     )
 
 
-def first_seen(stream: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Each key once, when it first appears; the seen set is kept in checkpointed state without expiry."""
+def first_seen(
+    stream: DataFrame, key: str | Sequence[str], ts: str | None = None, retention: str | None = None
+) -> DataFrame:
+    """Each key once, when it first appears.
+
+    By default the seen set is kept in checkpointed state without expiry. With ``ts`` and ``retention`` a key
+    is forgotten once the watermark (``retention`` behind the largest ``ts``) passes its first time, so the
+    state stays bounded and a key may be emitted again after that.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    return stream.select(*keys).dropDuplicates(keys)
+    if ts is None or retention is None:
+        return stream.select(*keys).dropDuplicates(keys)
+    return stream.select(*keys, ts).withWatermark(ts, retention).dropDuplicatesWithinWatermark(keys).select(*keys)
 
 
 def stream_interval_join(

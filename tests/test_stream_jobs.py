@@ -10,6 +10,8 @@ JOBS = [
     (texts, "sliding_word_counts", texts.SLIDING_WORD_COUNTS_SQL),
     (events, "stream_interval_join", events.INTERVAL_JOIN_ORDERS_SQL),
     (events, "first_buyers", events.FIRST_BUYERS_SQL),
+    (events, "bounded_first_buyers", events.FIRST_BUYERS_SQL),
+    (texts, "bounded_sliding_word_counts", texts.BOUNDED_SLIDING_WORD_COUNTS_SQL),
     (feed, "keyword_window_counts", feed.KEYWORD_WINDOW_COUNTS_SQL),
 ]
 IDS = [j[1] for j in JOBS]

@@ -90,3 +90,19 @@ def first_buyers(spark: SparkSession, data_dir: str, upper: str = "5 minutes", d
 FIRST_BUYERS_SQL = f"""
 SELECT DISTINCT name FROM ({INTERVAL_JOIN_ORDERS_SQL}) WHERE name IS NOT NULL
 """
+
+
+def bounded_first_buyers(
+    spark: SparkSession, data_dir: str, retention: str = "10 minutes", upper: str = "5 minutes", out: str | None = None
+) -> DataFrame:
+    """First buyers for a feed that runs for months: a name is remembered for ``retention`` of event time
+    after its sign-in, then forgotten, so the deduplication state stays bounded.
+
+    The join inputs are watermarked ``retention`` behind their latest times, and the deduplication expires a
+    name by that watermark. Within one retention period each name is emitted once.
+    """
+    out = out or new_output(spark, "bounded_first_buyers")
+    pairs = _pairs_stream(spark, data_dir, upper, retention).where(F.col("name").isNotNull())
+    names = jobs.first_seen(pairs, "name", ts="user_ts")
+    streams.run(streams.stream_to_files(names, f"{out}/rows", f"{out}/checkpoint", partitions=_cores(spark)))
+    return spark.read.schema(names.schema).parquet(f"{out}/rows")

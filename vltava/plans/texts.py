@@ -133,3 +133,26 @@ SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, word, CAST
 FROM w WHERE arrived_at >= window_start AND arrived_at < window_start + INTERVAL 30 SECOND
 GROUP BY window_start, word
 """
+
+
+def bounded_sliding_word_counts(
+    spark: SparkSession, data_dir: str, size: str = "30 seconds", slide: str = "15 seconds", delay: str = "1 minute",
+    out: str | None = None,
+) -> DataFrame:
+    """Sliding-window word counts for an endless feed: each window is emitted once, when the watermark
+    (``delay`` behind the latest arrival) passes its end, and its state is dropped.
+
+    Returns the committed windows; windows still open at the final watermark are not emitted yet.
+    """
+    out = out or new_output(spark, "bounded_sliding_word_counts")
+    counts = jobs.sliding_word_counts(
+        streams.watch_table(spark, data_dir, LINES), "value", "arrived_at", size, slide, delay=delay
+    )
+    streams.run(streams.stream_to_files(counts, f"{out}/rows", f"{out}/checkpoint", partitions=_cores(spark)))
+    return spark.read.schema(counts.schema).parquet(f"{out}/rows")
+
+
+BOUNDED_SLIDING_WORD_COUNTS_SQL = f"""
+SELECT * FROM ({SLIDING_WORD_COUNTS_SQL})
+WHERE window_end <= (SELECT max(arrived_at) - INTERVAL 1 MINUTE FROM text_lines)
+"""

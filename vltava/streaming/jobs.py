@@ -85,14 +85,18 @@ def first_seen(
 ) -> DataFrame:
     """Each key once, when it first appears.
 
-    By default the seen set is kept in checkpointed state without expiry. With ``ts`` and ``retention`` a key
-    is forgotten once the watermark (``retention`` behind the largest ``ts``) passes its first time, so the
-    state stays bounded and a key may be emitted again after that.
+    By default the seen set is kept in checkpointed state without expiry. With ``ts`` a key is forgotten once
+    the watermark on ``ts`` passes its first time plus the watermark delay, so the state stays bounded and a key
+    may be emitted again after that. ``retention`` declares that watermark here; leave it out when the stream
+    already carries one (for example the output of a watermarked join).
     """
     keys = [key] if isinstance(key, str) else list(key)
-    if ts is None or retention is None:
+    if ts is None:
         return stream.select(*keys).dropDuplicates(keys)
-    return stream.select(*keys, ts).withWatermark(ts, retention).dropDuplicatesWithinWatermark(keys).select(*keys)
+    timed = stream.select(*keys, ts)
+    if retention is not None:
+        timed = timed.withWatermark(ts, retention)
+    return timed.dropDuplicatesWithinWatermark(keys).select(*keys)
 
 
 def stream_interval_join(

@@ -1,7 +1,6 @@
 """Page extraction on hand-written pages (made up for the test) and on the stored pages."""
 
 import pyarrow.parquet as pq
-import pytest
 
 from vltava.functions import html as H
 from vltava.operators import extract

@@ -3,7 +3,7 @@ filters and projections at the Parquet scan."""
 
 import pytest
 
-from vltava.plans import commerce, corpus, events, flights, graph, heroes, pages, ratings, texts
+from vltava.plans import commerce, corpus, events, flights, graph, heroes, ratings, texts
 
 LAZY_JOBS = [
     (corpus, n) for n in (

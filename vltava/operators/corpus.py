@@ -144,7 +144,9 @@ def corpus_totals(df: DataFrame, text: str = "content", comments: str = "comment
     )
 
 
-def mean_word_length(df: DataFrame, min_words: int = 16, cols: tuple = ("title", "content"), text: str = "content") -> DataFrame:
+def mean_word_length(
+    df: DataFrame, min_words: int = 16, cols: tuple = ("title", "content"), text: str = "content"
+) -> DataFrame:
     """Characters per white-space token over ``cols`` of rows whose ``text`` has at least ``min_words`` tokens.
 
     Tokens are pooled across rows: ``sum(chars) / sum(tokens)``. Returns ``(mean_word_length, articles, tokens)``.

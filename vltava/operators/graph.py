@@ -86,7 +86,9 @@ def acted_in_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def film_cast(nodes: DataFrame, edges: DataFrame, title: str) -> DataFrame:
     """Every person with an ``ACTED_IN`` edge into a movie with ``title``: one row per edge, sorted by name."""
     movies = _movies_titled(nodes, title).select(F.col("node_id").alias("movie_id"), "title")
-    acted = _typed(edges, ACTED_IN).select("edge_id", F.col("src").alias("person_id"), F.col("dst").alias("movie_id"), "roles")
+    acted = _typed(edges, ACTED_IN).select(
+        "edge_id", F.col("src").alias("person_id"), F.col("dst").alias("movie_id"), "roles"
+    )
     persons = with_label(nodes, PERSON).select(F.col("node_id").alias("person_id"), "name")
     rows = movies.join(acted, "movie_id").join(persons, "person_id")
     return rows.select("person_id", "name", "edge_id", "roles", "movie_id", "title").orderBy("name", "edge_id")
@@ -217,7 +219,9 @@ def create_linked(
     Returns ``(kind, id, src, dst, title)``; applying the records is a union with the input tables.
     """
     spark = nodes.sparkSession
-    node = spark.createDataFrame([("node", node_id, None, None, title)], "kind string, id bigint, src bigint, dst bigint, title string")
+    node = spark.createDataFrame(
+        [("node", node_id, None, None, title)], "kind string, id bigint, src bigint, dst bigint, title string"
+    )
     persons = _persons_named(nodes, name).select(F.col("node_id").alias("src"))
     new_edges = persons.select(
         F.lit("edge").alias("kind"),
@@ -261,7 +265,10 @@ def merge_edge_count(
     movies = _movies_titled(nodes, movie).select(F.col("node_id").alias("dst"), F.col("title").alias("movie"))
     n_persons, n_movies = persons.count(), movies.count()
     if min(n_persons, n_movies) <= broadcast_limit:
-        pairs = persons.crossJoin(F.broadcast(movies)) if n_movies <= n_persons else F.broadcast(persons).crossJoin(movies)
+        if n_movies <= n_persons:
+            pairs = persons.crossJoin(F.broadcast(movies))
+        else:
+            pairs = F.broadcast(persons).crossJoin(movies)
     else:
         pairs = persons.crossJoin(movies)
     typed = _typed(edges, type_)
@@ -282,7 +289,9 @@ def merge_edge_count(
     return updated, created
 
 
-def merged_pairs(updated_edges: DataFrame, nodes: DataFrame, viewer: str, movie: str, type_: str = VIEWED, prop: str = "count") -> DataFrame:
+def merged_pairs(
+    updated_edges: DataFrame, nodes: DataFrame, viewer: str, movie: str, type_: str = VIEWED, prop: str = "count"
+) -> DataFrame:
     """The resulting counted edges between persons named ``viewer`` and movies titled ``movie``."""
     persons = _persons_named(nodes, viewer).select(F.col("node_id").alias("src"), F.col("name").alias("viewer"))
     movies = _movies_titled(nodes, movie).select(F.col("node_id").alias("dst"), F.col("title").alias("movie"))

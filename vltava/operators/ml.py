@@ -46,9 +46,8 @@ def category_indexes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     aggregate over all columns at once (values stacked); the numbering window runs per column over its
     distinct values only.
     """
-    stacked = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])).alias("s")
-    ).select("s.column", "s.value")
+    pairs = [F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols]
+    stacked = df.select(F.explode(F.array(*pairs)).alias("s")).select("s.column", "s.value")
     counts = stacked.groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows"))
     order = Window.partitionBy("column").orderBy(F.desc("rows"), F.asc("value"))
     return counts.withColumn("idx", (F.row_number().over(order) - 1).cast("double"))
@@ -73,8 +72,9 @@ def assemble_features(numeric: Sequence[str], categorical: Sequence[str], out: s
 
 
 def feature_pipeline(numeric: Sequence[str], categorical: Sequence[str], handle_invalid: str = "keep") -> Pipeline:
-    stages = [index_categories(categorical, handle_invalid), one_hot(categorical), assemble_features(numeric, categorical)]
-    return Pipeline(stages=stages)
+    return Pipeline(
+        stages=[index_categories(categorical, handle_invalid), one_hot(categorical), assemble_features(numeric, categorical)]
+    )
 
 
 def train_test_split(
@@ -98,7 +98,9 @@ def fit_logistic(train: DataFrame, label: str = "delayed", max_iter: int = 5, fe
     return LogisticRegression(featuresCol=features, labelCol=label, maxIter=max_iter).fit(train)
 
 
-def fit_tree_classifier(train: DataFrame, label: str = "delayed", max_depth: int = 5, features: str = "features", seed: int = 42):
+def fit_tree_classifier(
+    train: DataFrame, label: str = "delayed", max_depth: int = 5, features: str = "features", seed: int = 42
+):
     return DecisionTreeClassifier(featuresCol=features, labelCol=label, maxDepth=max_depth, seed=seed).fit(train)
 
 

@@ -171,3 +171,15 @@ def category_comment_stats(df: DataFrame, col: str = "category", comments: str =
         F.sum(comments).cast("bigint").alias("total_comments"),
         F.avg(F.col(comments).cast("double")).alias("mean_comments"),
     )
+
+
+def category_period_counts(
+    df: DataFrame, col: str = "category", part: str = "month", local: str = "published_local"
+) -> DataFrame:
+    """Rows per category and written local period (``month`` of the year or ``year``); unparsed dates skipped."""
+    fn = {"year": F.year, "month": F.month}[part]
+    return (
+        df.where(F.col(local).isNotNull())
+        .groupBy(F.col(col).alias("category"), fn(local).cast("int").alias(part))
+        .agg(F.count(F.lit(1)).alias("articles"))
+    )

@@ -339,3 +339,14 @@ SELECT category, CAST(count(*) AS BIGINT) AS articles, CAST(sum(comments) AS BIG
        avg(comments) AS mean_comments
 FROM articles GROUP BY category
 """
+
+
+def category_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles per category and written local month of the year, all years pooled: when each section publishes."""
+    return corpus.category_period_counts(parsed_articles(spark, data_dir), "category", "month")
+
+
+CATEGORY_MONTH_COUNTS_SQL = f"""
+SELECT category, CAST(month(published_local) AS INT) AS month, CAST(count(*) AS BIGINT) AS articles
+FROM ({_SQL_PARSED}) WHERE published_local IS NOT NULL GROUP BY 1, 2
+"""

@@ -247,3 +247,17 @@ def test_bucketed_interval_join_matches_brute_force(spark):
     )
     assert got == want
     assert (users[0][0], 5000) in got and (users[0][0], 5001) in got
+
+
+def test_integer_fields_of_messages(spark):
+    from vltava.sources import streams
+
+    # Made-up messages covering every integer spelling.
+    values = [
+        '{"comments": 12}', '{"comments": "12"}', '{"comments": " 12 "}', '{"comments": -5}', '{"comments": "-5"}',
+        '{"comments": 1.0}', '{"comments": 1e3}', '{"comments": "n/a"}', '{"comments": null}', '{}',
+        '{"comments": 3000000000}', '{"comments": true}', '{"comments": {"n": 1}}', '{"comments": [1]}',
+    ]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "offset long, value string")
+    got = [r["comments"] for r in streams.decode_json(df, keep=("offset",)).orderBy("offset").collect()]
+    assert got == [12, 12, 12, -5, None, None, None, None, None, None, None, None, None, None]

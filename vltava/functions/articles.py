@@ -37,10 +37,11 @@ CORRUPT = "_corrupt_record"
 _TEXT_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name in ARTICLE_FIELDS] + [T.StructField(CORRUPT, T.StringType())]
 )
-# Integer fields read as integers: a JSON integer parses, a JSON string does not.
+# Integer fields read as integers: a JSON integer parses, a JSON string does not (used for negative values).
 _INT_SCHEMA = T.StructType([T.StructField("image_count", T.IntegerType()), T.StructField("comments", T.IntegerType())])
 
 DIGITS_PADDED = r"^ *[0-9]+ *$"
+NEGATIVE = r"^-[0-9]+$"
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
@@ -59,12 +60,16 @@ def is_json_object(parsed: Column) -> Column:
 
 
 def _integer_field(value: Column, parsed: Column, name: str) -> Column:
-    # A JSON integer parses directly; a quoted string of padded digits is cast after trimming, and try_cast
-    # keeps values beyond the INT range null.
-    as_int = F.from_json(value, _INT_SCHEMA, {"mode": "PERMISSIVE"}).getField(name)
+    # The text parse keeps a JSON number's own text, so a JSON integer and a quoted string of padded digits both
+    # arrive as digits and are cast after trimming (try_cast keeps values beyond INT null). Only a leading minus
+    # is ambiguous between a JSON integer (valid) and a quoted string (not digits), so only those rows are parsed
+    # a second time, with the field typed as an integer.
     text = parsed.getField(name)
-    from_text = F.when(text.rlike(DIGITS_PADDED), F.trim(text).try_cast("int"))
-    return F.coalesce(as_int, from_text)
+    from_digits = F.when(text.rlike(DIGITS_PADDED), F.trim(text).try_cast("int"))
+    negative = F.when(
+        text.rlike(NEGATIVE), F.from_json(value, _INT_SCHEMA, {"mode": "PERMISSIVE"}).getField(name)
+    )
+    return F.coalesce(from_digits, negative)
 
 
 def article_columns(value, parsed: Column | None = None) -> list[Column]:

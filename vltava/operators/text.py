@@ -33,8 +33,10 @@ def tokenize(
 
     Null text yields no tokens. ``min_len`` counts code points; ``stop`` drops exact tokens.
     """
-    arrays = [F.coalesce(tx.tokens(F.col(c), mode), F.array().cast("array<string>")) for c in _as_list(cols)]
-    words = spread(df.select(*_as_list(cols))).select(F.explode(F.concat(*arrays) if len(arrays) > 1 else arrays[0]).alias(out))
+    cols = _as_list(cols)
+    arrays = [F.coalesce(tx.tokens(F.col(c), mode), F.array().cast("array<string>")) for c in cols]
+    all_tokens = F.concat(*arrays) if len(arrays) > 1 else arrays[0]
+    words = spread(df.select(*cols)).select(F.explode(all_tokens).alias(out))
     cond = F.lit(True)
     if min_len > 0:
         cond = cond & (F.length(out) >= min_len)
@@ -88,8 +90,9 @@ def initial_counts(
     """
     cols = _as_list(cols)
     text = F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in cols]) if len(cols) > 1 else F.col(cols[0])
-    letters = spread(df.select(*cols)).select(F.explode(tx.tokens(text, mode)).alias("word")).select(tx.first_letter("word").alias("letter"))
-    return letters.where(F.col("letter").isin(list(alphabet))).groupBy("letter").agg(F.count(F.lit(1)).alias("count"))
+    words = spread(df.select(*cols)).select(F.explode(tx.tokens(text, mode)).alias("word"))
+    letters = words.select(tx.first_letter("word").alias("letter")).where(F.col("letter").isin(list(alphabet)))
+    return letters.groupBy("letter").agg(F.count(F.lit(1)).alias("count"))
 
 
 def top_by_phrase(df: DataFrame, phrase: str, k: int = 3, text: str = "content", seq: str = "seq") -> DataFrame:

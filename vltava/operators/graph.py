@@ -17,6 +17,16 @@ from vltava.operators.tables import attach_names, rows_at_extreme
 
 PERSON, MOVIE, ACTOR = "Person", "Movie", "Actor"
 ACTED_IN, HAS_CONTACT, VIEWED = "ACTED_IN", "HAS_CONTACT", "VIEWED"
+ANCHOR_BROADCAST_ROWS = 100_000
+
+
+def anchored(selection: DataFrame, limit: int = ANCHOR_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast a name- or title-filtered anchor selection when a count shows at most ``limit`` rows.
+
+    The edge table is then filtered by the anchors inside each scan task (a broadcast hash join) instead of
+    being shuffled; above the limit the choice is left to adaptive execution.
+    """
+    return F.broadcast(selection) if selection.count() <= limit else selection
 
 
 # Co-appearance lines -------------------------------------------------------------------------------------------
@@ -85,7 +95,7 @@ def acted_in_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def film_cast(nodes: DataFrame, edges: DataFrame, title: str) -> DataFrame:
     """Every person with an ``ACTED_IN`` edge into a movie with ``title``: one row per edge, sorted by name."""
-    movies = _movies_titled(nodes, title).select(F.col("node_id").alias("movie_id"), "title")
+    movies = anchored(_movies_titled(nodes, title).select(F.col("node_id").alias("movie_id"), "title"))
     acted = _typed(edges, ACTED_IN).select(
         "edge_id", F.col("src").alias("person_id"), F.col("dst").alias("movie_id"), "roles"
     )
@@ -96,7 +106,7 @@ def film_cast(nodes: DataFrame, edges: DataFrame, title: str) -> DataFrame:
 
 def actor_films(nodes: DataFrame, edges: DataFrame, name: str) -> DataFrame:
     """Movies that persons named ``name`` acted in: one row per ``ACTED_IN`` edge."""
-    persons = _persons_named(nodes, name).select(F.col("node_id").alias("person_id"), "name")
+    persons = anchored(_persons_named(nodes, name).select(F.col("node_id").alias("person_id"), "name"))
     acted = _typed(edges, ACTED_IN).select("edge_id", F.col("src").alias("person_id"), F.col("dst").alias("movie_id"))
     movies = with_label(nodes, MOVIE).select(F.col("node_id").alias("movie_id"), "title")
     return persons.join(acted, "person_id").join(movies, "movie_id").select(
@@ -115,11 +125,11 @@ def shared_films(nodes: DataFrame, edges: DataFrame, a: str, b: str) -> DataFram
     The two sides are the ``ACTED_IN`` edges of each name (small after the name filter), joined on the movie.
     """
     acted = _typed(edges, ACTED_IN)
-    side_a = _persons_named(nodes, a).select(F.col("node_id").alias("a_id")).join(
+    side_a = anchored(_persons_named(nodes, a).select(F.col("node_id").alias("a_id"))).join(
         acted.select(F.col("src").alias("a_id"), F.col("edge_id").alias("a_edge_id"), F.col("dst").alias("movie_id")),
         "a_id",
     )
-    side_b = _persons_named(nodes, b).select(F.col("node_id").alias("b_id")).join(
+    side_b = anchored(_persons_named(nodes, b).select(F.col("node_id").alias("b_id"))).join(
         acted.select(F.col("src").alias("b_id"), F.col("edge_id").alias("b_edge_id"), F.col("dst").alias("movie_id")),
         "b_id",
     )
@@ -140,7 +150,7 @@ def contacts_roles(
 
     One row per matching pair of edges, by earnings descending. The chain starts from the anchor's edges.
     """
-    anchors = _persons_named(nodes, name).select(F.col("node_id").alias("src"))
+    anchors = anchored(_persons_named(nodes, name).select(F.col("node_id").alias("src")))
     contact_edges = _typed(edges, HAS_CONTACT).join(anchors, "src").select(F.col("dst").alias("contact_id"))
     contacts = with_label(nodes, PERSON).where(F.col("born") >= born_from).select(
         F.col("node_id").alias("contact_id"), "name", F.col("born").alias("birth_year")

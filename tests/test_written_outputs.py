@@ -91,7 +91,7 @@ def test_holdout_sets(spark, sf):
     out = _out()
     marked = ratings.holdout_ratings_per_user(spark, sf, out=out, max_test=50)
     assert marked.where("split = 'test'").count() == 50
-    files = sorted(glob.glob(f"{out}/split=base/*.parquet"))
+    files = sorted(glob.glob(f"{out}/sets/split=base/*.parquet"))
     keys = [(r["user_id"], r["item_id"]) for p in files for r in pq.read_table(p).to_pylist()]
     assert keys == sorted(keys)
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,7 +148,9 @@ def holdout_per_key(
     ).where(F.col("_r") <= stop)
     ordinal = F.row_number().over(Window.partitionBy(key).orderBy(seq))
     candidates = first_per_salt.withColumn("_ordinal", ordinal).where(F.col("_ordinal").between(start, stop))
-    candidates = candidates.select(seq)
+    # Small (at most stop - start + 1 rows per key) and used by the position statistics, the ranking and the
+    # final join, so it is kept rather than recomputed from the windows over all rows.
+    candidates = candidates.select(seq).persist(StorageLevel.MEMORY_AND_DISK)
     if max_test > 0:
         positioned, _ = global_position(candidates, seq, "_pos", rows_per_bucket)
         chosen = positioned.where(F.col("_pos") <= max_test).select(seq)

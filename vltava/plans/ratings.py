@@ -55,16 +55,16 @@ SELECT rank, t.item_id, name, five_star, total, ratio FROM t JOIN titles USING (
 def contiguous_rating_folds(spark: SparkSession, data_dir: str, k: int = 5, out: str | None = None) -> DataFrame:
     """Cut the ratings, in file order, into ``k`` consecutive equal blocks and write each fold's sets.
 
-    Writes ``test/fold=f`` and ``base/fold=f`` under a fresh work folder, each sorted by user then item, and
-    returns every rating with its fold, read back from the written test sets.
+    The folds are computed once and stored; ``test/fold=f`` and ``base/fold=f`` are written from the stored
+    copy, each sorted by user then item. Returns every rating with its fold.
     """
     ratings = table(spark, data_dir, "ratings").select(*RATING_COLUMNS)
-    folded = sequence.contiguous_folds(ratings, "line_no", k=k)
     out = out or new_output(spark, "contiguous_rating_folds")
+    sequence.contiguous_folds(ratings, "line_no", k=k).write.parquet(f"{out}/folded")
+    folded = spark.read.parquet(f"{out}/folded")
     sequence.write_sorted_sets(folded, f"{out}/test", "fold", ["user_id", "item_id"])
-    test = spark.read.parquet(f"{out}/test")
-    sequence.write_sorted_sets(sequence.fold_base_sets(test, k), f"{out}/base", "fold", ["user_id", "item_id"])
-    return test.select(*RATING_COLUMNS, F.col("fold").cast("int"))
+    sequence.write_sorted_sets(sequence.fold_base_sets(folded, k), f"{out}/base", "fold", ["user_id", "item_id"])
+    return folded.select(*RATING_COLUMNS, F.col("fold").cast("int"))
 
 
 CONTIGUOUS_RATING_FOLDS_SQL = """
@@ -80,14 +80,17 @@ def holdout_ratings_per_user(
 ) -> DataFrame:
     """Hold out each user's ratings ``start..stop`` in file order as test data, at most ``max_test`` overall.
 
-    Writes ``split=test`` and ``split=base`` folders, each sorted by user then item, and returns every rating
-    with its split, read back from them.
+    The split is computed once and stored; ``sets/split=test`` and ``sets/split=base`` are written from the
+    stored copy, each sorted by user then item. Returns every rating with its split.
     """
     ratings = table(spark, data_dir, "ratings").select(*RATING_COLUMNS)
-    marked = sequence.holdout_per_key(ratings, "user_id", "line_no", start=start, stop=stop, max_test=max_test)
     out = out or new_output(spark, "holdout_ratings_per_user")
-    sequence.write_sorted_sets(marked, out, "split", ["user_id", "item_id"])
-    return spark.read.parquet(out).select(*RATING_COLUMNS, "split")
+    sequence.holdout_per_key(ratings, "user_id", "line_no", start=start, stop=stop, max_test=max_test).write.parquet(
+        f"{out}/marked"
+    )
+    marked = spark.read.parquet(f"{out}/marked")
+    sequence.write_sorted_sets(marked, f"{out}/sets", "split", ["user_id", "item_id"])
+    return marked.select(*RATING_COLUMNS, "split")
 
 
 HOLDOUT_RATINGS_PER_USER_SQL = """

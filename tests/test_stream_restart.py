@@ -121,3 +121,26 @@ def test_bounded_sliding_counts_emit_closed_windows(spark):
     streams.run(streams.stream_to_files(counts, f"{out}/rows", f"{out}/cp"))
     got = sorted((r["label"], r["word"], r["count"]) for r in spark.read.parquet(f"{out}/rows").collect())
     assert got == [("17:59:45", "a", 1), ("18:00:00", "a", 1)]
+
+
+def test_watched_text_files_match_batch_counts(spark):
+    from vltava.operators import text as text_ops
+
+    src, out = _folder(), _folder()
+    # Made-up lines with mixed case, tabs, doubled spaces and letters outside the alphabet.
+    files = [["Ahoj  Světe", "úl čaj", "\tŽlutý kůň"], ["ahoj znovu", "", "ıı ſſ Ωmega"]]
+    for n, lines in enumerate(files):
+        with open(f"{src}/part{n}.txt", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+
+    def save(batch, batch_id):
+        batch.write.mode("overwrite").parquet(f"{out}/u/batch_id={batch_id}")
+
+    counts = jobs.running_initial_counts(streams.watch_lines(spark, src, max_files_per_trigger=1), "value")
+    streams.run(streams.stream_batches(counts, save, f"{out}/cp", mode="update"))
+    u = spark.read.parquet(f"{out}/u")
+    assert u.select("batch_id").distinct().count() == 2
+    streamed = {r["letter"]: r["c"] for r in u.groupBy("letter").agg(F.max_by("count", "batch_id").alias("c")).collect()}
+    batch = spark.createDataFrame([(v,) for lines in files for v in lines], "value string")
+    expected = {r["letter"]: r["count"] for r in text_ops.initial_counts(batch, "value", mode="lower").collect()}
+    assert streamed == expected

@@ -144,3 +144,19 @@ def test_watched_text_files_match_batch_counts(spark):
     batch = spark.createDataFrame([(v,) for lines in files for v in lines], "value string")
     expected = {r["letter"]: r["count"] for r in text_ops.initial_counts(batch, "value", mode="lower").collect()}
     assert streamed == expected
+
+
+def test_topic_job_resumes_from_its_checkpoint(spark):
+    from vltava.plans import feed
+
+    src, out = _folder(), _folder()
+    schema = "partition int, offset long, arrived_at timestamp, value string"
+    # Made-up messages arriving in two deliveries.
+    first = [(0, i, T0 + dt.timedelta(seconds=i), f'{{"title": "t{i}", "comments": {100 + i}}}') for i in range(3)]
+    second = [(0, i, T0 + dt.timedelta(seconds=i), f'{{"title": "t{i}", "comments": {100 + i}}}') for i in range(3, 5)]
+    _drop(spark, first, schema, src, "f1")
+    rows = feed.high_comment_articles(spark, "", source=_source(spark, src, schema), out=out).collect()
+    assert sorted(r["offset"] for r in rows) == [1, 2]
+    _drop(spark, second, schema, src, "f2")
+    rows = feed.high_comment_articles(spark, "", source=_source(spark, src, schema), out=out).collect()
+    assert sorted(r["offset"] for r in rows) == [1, 2, 3, 4]

@@ -1,8 +1,10 @@
 """Jobs over the article topic (``article_feed``): decoding, live views, alerts, order checks, window counts.
 
 The streaming jobs read the table as a file stream, run with ``availableNow`` into checkpointed sinks under a
-fresh work folder, and return what the sinks committed. On a live topic the same plans read from
-``vltava.sources.streams.read_topic`` and run with a processing-time trigger.
+fresh work folder (or ``out``), and return what the sinks committed. Pass ``source`` (raw messages with
+``partition, offset, arrived_at, value``, for example from ``vltava.sources.streams.read_topic``) to run the
+same plan over a live topic: with ``availableNow`` each run processes the messages that arrived since the last
+one, and a rerun with the same ``out`` resumes from its checkpoint.
 """
 
 from __future__ import annotations
@@ -31,26 +33,31 @@ def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.watch_table(spark, data_dir, FEED)
 
 
-def decoded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.decode_json(feed_stream(spark, data_dir), keep=KEEP)
+def decoded_feed(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
+    raw = source if source is not None else feed_stream(spark, data_dir)
+    return streams.decode_json(raw, keep=KEEP)
 
 
 def _read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path)
 
 
-def decode_article_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_article_feed(
+    spark: SparkSession, data_dir: str, source: DataFrame | None = None, out: str | None = None
+) -> DataFrame:
     """Typed article rows of every message that is one JSON object, committed exactly once."""
-    out = new_output(spark, "decode_article_feed")
-    decoded = decoded_feed(spark, data_dir)
+    out = out or new_output(spark, "decode_article_feed")
+    decoded = decoded_feed(spark, data_dir, source)
     streams.run(streams.stream_to_files(decoded, f"{out}/rows", f"{out}/checkpoint"))
     return _read_back(spark, f"{out}/rows", decoded)
 
 
-def feed_article_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_article_view(
+    spark: SparkSession, data_dir: str, source: DataFrame | None = None, out: str | None = None
+) -> DataFrame:
     """Title, comments and arrival time of every decoded message; each trigger emits only its new rows."""
-    out = new_output(spark, "feed_article_view")
-    view = corpus.article_feed(decoded_feed(spark, data_dir), keep=("partition", "offset"))
+    out = out or new_output(spark, "feed_article_view")
+    view = corpus.article_feed(decoded_feed(spark, data_dir, source), keep=("partition", "offset"))
     streams.run(streams.stream_to_files(view, f"{out}/rows", f"{out}/checkpoint"))
     return _read_back(spark, f"{out}/rows", view)
 
@@ -58,10 +65,12 @@ def feed_article_view(spark: SparkSession, data_dir: str) -> DataFrame:
 HIGH_COMMENT_SCHEMA = "partition int, offset bigint, title string, comments int"
 
 
-def high_comment_articles(spark: SparkSession, data_dir: str, threshold: int = 100) -> DataFrame:
+def high_comment_articles(
+    spark: SparkSession, data_dir: str, threshold: int = 100, source: DataFrame | None = None, out: str | None = None
+) -> DataFrame:
     """Messages with more than ``threshold`` comments, appended to semicolon-delimited files."""
-    out = new_output(spark, "high_comment_articles")
-    alerts = corpus.above_threshold(decoded_feed(spark, data_dir), "comments", threshold, keep=("partition", "offset"))
+    out = out or new_output(spark, "high_comment_articles")
+    alerts = corpus.above_threshold(decoded_feed(spark, data_dir, source), "comments", threshold, keep=("partition", "offset"))
     streams.run(streams.stream_to_csv(alerts, f"{out}/rows", f"{out}/checkpoint"))
     return streams.read_csv_sink(spark, f"{out}/rows", HIGH_COMMENT_SCHEMA)
 
@@ -69,10 +78,12 @@ def high_comment_articles(spark: SparkSession, data_dir: str, threshold: int = 1
 VIOLATION_SCHEMA = "partition int, offset bigint, title string, date_published string, previous_date string"
 
 
-def out_of_order_articles(spark: SparkSession, data_dir: str, flag: str = "earlier") -> DataFrame:
+def out_of_order_articles(
+    spark: SparkSession, data_dir: str, flag: str = "earlier", source: DataFrame | None = None, out: str | None = None
+) -> DataFrame:
     """Messages dated earlier than the previous decoded message of their partition, across micro-batches."""
-    out = new_output(spark, "out_of_order_articles")
-    flagged = jobs.stream_order_violations(decoded_feed(spark, data_dir), flag=flag)
+    out = out or new_output(spark, "out_of_order_articles")
+    flagged = jobs.stream_order_violations(decoded_feed(spark, data_dir, source), flag=flag)
     streams.run(streams.stream_to_csv(flagged, f"{out}/rows", f"{out}/checkpoint", partitions=_cores(spark)))
     return streams.read_csv_sink(spark, f"{out}/rows", VIOLATION_SCHEMA)
 
@@ -83,10 +94,11 @@ WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, articles bigint,
 def keyword_window_counts(
     spark: SparkSession, data_dir: str, keyword: str = "válka", size: str = "1 minute", slide: str = "10 seconds",
     delay: str = "3 seconds",
+    source: DataFrame | None = None, out: str | None = None,
 ) -> DataFrame:
     """Per sliding window of arrival time: messages and messages mentioning ``keyword``; final rows only."""
-    out = new_output(spark, "keyword_window_counts")
-    decoded = decoded_feed(spark, data_dir).withWatermark("arrived_at", delay)
+    out = out or new_output(spark, "keyword_window_counts")
+    decoded = decoded_feed(spark, data_dir, source).withWatermark("arrived_at", delay)
     counts = jobs.sliding_keyword_counts(decoded, "content", keyword, "arrived_at", size, slide)
     streams.run(streams.stream_to_csv(counts, f"{out}/rows", f"{out}/checkpoint", partitions=_cores(spark)))
     return streams.read_csv_sink(spark, f"{out}/rows", WINDOW_SCHEMA)
@@ -114,15 +126,17 @@ SELECT * FROM c WHERE window_end <= (SELECT max(arrived_at) - INTERVAL 3 SECOND
 """
 
 
-def article_monitor(spark: SparkSession, data_dir: str, threshold: int = 100, keyword: str = "válka") -> DataFrame:
+def article_monitor(
+    spark: SparkSession, data_dir: str, threshold: int = 100, keyword: str = "válka", source: DataFrame | None = None, out: str | None = None
+) -> DataFrame:
     """One decoded, arrival-stamped landing stream feeding four checkpointed outputs.
 
     The topic is decoded once into a Parquet landing folder; the live feed view, the high-comment alerts, the
     order check and the keyword window counts each read that folder as a stream, so all four see the same
     stamped rows. Returns ``(output, rows)`` for the four outputs.
     """
-    out = new_output(spark, "article_monitor")
-    decoded = decoded_feed(spark, data_dir)
+    out = out or new_output(spark, "article_monitor")
+    decoded = decoded_feed(spark, data_dir, source)
     streams.run(streams.stream_to_files(decoded, f"{out}/landing", f"{out}/checkpoints/landing"))
     landed = spark.readStream.schema(decoded.schema).parquet(f"{out}/landing")
     view = corpus.article_feed(landed, keep=("partition", "offset"))

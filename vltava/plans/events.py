@@ -53,35 +53,43 @@ def _cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def _event_streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    events = streams.watch_table(spark, data_dir, "app_events")
+def _event_streams(spark: SparkSession, data_dir: str, source: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    events = source if source is not None else streams.watch_table(spark, data_dir, "app_events")
     return sign_ins_and_orders(events)
 
 
-def _pairs_stream(spark: SparkSession, data_dir: str, upper: str, delay: str) -> DataFrame:
-    users, orders = _event_streams(spark, data_dir)
+def _pairs_stream(spark: SparkSession, data_dir: str, upper: str, delay: str, source: DataFrame | None = None) -> DataFrame:
+    users, orders = _event_streams(spark, data_dir, source)
     joined = jobs.stream_interval_join(users, orders, "uid", "order_uid", "user_ts", "order_ts", "0 seconds", upper, delay)
     return pair_columns(joined)
 
 
-def stream_interval_join(spark: SparkSession, data_dir: str, upper: str = "5 minutes", delay: str = "1 second") -> DataFrame:
+def stream_interval_join(
+    spark: SparkSession, data_dir: str, upper: str = "5 minutes", delay: str = "1 second",
+    source: DataFrame | None = None,
+    out: str | None = None,
+) -> DataFrame:
     """The sign-in to order interval join on two watermarked streams, committed exactly once.
 
     Join state older than the watermark minus the time range is dropped, so state stays bounded.
     """
-    out = new_output(spark, "stream_interval_join")
-    pairs = _pairs_stream(spark, data_dir, upper, delay)
+    out = out or new_output(spark, "stream_interval_join")
+    pairs = _pairs_stream(spark, data_dir, upper, delay, source)
     streams.run(streams.stream_to_files(pairs, f"{out}/rows", f"{out}/checkpoint", partitions=_cores(spark)))
     return spark.read.schema(pairs.schema).parquet(f"{out}/rows")
 
 
-def first_buyers(spark: SparkSession, data_dir: str, upper: str = "5 minutes", delay: str = "1 second") -> DataFrame:
+def first_buyers(
+    spark: SparkSession, data_dir: str, upper: str = "5 minutes", delay: str = "1 second",
+    source: DataFrame | None = None,
+    out: str | None = None,
+) -> DataFrame:
     """Each distinct non-null sign-in name once, when it first appears among the interval-join pairs.
 
     The seen names live in checkpointed deduplication state without expiry, so a restart never repeats one.
     """
-    out = new_output(spark, "first_buyers")
-    pairs = _pairs_stream(spark, data_dir, upper, delay).where(F.col("name").isNotNull())
+    out = out or new_output(spark, "first_buyers")
+    pairs = _pairs_stream(spark, data_dir, upper, delay, source).where(F.col("name").isNotNull())
     names = jobs.first_seen(pairs, "name")
     streams.run(streams.stream_to_files(names, f"{out}/rows", f"{out}/checkpoint", partitions=_cores(spark)))
     return spark.read.schema(names.schema).parquet(f"{out}/rows")
@@ -93,7 +101,9 @@ SELECT DISTINCT name FROM ({INTERVAL_JOIN_ORDERS_SQL}) WHERE name IS NOT NULL
 
 
 def bounded_first_buyers(
-    spark: SparkSession, data_dir: str, retention: str = "10 minutes", upper: str = "5 minutes", out: str | None = None
+    spark: SparkSession, data_dir: str, retention: str = "10 minutes", upper: str = "5 minutes",
+    source: DataFrame | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """First buyers for a feed that runs for months: a name is remembered for ``retention`` of event time
     after its sign-in, then forgotten, so the deduplication state stays bounded.
@@ -102,7 +112,7 @@ def bounded_first_buyers(
     name by that watermark. Within one retention period each name is emitted once.
     """
     out = out or new_output(spark, "bounded_first_buyers")
-    pairs = _pairs_stream(spark, data_dir, upper, retention).where(F.col("name").isNotNull())
+    pairs = _pairs_stream(spark, data_dir, upper, retention, source).where(F.col("name").isNotNull())
     names = jobs.first_seen(pairs, "name", ts="user_ts")
     streams.run(streams.stream_to_files(names, f"{out}/rows", f"{out}/checkpoint", partitions=_cores(spark)))
     return spark.read.schema(names.schema).parquet(f"{out}/rows")

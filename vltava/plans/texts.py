@@ -1,7 +1,8 @@
 """Jobs over lines of text files (``text_lines``), batch and streaming, and over raw JSON text.
 
-The streaming jobs read the table as a file stream with event time ``arrived_at`` (one value per file),
-run with ``availableNow`` into checkpointed sinks, and return the final result.
+The streaming jobs read the table as a file stream with event time ``arrived_at`` (one value per file), or any
+stream of ``(arrived_at, value)`` passed as ``source``, run with ``availableNow`` into checkpointed sinks under
+``out`` (a fresh work folder by default), and return the final result.
 """
 
 from __future__ import annotations
@@ -26,6 +27,11 @@ def _cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def _lines_stream(spark: SparkSession, data_dir: str, source: DataFrame | None) -> DataFrame:
+    """Arriving lines ``(arrived_at, value)``: ``source`` when given, else the table read as a file stream."""
+    return source if source is not None else streams.watch_table(spark, data_dir, LINES)
+
+
 def top_book_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The twenty most frequent words of all lines, lower-cased with punctuation removed."""
     return text.top_words(table(spark, data_dir, LINES), "value", k=k, mode="strip_punct")
@@ -70,14 +76,18 @@ def raw_json_top_words(lines: DataFrame, k: int = 20, min_len: int = 6, col: str
     return text.top_words(lines, col, k=k, mode="raw_json", min_len=min_len, stop=RAW_JSON_FIELDS)
 
 
-def streaming_initial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_initial_counts(
+    spark: SparkSession, data_dir: str,
+    source: DataFrame | None = None,
+    out: str | None = None,
+) -> DataFrame:
     """Running words per initial letter over arriving lines, updated every micro-batch.
 
     Each micro-batch's updated counts go to their own ``batch_id=N`` folder (rewritten whole if the batch
     is replayed); the current count of a letter is the one from its latest batch.
     """
-    out = new_output(spark, "streaming_initial_counts")
-    counts = jobs.running_initial_counts(streams.watch_table(spark, data_dir, LINES), "value", mode="lower")
+    out = out or new_output(spark, "streaming_initial_counts")
+    counts = jobs.running_initial_counts(_lines_stream(spark, data_dir, source), "value", mode="lower")
 
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
@@ -98,15 +108,17 @@ FROM w WHERE substr(word, 1, 1) IN ({_SQL_ALPHABET}) GROUP BY 1
 
 
 def sliding_word_counts(
-    spark: SparkSession, data_dir: str, size: str = "30 seconds", slide: str = "15 seconds"
+    spark: SparkSession, data_dir: str, size: str = "30 seconds", slide: str = "15 seconds",
+    source: DataFrame | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Word counts per sliding window of arrival time, the whole result sorted by count on every trigger.
 
     Complete output keeps every window, none dropped as late. Each trigger's full result is written to its
     own ``batch_id=N`` folder; the latest one is the answer.
     """
-    out = new_output(spark, "sliding_word_counts")
-    counts = jobs.sliding_word_counts(streams.watch_table(spark, data_dir, LINES), "value", "arrived_at", size, slide)
+    out = out or new_output(spark, "sliding_word_counts")
+    counts = jobs.sliding_word_counts(_lines_stream(spark, data_dir, source), "value", "arrived_at", size, slide)
     ordered = counts.orderBy(F.desc("count"), "window_start", "word")
 
     def save(batch: DataFrame, batch_id: int) -> None:
@@ -137,6 +149,7 @@ GROUP BY window_start, word
 
 def bounded_sliding_word_counts(
     spark: SparkSession, data_dir: str, size: str = "30 seconds", slide: str = "15 seconds", delay: str = "1 minute",
+    source: DataFrame | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Sliding-window word counts for an endless feed: each window is emitted once, when the watermark
@@ -146,7 +159,7 @@ def bounded_sliding_word_counts(
     """
     out = out or new_output(spark, "bounded_sliding_word_counts")
     counts = jobs.sliding_word_counts(
-        streams.watch_table(spark, data_dir, LINES), "value", "arrived_at", size, slide, delay=delay
+        _lines_stream(spark, data_dir, source), "value", "arrived_at", size, slide, delay=delay
     )
     streams.run(streams.stream_to_files(counts, f"{out}/rows", f"{out}/checkpoint", partitions=_cores(spark)))
     return spark.read.schema(counts.schema).parquet(f"{out}/rows")

@@ -160,3 +160,13 @@ def test_topic_job_resumes_from_its_checkpoint(spark):
     _drop(spark, second, schema, src, "f2")
     rows = feed.high_comment_articles(spark, "", source=_source(spark, src, schema), out=out).collect()
     assert sorted(r["offset"] for r in rows) == [1, 2, 3, 4]
+
+
+def test_console_sink_runs(spark):
+    src = _folder()
+    schema = "value string"
+    _drop(spark, [("jedna dva",)], schema, src, "f1")
+    counts = jobs.running_initial_counts(_source(spark, src, schema), "value")
+    q = streams.stream_to_console(counts, mode="complete", once=True)
+    streams.run(q)
+    assert q.lastProgress["numInputRows"] == 1

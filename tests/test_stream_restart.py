@@ -59,15 +59,13 @@ def test_running_counts_continue_after_restart(spark):
     schema = "value string"
     _drop(spark, [("Ahoj světe",), ("ahoj ",)], schema, src, "f1")
 
-    def save(batch, batch_id):
-        batch.write.mode("overwrite").parquet(f"{out}/u/batch_id={batch_id}")
-
+    save = streams.batch_writer(f"{out}/u")
     counts = jobs.running_initial_counts(_source(spark, src, schema), "value")
     streams.run(streams.stream_batches(counts, save, f"{out}/cp", mode="update"))
     _drop(spark, [("Sever a jih",)], schema, src, "f2")
     counts = jobs.running_initial_counts(_source(spark, src, schema), "value")
     streams.run(streams.stream_batches(counts, save, f"{out}/cp", mode="update"))
-    u = spark.read.parquet(f"{out}/u")
+    u = streams.read_batches(spark, f"{out}/u")
     latest = {r["letter"]: r["c"] for r in u.groupBy("letter").agg(F.max_by("count", "batch_id").alias("c")).collect()}
     assert latest == {"a": 3, "s": 2, "j": 1}
 
@@ -133,12 +131,9 @@ def test_watched_text_files_match_batch_counts(spark):
         with open(f"{src}/part{n}.txt", "w", encoding="utf-8") as fh:
             fh.write("\n".join(lines) + "\n")
 
-    def save(batch, batch_id):
-        batch.write.mode("overwrite").parquet(f"{out}/u/batch_id={batch_id}")
-
     counts = jobs.running_initial_counts(streams.watch_lines(spark, src, max_files_per_trigger=1), "value")
-    streams.run(streams.stream_batches(counts, save, f"{out}/cp", mode="update"))
-    u = spark.read.parquet(f"{out}/u")
+    streams.run(streams.stream_batches(counts, streams.batch_writer(f"{out}/u"), f"{out}/cp", mode="update"))
+    u = streams.read_batches(spark, f"{out}/u")
     assert u.select("batch_id").distinct().count() == 2
     streamed = {r["letter"]: r["c"] for r in u.groupBy("letter").agg(F.max_by("count", "batch_id").alias("c")).collect()}
     batch = spark.createDataFrame([(v,) for lines in files for v in lines], "value string")
@@ -170,3 +165,14 @@ def test_console_sink_runs(spark):
     q = streams.stream_to_console(counts, mode="complete", once=True)
     streams.run(q)
     assert q.lastProgress["numInputRows"] == 1
+
+
+def test_replayed_batch_is_read_once(spark):
+    out = _folder()
+    save = streams.batch_writer(f"{out}/b")
+    df = spark.createDataFrame([("x", 1)], "letter string, count long")
+    save(df, 0)
+    save(df, 0)  # the same batch written again, as after a replay
+    save(df.withColumn("count", F.lit(2).cast("long")), 1)
+    got = sorted((r["batch_id"], r["count"]) for r in streams.read_batches(spark, f"{out}/b").collect())
+    assert got == [(0, 1), (1, 2)]

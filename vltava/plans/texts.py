@@ -83,17 +83,14 @@ def streaming_initial_counts(
 ) -> DataFrame:
     """Running words per initial letter over arriving lines, updated every micro-batch.
 
-    Each micro-batch's updated counts go to their own ``batch_id=N`` folder (rewritten whole if the batch
-    is replayed); the current count of a letter is the one from its latest batch.
+    Each micro-batch's updated counts are written once to their own ``batch_id=N`` folder; the current count
+    of a letter is the one from its latest batch.
     """
     out = out or new_output(spark, "streaming_initial_counts")
     counts = jobs.running_initial_counts(_lines_stream(spark, data_dir, source), "value", mode="lower")
-
-    def save(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
-
+    save = streams.batch_writer(f"{out}/updates")
     streams.run(streams.stream_batches(counts, save, f"{out}/checkpoint", mode="update", partitions=_cores(spark)))
-    updates = spark.read.schema("letter string, count bigint, batch_id bigint").parquet(f"{out}/updates")
+    updates = streams.read_batches(spark, f"{out}/updates")
     latest = updates.groupBy("letter").agg(F.max_by("count", "batch_id").alias("count"))
     return latest.select("letter", F.col("count").cast("bigint"))
 
@@ -114,18 +111,15 @@ def sliding_word_counts(
 ) -> DataFrame:
     """Word counts per sliding window of arrival time, the whole result sorted by count on every trigger.
 
-    Complete output keeps every window, none dropped as late. Each trigger's full result is written to its
-    own ``batch_id=N`` folder; the latest one is the answer.
+    Complete output keeps every window, none dropped as late. Each trigger's full result is written once to
+    its own ``batch_id=N`` folder; the latest one is the answer.
     """
     out = out or new_output(spark, "sliding_word_counts")
     counts = jobs.sliding_word_counts(_lines_stream(spark, data_dir, source), "value", "arrived_at", size, slide)
     ordered = counts.orderBy(F.desc("count"), "window_start", "word")
-
-    def save(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/results/batch_id={batch_id}")
-
+    save = streams.batch_writer(f"{out}/results")
     streams.run(streams.stream_batches(ordered, save, f"{out}/checkpoint", mode="complete", partitions=_cores(spark)))
-    results = spark.read.parquet(f"{out}/results")
+    results = streams.read_batches(spark, f"{out}/results")
     last = results.agg(F.max("batch_id")).first()[0]
     return results.where(F.col("batch_id") == last).select("window_start", "window_end", "word", "count", "label")
 

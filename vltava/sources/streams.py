@@ -8,6 +8,7 @@ pass a processing-time trigger instead.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from contextlib import contextmanager
 
@@ -159,6 +160,26 @@ def stream_batches(
         return _trigger(writer, once, processing_time).start()
 
 
+def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` handler that writes each micro-batch once, to ``batch_id=N/attempt=<id>``.
+
+    Nothing is overwritten or deleted: a batch replayed after a failure writes a second attempt folder beside
+    the first (a failed write leaves no visible files), and ``read_batches`` keeps one attempt per batch.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.format(fmt).save(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+    return handle
+
+
+def read_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """What ``batch_writer`` wrote, with ``batch_id`` and one attempt (the smallest id) per batch."""
+    written = spark.read.format(fmt).load(path)
+    chosen = written.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return written.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def run(query: StreamingQuery, timeout_s: int | None = None) -> None:
     """Wait for a query started with ``availableNow`` to finish; raise its error if it failed."""
     if timeout_s is None:

@@ -261,3 +261,21 @@ def test_integer_fields_of_messages(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "offset long, value string")
     got = [r["comments"] for r in streams.decode_json(df, keep=("offset",)).orderBy("offset").collect()]
     assert got == [12, 12, 12, -5, None, None, None, None, None, None, None, None, None, None]
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1, 4, 1000])
+def test_previous_in_order_per_key(spark, rows_per_bucket):
+    import random
+
+    rnd = random.Random(11)
+    rows = [(rnd.randint(0, 2), off, rnd.randint(0, 99)) for off in rnd.sample(range(1000), 60)]
+    df = spark.createDataFrame(rows, "part int, off long, v int")
+    got = sequence.previous_in_order(df, "off", F.col("v"), "prev", by=["part"], rows_per_bucket=rows_per_bucket)
+    got = {(r["part"], r["off"]): r["prev"] for r in got.collect()}
+    want = {}
+    for part in {p for p, _, _ in rows}:
+        prev = None
+        for _, off, v in sorted(r for r in rows if r[0] == part):
+            want[(part, off)] = prev
+            prev = v
+    assert got == want

@@ -17,14 +17,14 @@ MODULES = (corpus, pages, feed, texts, ratings, commerce, heroes, graph, events,
 
 
 def jobs() -> dict:
-    """Every public job: a function of ``(spark, data_dir, ...)`` defined in one of the plan modules."""
+    """Every documented public job: a function of ``(spark, data_dir, ...)`` defined in a plan module."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            if params[:2] == ["spark", "data_dir"] and inspect.getdoc(fn):
                 found[name] = fn
     return found
 

@@ -176,3 +176,21 @@ def test_replayed_batch_is_read_once(spark):
     save(df.withColumn("count", F.lit(2).cast("long")), 1)
     got = sorted((r["batch_id"], r["count"]) for r in streams.read_batches(spark, f"{out}/b").collect())
     assert got == [(0, 1), (1, 2)]
+
+
+def test_watch_table_reads_files_and_folders(spark):
+    folder = _folder()
+    rows = [(i, f"v{i}") for i in range(10)]
+    df = spark.createDataFrame(rows, "id long, value string")
+    df.repartition(3).write.parquet(f"{folder}/parts.parquet")
+    df.coalesce(1).write.parquet(f"{folder}/tmp_single")
+    import glob
+    import shutil
+
+    single = glob.glob(f"{folder}/tmp_single/part-*.parquet")[0]
+    shutil.copy(single, f"{folder}/single.parquet")
+    for name in ("parts", "single"):
+        out = _folder()
+        q = streams.stream_to_files(streams.watch_table(spark, folder, name), f"{out}/rows", f"{out}/cp")
+        streams.run(q)
+        assert sorted(r["id"] for r in spark.read.parquet(f"{out}/rows").collect()) == list(range(10))

@@ -90,7 +90,7 @@ def streaming_initial_counts(
     counts = jobs.running_initial_counts(_lines_stream(spark, data_dir, source), "value", mode="lower")
     save = streams.batch_writer(f"{out}/updates")
     streams.run(streams.stream_batches(counts, save, f"{out}/checkpoint", mode="update", partitions=_cores(spark)))
-    updates = streams.read_batches(spark, f"{out}/updates")
+    updates = streams.read_batches(spark, f"{out}/updates", like=counts)
     latest = updates.groupBy("letter").agg(F.max_by("count", "batch_id").alias("count"))
     return latest.select("letter", F.col("count").cast("bigint"))
 
@@ -119,7 +119,7 @@ def sliding_word_counts(
     ordered = counts.orderBy(F.desc("count"), "window_start", "word")
     save = streams.batch_writer(f"{out}/results")
     streams.run(streams.stream_batches(ordered, save, f"{out}/checkpoint", mode="complete", partitions=_cores(spark)))
-    results = streams.read_batches(spark, f"{out}/results")
+    results = streams.read_batches(spark, f"{out}/results", like=counts)
     last = results.agg(F.max("batch_id")).first()[0]
     return results.where(F.col("batch_id") == last).select("window_start", "window_end", "word", "count", "label")
 

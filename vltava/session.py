@@ -75,3 +75,21 @@ def ship_package(spark: SparkSession) -> None:
     )
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def _status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names (local, HDFS, object store)."""
+    fs, hadoop_path = _status(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _status(spark, path)
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vltava.functions import articles as art
+from vltava.session import is_directory, path_exists
 from vltava.sources.files import CSV_READ, CSV_WRITE
 
 
@@ -32,13 +33,17 @@ def watch_lines(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 def watch_table(
     spark: SparkSession, folder: str, name: str, schema: T.StructType | str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet file ``{name}.parquet`` of ``folder`` (and any later file with that name pattern)."""
+    """Stream the Parquet table ``{folder}/{name}.parquet``: a folder of part files (new files are picked up as
+    they arrive) or a single file (streamed from its parent folder through a file-name filter)."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
     if schema is None:
-        schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+        schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def read_topic(
@@ -173,8 +178,15 @@ def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int],
     return handle
 
 
-def read_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """What ``batch_writer`` wrote, with ``batch_id`` and one attempt (the smallest id) per batch."""
+def read_batches(spark: SparkSession, path: str, like: DataFrame | None = None, fmt: str = "parquet") -> DataFrame:
+    """What ``batch_writer`` wrote, with ``batch_id`` and one attempt (the smallest id) per batch.
+
+    When no batch was written (an empty source), returns no rows with the columns of ``like`` and ``batch_id``.
+    """
+    if not path_exists(spark, path):
+        if like is None:
+            raise FileNotFoundError(path)
+        return like.sparkSession.createDataFrame([], like.schema.add("batch_id", T.LongType()))
     written = spark.read.format(fmt).load(path)
     chosen = written.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     return written.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")

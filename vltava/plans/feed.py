@@ -104,9 +104,11 @@ def keyword_window_counts(
     return streams.read_csv_sink(spark, f"{out}/rows", WINDOW_SCHEMA)
 
 
+# DuckDB's JSON check also accepts a trailing comma before a closing brace or bracket; strict JSON does not.
 _SQL_DECODED = """
 SELECT "partition", "offset", arrived_at, json_extract_string(value, '$.content') AS content
 FROM article_feed WHERE json_valid(value) AND json_type(CAST(value AS JSON)) = 'OBJECT'
+  AND NOT regexp_matches(value, ',\\s*[}\\]]')
 """
 
 KEYWORD_WINDOW_COUNTS_SQL = f"""

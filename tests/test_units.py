@@ -279,3 +279,11 @@ def test_previous_in_order_per_key(spark, rows_per_bucket):
             want[(part, off)] = prev
             prev = v
     assert got == want
+
+
+def test_trailing_comma_is_not_an_object(spark):
+    from vltava.sources import streams
+
+    # Made-up messages: strict JSON rejects a trailing comma.
+    df = spark.createDataFrame([(0, '{"title": "x",}'), (1, '{"title": "y"}'), (2, '{"a": [1,]}')], "offset long, value string")
+    assert [r["offset"] for r in streams.decode_json(df, keep=("offset",)).collect()] == [1]

@@ -6,6 +6,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from vltava.plans import feed
 
@@ -159,3 +160,24 @@ def test_article_monitor_outputs_agree(spark, data_root):
     assert got["high_comments"] == feed.high_comment_articles(spark, folder).count()
     assert got["order_violations"] == feed.out_of_order_articles(spark, folder).count()
     assert got["keyword_windows"] == feed.keyword_window_counts(spark, folder).count()
+
+
+def test_out_of_order_with_one_file_per_trigger(spark, data_root, tmp_path):
+    import os
+    import time
+
+    # The odd-rows topic delivered as several files, in offset order, one file per micro-batch.
+    table = spark.read.parquet(f"{data_root}/odd/article_feed.parquet")
+    bounds = list(table.selectExpr("percentile(offset, array(0.25, 0.5, 0.75))").first()[0])
+    folder = tmp_path / "topic" / "article_feed.parquet"
+    edges = [-1, *bounds, float("inf")]
+    for n, (lo, hi) in enumerate(zip(edges, edges[1:])):
+        part = table.where((F.col("offset") > lo) & (F.col("offset") <= hi)).coalesce(1)
+        part.write.parquet(str(tmp_path / f"chunk{n}"))
+        produced = [f for f in os.listdir(tmp_path / f"chunk{n}") if f.endswith(".parquet")][0]
+        os.makedirs(folder, exist_ok=True)
+        os.replace(tmp_path / f"chunk{n}" / produced, folder / f"part-{n}.parquet")
+        time.sleep(1.1)
+    single = feed.out_of_order_articles(spark, f"{data_root}/odd")
+    split = feed.out_of_order_articles(spark, str(tmp_path / "topic"), max_files_per_trigger=1)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, single.collect()))

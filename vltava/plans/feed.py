@@ -29,12 +29,14 @@ def _cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.watch_table(spark, data_dir, FEED)
+def feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return streams.watch_table(spark, data_dir, FEED, max_files_per_trigger=max_files_per_trigger)
 
 
-def decoded_feed(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
-    raw = source if source is not None else feed_stream(spark, data_dir)
+def decoded_feed(
+    spark: SparkSession, data_dir: str, source: DataFrame | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    raw = source if source is not None else feed_stream(spark, data_dir, max_files_per_trigger)
     return streams.decode_json(raw, keep=KEEP)
 
 
@@ -79,11 +81,16 @@ VIOLATION_SCHEMA = "partition int, offset bigint, title string, date_published s
 
 
 def out_of_order_articles(
-    spark: SparkSession, data_dir: str, flag: str = "earlier", source: DataFrame | None = None, out: str | None = None
+    spark: SparkSession, data_dir: str, flag: str = "earlier", source: DataFrame | None = None, out: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Messages dated earlier than the previous decoded message of their partition, across micro-batches."""
     out = out or new_output(spark, "out_of_order_articles")
-    flagged = jobs.stream_order_violations(decoded_feed(spark, data_dir, source), flag=flag)
+    # A partition's rows of one micro-batch are ordered in one task; ``max_files_per_trigger`` (or the topic's
+    # ``maxOffsetsPerTrigger``) bounds that work, and the keyed state carries the order across micro-batches.
+    flagged = jobs.stream_order_violations(
+        decoded_feed(spark, data_dir, source, max_files_per_trigger), flag=flag
+    )
     streams.run(streams.stream_to_csv(flagged, f"{out}/rows", f"{out}/checkpoint", partitions=_cores(spark)))
     return streams.read_csv_sink(spark, f"{out}/rows", VIOLATION_SCHEMA)
 

@@ -136,8 +136,8 @@ def _violations_fn(seq: str, flag: str, out_cols: list[str]):
         hits = []
         for rec in rows.itertuples(index=False):
             cur_seq = getattr(rec, seq)
-            if has_last and last_seq is not None and cur_seq <= last_seq:
-                continue
+            if has_last and last_seq is not None and cur_seq == last_seq:
+                continue  # the same message delivered again
             cur_at, cur_local = rec.parsed_at, rec.parsed_local
             cur_ok = cur_at is not None and not pd.isna(cur_at)
             prev_ok = has_last and last_at is not None and not pd.isna(last_at)
@@ -163,7 +163,8 @@ def stream_order_violations(
     """Rows dated earlier (or later) than the previous row of their key, across micro-batches and restarts.
 
     The state per key is the last ``seq`` with its parsed instant and written local time; within a trigger a
-    key's rows are sorted by ``seq``. Dates are parsed by column expressions before the keyed stage, so Python
+    key's rows are sorted by ``seq``. Each key must deliver ``seq`` in increasing order across triggers, as a
+    topic partition does; a replayed micro-batch restarts from the state of the batch before it. Dates are parsed by column expressions before the keyed stage, so Python
     only compares instants. Same rules as ``vltava.operators.sequence.order_violations``.
     """
     if flag not in ("earlier", "later"):

@@ -151,11 +151,11 @@ def holdout_per_key(
     # Small (at most stop - start + 1 rows per key) and used by the position statistics, the ranking and the
     # final join, so it is kept rather than recomputed from the windows over all rows.
     candidates = candidates.select(seq).persist(StorageLevel.MEMORY_AND_DISK)
-    if max_test > 0:
+    if max_test > 0 and candidates.count() > max_test:
         positioned, _ = global_position(candidates, seq, "_pos", rows_per_bucket)
         chosen = positioned.where(F.col("_pos") <= max_test).select(seq)
     else:
-        chosen = candidates
+        chosen = candidates  # no cap, or fewer candidates than the cap
     chosen = chosen.withColumn("_test", F.lit(True))
     marked = df.join(chosen, on=seq, how="left")
     return marked.withColumn("split", F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("base"))).drop("_test")

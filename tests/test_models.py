@@ -56,3 +56,12 @@ def test_price_tree_beats_mean(spark, sf):
         F.sqrt(F.avg((F.lit(train_mean) - F.col("p_retailprice")) ** 2)).alias("mean"),
     ).first()
     assert err["tree"] <= err["mean"]
+
+
+def test_empty_input_fails_plainly(spark, tiny, tmp_path):
+    import pytest
+
+    empty = tmp_path / "empty"
+    spark.read.parquet(f"{tiny}/flights.parquet").limit(0).write.parquet(str(empty / "flights.parquet"))
+    with pytest.raises(ValueError, match="no prepared"):
+        flights.flight_delay_accuracy(spark, str(empty))

@@ -33,6 +33,12 @@ def _prepared(spark: SparkSession, data_dir: str, with_key: bool = False) -> Dat
     return ml.prepare_labeled(flights, NUMERIC, CATEGORICAL, TARGET, LABEL, keep=keep)
 
 
+def _require_rows(df: DataFrame, what: str) -> None:
+    """Models cannot be fitted on nothing; say so plainly instead of failing inside the fit."""
+    if df.limit(1).count() == 0:
+        raise ValueError(f"no {what} to fit a model on")
+
+
 def prepare_flight_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, labelled rows of uncancelled flights with no missing values."""
     return _prepared(spark, data_dir).select(*PREPARED)
@@ -73,6 +79,7 @@ FROM c
 def flight_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared flight with its dense feature vector: eight numbers, then one-hot carrier, origin, dest."""
     prepared = prepare_flight_labels(spark, data_dir)
+    _require_rows(prepared, "prepared flights")
     model = ml.feature_pipeline(NUMERIC, CATEGORICAL, handle_invalid="error").fit(prepared)
     return model.transform(prepared).select(*PREPARED, vector_to_array("features").alias("features"))
 
@@ -91,6 +98,7 @@ def _encoded(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[DataFr
     spread(split).write.parquet(f"{out}/split")
     stored = spark.read.parquet(f"{out}/split")
     train = stored.where(F.col("split") == "train")
+    _require_rows(train, "prepared training flights")
     model = ml.feature_pipeline(NUMERIC, CATEGORICAL).fit(train)
     model.transform(stored).select(*PREPARED, "split", "features").write.parquet(f"{out}/encoded")
     encoded = spark.read.parquet(f"{out}/encoded")
@@ -124,5 +132,6 @@ def unit_price_tree(spark: SparkSession, data_dir: str, seed: int = 42, max_dept
     ).na.drop(subset=["p_partkey", "p_size", "p_retailprice"])
     split = ml.train_test_split(part, (0.9, 0.1), seed, key=F.col("p_partkey"))
     train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+    _require_rows(train, "training parts")
     model = ml.fit_tree_regressor(train, ["f_key", "f_size"], "p_retailprice", max_depth, seed)
     return ml.predict(model, test, ["p_partkey", "p_size", "p_retailprice"], with_probability=False)

@@ -194,3 +194,20 @@ def test_watch_table_reads_files_and_folders(spark):
         q = streams.stream_to_files(streams.watch_table(spark, folder, name), f"{out}/rows", f"{out}/cp")
         streams.run(q)
         assert sorted(r["id"] for r in spark.read.parquet(f"{out}/rows").collect()) == list(range(10))
+
+
+def test_salted_first_seen_survives_restart(spark):
+    src, out = _folder(), _folder()
+    schema = "name string, rec long"
+    # Made-up records: one very frequent name and two rare ones, delivered in two files.
+    _drop(spark, [("hot", i) for i in range(200)] + [("b", 1000)], schema, src, "f1")
+    q = streams.stream_to_files(
+        jobs.first_seen(_source(spark, src, schema), "name", salt_by="rec", salt_buckets=8), f"{out}/rows", f"{out}/cp"
+    )
+    streams.run(q)
+    _drop(spark, [("hot", 500), ("c", 501), ("b", 502)], schema, src, "f2")
+    q = streams.stream_to_files(
+        jobs.first_seen(_source(spark, src, schema), "name", salt_by="rec", salt_buckets=8), f"{out}/rows", f"{out}/cp"
+    )
+    streams.run(q)
+    assert sorted(r["name"] for r in spark.read.parquet(f"{out}/rows").collect()) == ["b", "c", "hot"]

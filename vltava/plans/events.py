@@ -90,7 +90,9 @@ def first_buyers(
     """
     out = out or new_output(spark, "first_buyers")
     pairs = _pairs_stream(spark, data_dir, upper, delay, source).where(F.col("name").isNotNull())
-    names = jobs.first_seen(pairs, "name")
+    # Salted by the sign-in record, so a name that holds a large share of the pairs is not deduplicated in
+    # one task.
+    names = jobs.first_seen(pairs, "name", salt_by="user_event_id")
     streams.run(streams.stream_to_files(names, f"{out}/rows", f"{out}/checkpoint", partitions=_cores(spark)))
     return spark.read.schema(names.schema).parquet(f"{out}/rows")
 

@@ -81,18 +81,29 @@ def sliding_keyword_counts(
 
 
 def first_seen(
-    stream: DataFrame, key: str | Sequence[str], ts: str | None = None, retention: str | None = None
+    stream: DataFrame,
+    key: str | Sequence[str],
+    ts: str | None = None,
+    retention: str | None = None,
+    salt_by: str | None = None,
+    salt_buckets: int = 16,
 ) -> DataFrame:
     """Each key once, when it first appears.
 
-    By default the seen set is kept in checkpointed state without expiry. With ``ts`` a key is forgotten once
-    the watermark on ``ts`` passes its first time plus the watermark delay, so the state stays bounded and a key
-    may be emitted again after that. ``retention`` declares that watermark here; leave it out when the stream
-    already carries one (for example the output of a watermarked join).
+    By default the seen set is kept in checkpointed state without expiry. With ``salt_by`` the deduplication
+    runs in two steps: first on (key, salt), with the salt a hash of ``salt_by``, so the rows of a key that
+    holds a large share of the stream are spread over ``salt_buckets`` tasks; then on the key alone, which sees
+    at most one row per salt of each key. With ``ts`` a key is forgotten once the watermark on ``ts`` passes its
+    first time plus the watermark delay, so the state stays bounded and a key may be emitted again after that.
+    ``retention`` declares that watermark here; leave it out when the stream already carries one (for example
+    the output of a watermarked join).
     """
     keys = [key] if isinstance(key, str) else list(key)
     if ts is None:
-        return stream.select(*keys).dropDuplicates(keys)
+        if salt_by is None:
+            return stream.select(*keys).dropDuplicates(keys)
+        salted = stream.select(*keys, F.pmod(F.xxhash64(salt_by), F.lit(salt_buckets)).alias("_salt"))
+        return salted.dropDuplicates([*keys, "_salt"]).select(*keys).dropDuplicates(keys)
     timed = stream.select(*keys, ts)
     if retention is not None:
         timed = timed.withWatermark(ts, retention)

@@ -287,3 +287,13 @@ def test_trailing_comma_is_not_an_object(spark):
     # Made-up messages: strict JSON rejects a trailing comma.
     df = spark.createDataFrame([(0, '{"title": "x",}'), (1, '{"title": "y"}'), (2, '{"a": [1,]}')], "offset long, value string")
     assert [r["offset"] for r in streams.decode_json(df, keep=("offset",)).collect()] == [1]
+
+
+def test_fold_copies_treats_nulls_as_equal(spark):
+    rows = [(i, "t", "same text", None, 0, "d", i) for i in range(1, 51)]  # fifty copies, category null
+    rows += [(100, "t", "same text", "x", 0, "d", 7), (101, "u", None, None, None, None, None)]
+    df = spark.createDataFrame(
+        rows, "seq long, title string, content string, category string, image_count int, date_published string, comments int"
+    )
+    got = sorted((r["seq"], r["category"], r["comments"], r["copies"]) for r in corpus.fold_copies(df).collect())
+    assert got == [(1, None, 50, 50), (100, "x", 7, 1), (101, None, None, 1)]

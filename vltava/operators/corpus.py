@@ -183,3 +183,30 @@ def category_period_counts(
         .groupBy(F.col(col).alias("category"), fn(local).cast("int").alias(part))
         .agg(F.count(F.lit(1)).alias("articles"))
     )
+
+
+def fold_copies(
+    df: DataFrame,
+    fields: tuple = ("title", "content", "category", "image_count", "date_published"),
+    seq: str = "seq",
+    latest: tuple = ("comments",),
+) -> DataFrame:
+    """One row per distinct article, copies folded: rows equal in ``fields`` (nulls equal) are one article.
+
+    Returns the first copy's ``seq`` and ``fields``, the ``latest`` columns of the last copy (largest ``seq``)
+    and the number of copies. The group key is a SHA-256 of the fields' JSON, so long texts never travel as
+    shuffle keys; per-copy work is a fixed-width hash aggregate (min and max ``seq``, count) that combines a
+    heavily copied article inside each task, and the first and last copies are fetched back by their unique
+    ``seq``.
+    """
+    key = F.sha2(F.to_json(F.struct(*[F.col(c) for c in fields])), 256)
+    groups = df.select(key.alias("_key"), seq).groupBy("_key").agg(
+        F.min(seq).alias("_first"), F.max(seq).alias("_last"), F.count(F.lit(1)).alias("copies")
+    )
+    first = df.select(F.col(seq).alias("_first"), *fields)
+    last = df.select(F.col(seq).alias("_last"), *latest)
+    return (
+        groups.join(first, "_first")
+        .join(last, "_last")
+        .select(F.col("_first").alias(seq), *fields, *latest, F.col("copies").cast("bigint"))
+    )

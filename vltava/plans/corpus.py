@@ -350,3 +350,19 @@ CATEGORY_MONTH_COUNTS_SQL = f"""
 SELECT category, CAST(month(published_local) AS INT) AS month, CAST(count(*) AS BIGINT) AS articles
 FROM ({_SQL_PARSED}) WHERE published_local IS NOT NULL GROUP BY 1, 2
 """
+
+
+def deduplicated_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus with re-scraped copies folded together: one row per article (equal in every field but seq
+    and comments), with its first seq, the latest copy's comment count and the number of copies."""
+    return corpus.fold_copies(articles(spark, data_dir))
+
+
+DEDUPLICATED_ARTICLES_SQL = """
+WITH g AS (
+  SELECT min(seq) AS first_seq, max(seq) AS last_seq, CAST(count(*) AS BIGINT) AS copies
+  FROM articles GROUP BY title, content, category, image_count, date_published
+)
+SELECT f.seq, f.title, f.content, f.category, f.image_count, f.date_published, l.comments, g.copies
+FROM g JOIN articles f ON f.seq = g.first_seq JOIN articles l ON l.seq = g.last_seq
+"""

@@ -13,6 +13,7 @@ JOBS = [
     (events, "bounded_first_buyers", events.FIRST_BUYERS_SQL),
     (texts, "bounded_sliding_word_counts", texts.BOUNDED_SLIDING_WORD_COUNTS_SQL),
     (feed, "keyword_window_counts", feed.KEYWORD_WINDOW_COUNTS_SQL),
+    (feed, "feed_arrival_lag", feed.FEED_ARRIVAL_LAG_SQL),
 ]
 IDS = [j[1] for j in JOBS]
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vltava.functions import articles as art
 from vltava.functions import text as tx
-from vltava.operators import corpus
+from vltava.operators import corpus, sequence
 from vltava.plans.tables import table
 from vltava.session import new_output
 from vltava.sources import streams
@@ -235,3 +235,36 @@ def json_lines_initial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("t.kind", F.lit(None).cast("string").alias("letter"), F.col("t.count").cast("bigint").alias("count"))
     return per_letter.unionByName(totals)
 
+
+
+def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition, how far each message arrived behind the message just before it in offset order.
+
+    ``behind_seconds`` is how much earlier than its predecessor a message arrived (0 when it arrived later);
+    its maximum per partition is the least watermark delay that would keep every message on time. The
+    predecessor is a per-partition ``lag`` over offsets, computed in offset buckets so a partition holding most
+    of the topic is not windowed in one task.
+    """
+    feed_rows = table(spark, data_dir, FEED).select("partition", "offset", "arrived_at")
+    with_prev = sequence.previous_in_order(
+        feed_rows, "offset", F.col("arrived_at"), "previous_arrived_at", by=["partition"]
+    )
+    behind = F.unix_micros("previous_arrived_at") - F.unix_micros("arrived_at")
+    return with_prev.select(
+        "partition", "offset", "arrived_at", "previous_arrived_at",
+        F.when(F.col("previous_arrived_at").isNull(), F.lit(None).cast("double"))
+        .otherwise(F.greatest(behind, F.lit(0)) / 1e6)
+        .alias("behind_seconds"),
+    )
+
+
+FEED_ARRIVAL_LAG_SQL = """
+WITH l AS (
+  SELECT "partition", "offset", arrived_at, lag(arrived_at) OVER (PARTITION BY "partition" ORDER BY "offset") AS previous_arrived_at
+  FROM article_feed
+)
+SELECT "partition", "offset", arrived_at, previous_arrived_at,
+       CASE WHEN previous_arrived_at IS NULL THEN NULL
+            ELSE greatest(epoch_us(previous_arrived_at) - epoch_us(arrived_at), 0) / 1e6 END AS behind_seconds
+FROM l
+"""

@@ -100,3 +100,26 @@ SELECT line_no, user_id, item_id, rating, unix_time,
        CASE WHEN line_no IN (SELECT line_no FROM c WHERE pos <= 100000) THEN 'test' ELSE 'base' END AS split
 FROM ratings
 """
+
+
+def user_rating_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: number of ratings, first and last rating time and the span between them in days, to choose
+    how many early ratings a per-user holdout should take. A partial-then-final aggregate per user."""
+    ratings = table(spark, data_dir, "ratings")
+    per_user = ratings.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("ratings"), F.min("unix_time").alias("_first"), F.max("unix_time").alias("_last")
+    )
+    return per_user.select(
+        "user_id",
+        F.col("ratings").cast("bigint"),
+        F.timestamp_seconds("_first").alias("first_rated"),
+        F.timestamp_seconds("_last").alias("last_rated"),
+        ((F.col("_last") - F.col("_first")) / 86400.0).alias("span_days"),
+    )
+
+
+USER_RATING_SPAN_SQL = """
+SELECT user_id, CAST(count(*) AS BIGINT) AS ratings, to_timestamp(min(unix_time)) AS first_rated,
+       to_timestamp(max(unix_time)) AS last_rated, (max(unix_time) - min(unix_time)) / 86400.0 AS span_days
+FROM ratings GROUP BY user_id
+"""

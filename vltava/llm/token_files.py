@@ -28,7 +28,7 @@ from vltava.session import ship_package
 
 FRAME_BYTES = 1 << 18
 SKIPPABLE = 0x184D2A5E
-MAX_CHUNKS = 400_000
+MAX_CHUNKS = 1_000_000
 FILE_SCHEMA = "part int, path string, n_documents long, n_tokens long"
 
 
@@ -46,7 +46,7 @@ class LibraryEncoder(dict):
             self.clear()
         # A special token ends the text before it, so texts that hold one are not cut.
         cut = [[text] if any(s in text for s in self.special) else CHUNK_START.split(text) for text in texts]
-        new = list({chunk for chunks in cut for chunk in chunks if chunk not in self})
+        new = list(set().union(*cut) - self.keys())
         for chunk, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self[chunk] = array("I", encoding.ids).tobytes()
         encoded = [b"".join(map(self.__getitem__, chunks)) for chunks in cut]

@@ -3,8 +3,8 @@
 Line breaks don't show where a copied passage begins, so paragraphs are cut by content: of every row of neighbouring
 places the one with the least hash starts a paragraph of PARAGRAPH words. Any span of PASSAGE words that two texts share
 then holds a whole paragraph of both. Paragraphs are sets of word shingles; those with an equal least hash under one of
-BANDS hash functions are compared exactly, and linked from a Jaccard similarity of 0.8. Bands of one row find a pair of
-that similarity with a probability over 0.99. All links of a paragraph form its group, of which one copy is to stay.
+BANDS hash functions are compared exactly, and linked from a Jaccard similarity of 0.8. Two different paragraphs that
+reach it share 11 of 13 shingles, and two bands of one row find such a pair with a probability of 0.976. All links of a paragraph form its group, of which one copy is to stay.
 """
 
 from __future__ import annotations
@@ -23,9 +23,10 @@ from vltava.session import new_output, ship_package
 PASSAGE = 51
 PARAGRAPH = 16
 SHINGLE = 5
-BANDS = 3
+BANDS = 2
 SHINGLES = PARAGRAPH - SHINGLE + 1
 SIMILARITY = 0.8
+BROADCAST_ROWS = 500_000
 PAIRED = 64  # different paragraphs of one band value that are still compared in pairs
 ODD = np.uint64(0x9E3779B97F4A7C15)
 ROWS_AT_ONCE = 1 << 14
@@ -103,11 +104,16 @@ def links(cut: DataFrame) -> DataFrame:
     shingles, so two are similar exactly when they differ in one at most: then they agree on all shingles but one.
     All that agree so are linked to the least.
     """
-    banded = cut.select("content", "shingles", F.explode("bands").alias("band"))
-    several = banded.groupBy("band").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b").select("band")
-    path = new_output(cut.sparkSession, "paragraph_bands")
-    banded.join(several, "band").groupBy("band", "content").agg(F.any_value("shingles").alias("shingles")).write.parquet(path)
-    members = cut.sparkSession.read.parquet(path)
+    spark, folder = cut.sparkSession, new_output(cut.sparkSession, "paragraph_bands")
+    values = cut.select("content", F.explode("bands").alias("band")).groupBy("band")
+    several = values.agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b").select("band")
+    several.write.parquet(f"{folder}/several")
+    several = spark.read.parquet(f"{folder}/several")
+    if several.count() <= BROADCAST_ROWS:
+        several = F.broadcast(several)
+    banded = cut.select("content", "shingles", F.explode("bands").alias("band")).join(several, "band")
+    banded.groupBy("band", "content").agg(F.any_value("shingles").alias("shingles")).write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
     large = members.groupBy("band").count().where(F.col("count") > PAIRED).select("band")
     small = members.join(large, "band", "left_anti")
     a = small.select("band", F.col("content").alias("a"), F.col("shingles").alias("x"))

@@ -57,7 +57,7 @@ def test_listing_links(spark):
     <div class="art top"><a>no href</a></div><div class="art"><a name="n"></a><a href="/c">c</a></div>
     <div class="artist"><a href="/d">d</a></div>"""
     df = spark.createDataFrame([(9, html)], "page_id long, html string")
-    got = [tuple(r) for r in extract.extract_links(df).orderBy("pos").collect()]
+    got = [tuple(r) for r in extract.extract_links(df).drop("error").orderBy("pos").collect()]
     assert got == [(9, 1, "/a?x=1&y=2", "První"), (9, 3, "/c", None)]
 
 

@@ -40,9 +40,10 @@ _TEXT_SCHEMA = T.StructType(
 # Integer fields read as integers: a JSON integer parses, a JSON string does not (used for negative values).
 _INT_SCHEMA = T.StructType([T.StructField("image_count", T.IntegerType()), T.StructField("comments", T.IntegerType())])
 
-DIGITS_PADDED = r"^ *[0-9]+ *$"
-NEGATIVE = r"^-[0-9]+$"
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+DIGITS_PADDED = r"^ *[0-9]+ *\z"
+NEGATIVE = r"^-[0-9]+\z"
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_OPTIONS = {**_STRICT, "columnNameOfCorruptRecord": CORRUPT}
 
 
 def _col(c) -> Column:
@@ -50,8 +51,14 @@ def _col(c) -> Column:
 
 
 def parse_article_json(value) -> Column:
-    """Struct of the raw parse: six text fields plus ``_corrupt_record``; null for null or empty input."""
-    return F.from_json(_col(value), _TEXT_SCHEMA, _OPTIONS)
+    """Struct of the raw parse: six text fields plus ``_corrupt_record``; null for input that is not one value.
+
+    The parser stops after the first value, so the text is also read as the first element of an array of two: anything
+    after the value breaks the array or adds elements.
+    """
+    v = _col(value)
+    pair = F.from_json(F.concat(F.lit("["), v, F.lit(",0]")), "array<string>", _STRICT)
+    return F.when((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == "0"), F.from_json(v, _TEXT_SCHEMA, _OPTIONS))
 
 
 def is_json_object(parsed: Column) -> Column:
@@ -67,7 +74,7 @@ def _integer_field(value: Column, parsed: Column, name: str) -> Column:
     text = parsed.getField(name)
     from_digits = F.when(text.rlike(DIGITS_PADDED), F.trim(text).try_cast("int"))
     negative = F.when(
-        text.rlike(NEGATIVE), F.from_json(value, _INT_SCHEMA, {"mode": "PERMISSIVE"}).getField(name)
+        text.rlike(NEGATIVE), F.from_json(value, _INT_SCHEMA, _STRICT).getField(name)
     )
     return F.coalesce(from_digits, negative)
 

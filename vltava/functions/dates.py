@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-ddTHH:mm:ss followed by +HH:MM, -HH:MM, +HHMM or -HHMM, nothing around it.
-OFFSET_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:?\d{2}$"
+OFFSET_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\d[+-]\d{2}:?[0-5]\d\z"
 
 
 def _col(c) -> Column:

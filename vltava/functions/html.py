@@ -130,6 +130,13 @@ class _TreeBuilder(HTMLParser):
         elif tag == "p":
             self._current().children.append(Element("p", {}, self._current()))
 
+    def handle_comment(self, data):
+        # A comment parts the text around it into two text nodes.
+        self._current().children.append(Element("#comment", {}, self._current()))
+
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data):
         kids = self._current().children
         if kids and isinstance(kids[-1], str):

@@ -149,7 +149,7 @@ def validate_articles(extracted: DataFrame) -> DataFrame:
     return extracted.withColumn("reject_reason", reason)
 
 
-LINKS_SCHEMA = "page_id bigint, pos int, href string, title string"
+LINKS_SCHEMA = "page_id bigint, pos int, href string, title string, error string"
 
 
 def listing_links(doc: H.Element, block_class: str = "art", link_tag: str = "a", title_tag: str = "h3") -> list:
@@ -170,15 +170,18 @@ def _link_batches(batches: Iterator[pd.DataFrame], block_class: str) -> Iterator
         for page_id, html in zip(batch["page_id"], batch["html"]):
             try:
                 doc = H.parse(html)
-            except Exception:  # an unparsable page has no links
-                continue
-            rows.extend((page_id, pos, href, title) for pos, href, title in listing_links(doc, block_class))
-        out = pd.DataFrame(rows, columns=["page_id", "pos", "href", "title"])
-        out["pos"] = out["pos"].astype("int32")
+                rows.extend((page_id, *link, None) for link in listing_links(doc, block_class))
+            except Exception as error:
+                rows.append((page_id, None, None, None, repr(error)))
+        out = pd.DataFrame(rows, columns=["page_id", "pos", "href", "title", "error"])
+        out["pos"] = out["pos"].astype("Int32")
         yield out
 
 
 def extract_links(pages: DataFrame, block_class: str = "art") -> DataFrame:
-    """One row per listing block with a link: ``(page_id, pos, href, title)``; duplicates stay."""
+    """One row per listing block with a link: ``(page_id, pos, href, title)``; duplicates stay.
+
+    A page that cannot be parsed gives one row with its ``error`` instead.
+    """
     ship_package(pages.sparkSession)
     return spread(pages.select("page_id", "html")).mapInPandas(lambda it: _link_batches(it, block_class), LINKS_SCHEMA)

@@ -92,8 +92,41 @@ def acted_in_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return _typed(edges, ACTED_IN).join(persons, "src", "left_semi").join(movies, "dst", "left_semi")
 
 
+def distinct_neighbours(lines: DataFrame, value: str = "value") -> DataFrame:
+    """For every id the number of different other ids that share a line with it, as head or in the head's list."""
+    ids = F.transform(F.filter(F.split(F.col(value), " +"), lambda t: t != ""), lambda t: t.try_cast("bigint"))
+    listed = lines.select(ids.alias("ids")).where(F.size("ids") > 0)
+    pairs = listed.select(F.get("ids", F.lit(0)).alias("a"), F.explode(F.array_distinct("ids")).alias("b"))
+    both = pairs.union(pairs.select("b", "a")).where("a is not null").distinct()
+    return both.groupBy(F.col("a").alias("id")).agg(F.count_if(F.col("a") != F.col("b")).cast("bigint").alias("neighbours"))
+
+
 # Property graph: patterns --------------------------------------------------------------------------------------
 
+def linked_nodes(
+    nodes: DataFrame, edges: DataFrame, label: str, prop: str, value: str, edge_type: str | None = None, direction: str = "both"
+) -> DataFrame:
+    """One row per edge end at a node with ``label`` whose ``prop`` equals ``value``, with the node at the other end.
+
+    ``direction`` is ``out``, ``in`` or ``both`` as seen from the anchor; an edge from an anchor to itself counts both ways.
+    """
+    if direction not in ("out", "in", "both"):
+        raise ValueError("direction must be 'out', 'in' or 'both'")
+    anchors = anchored(with_label(nodes, label).where(F.col(prop) == value).select(F.col("node_id").alias("anchor_id")))
+    chosen = edges if edge_type is None else _typed(edges, edge_type)
+    ends = {"out": ("src", "dst"), "in": ("dst", "src")}
+    sides = [
+        chosen.select("edge_id", "type", F.lit(way).alias("direction"), F.col(near).alias("anchor_id"), F.col(far).alias("node_id"))
+        .join(anchors, "anchor_id")
+        for way, (near, far) in ends.items()
+        if direction in (way, "both")
+    ]
+    found = sides[0] if len(sides) == 1 else sides[0].union(sides[1])
+    return found.join(nodes.select("node_id", "labels", "name", "title"), "node_id").select(
+        "anchor_id", "edge_id", "type", "direction", "node_id", "labels", "name", "title"
+    )
+
+
 def film_cast(nodes: DataFrame, edges: DataFrame, title: str) -> DataFrame:
     """Every person with an ``ACTED_IN`` edge into a movie with ``title``: one row per edge, sorted by name."""
     movies = anchored(_movies_titled(nodes, title).select(F.col("node_id").alias("movie_id"), "title"))

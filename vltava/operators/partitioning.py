@@ -2,8 +2,8 @@
 
 A small input stored as one Parquet row group is read by a single task, so per-row heavy work (regular
 expressions over long texts, HTML parsing, iterative model fitting) would run on one core. ``spread``
-round-robins such a frame over ``defaultParallelism`` partitions. Inputs that already have at least that many
-partitions (any large input) are returned unchanged, so no shuffle is added where the scan is already parallel.
+round-robins such a frame over ``defaultParallelism`` partitions. Inputs of at least that many
+files (any large input) are returned unchanged, so no shuffle is added where the scan is already parallel.
 Streams are never spread: a topic or a folder receiving many files already delivers many partitions per
 micro-batch, and a repartition there would shuffle every batch.
 """
@@ -17,4 +17,4 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     if df.isStreaming:
         return df
     target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(target) if len(df.inputFiles()) < target else df

@@ -1,7 +1,7 @@
 """Order-dependent operators over a unique sequence column, without a single-partition window.
 
 A window with ``orderBy`` but no ``partitionBy`` moves every row to one task. Instead, rows are cut into
-buckets of consecutive ``seq`` values (equal-width ranges from one small min/max/count aggregate), each bucket is
+buckets of consecutive ``seq`` values (bounded by quantiles, so each holds about as many rows), each bucket is
 windowed on its own, and the bucket boundaries are patched from a per-bucket summary table that has one row per
 bucket. That table is bounded by ``max_buckets`` and is broadcast; the data itself is shuffled once, by bucket.
 
@@ -19,6 +19,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,24 +27,26 @@ from vltava.functions import dates
 
 BUCKET = "_bucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 100_000
+MAX_BUCKETS = 10_000
 
 
 def with_range_bucket(
     df: DataFrame, seq: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS
 ) -> tuple[DataFrame, int, int]:
-    """Add ``_bucket``: equal-width ranges of ``seq`` sized for about ``rows_per_bucket`` rows each.
+    """Add ``_bucket``: consecutive ranges of ``seq`` of about ``rows_per_bucket`` rows each, whatever its gaps.
 
-    Runs one aggregate over the ``seq`` column only. Returns the frame, the bucket count and the row count.
+    The bounds are quantiles of ``seq``, read in one pass over that column after one that counts the rows. Returns
+    the frame, the bucket count and the row count.
     """
-    stats = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if n == 0 or lo is None:
-        return df.withColumn(BUCKET, F.lit(0).cast("bigint")), 1, n
+    n = df.agg(F.count(F.lit(1))).first()[0]
     buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
-    width = (hi - lo + 1) / buckets
-    bucket = F.least(F.floor((F.col(seq) - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("bigint")
-    return df.withColumn(BUCKET, bucket), buckets, n
+    if buckets == 1:
+        return df.withColumn(BUCKET, F.lit(0).cast("bigint")), 1, n
+    at = [i / buckets for i in range(1, buckets)]
+    inner = sorted(set(df.select(F.col(seq).cast("double").alias("seq")).approxQuantile("seq", at, 1 / (8 * buckets))))
+    ranges = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol="_place", outputCol=BUCKET)
+    placed = ranges.transform(df.withColumn("_place", F.col(seq).cast("double"))).drop("_place")
+    return placed.withColumn(BUCKET, F.col(BUCKET).cast("bigint")), len(inner) + 1, n
 
 
 def previous_in_order(
@@ -79,6 +82,19 @@ def previous_in_order(
     return joined.withColumn(out, F.coalesce(F.col("_lag"), F.col("_edge"))).drop("_lag", "_edge", "_value", BUCKET)
 
 
+def latest_before(
+    df: DataFrame, seq: str, value: str, out: str, by: Sequence[str] = (), rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """Add ``out``: the largest ``value`` of all rows before each row in ``seq`` order (within ``by``); null for the first."""
+    bucketed, _, _ = with_range_bucket(df, seq, rows_per_bucket)
+    so_far = Window.rowsBetween(Window.unboundedPreceding, -1)
+    inner = so_far.partitionBy(*by, BUCKET).orderBy(seq)
+    largest = bucketed.groupBy(*by, BUCKET).agg(F.max(value).alias("_largest"))
+    earlier = largest.select(*by, BUCKET, F.max("_largest").over(so_far.partitionBy(*by).orderBy(BUCKET)).alias("_earlier"))
+    joined = bucketed.withColumn("_inner", F.max(value).over(inner)).join(earlier, [*by, BUCKET])
+    return joined.withColumn(out, F.greatest("_inner", "_earlier")).drop("_inner", "_earlier", BUCKET)
+
+
 def global_position(
     df: DataFrame, seq: str, out: str = "position", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> tuple[DataFrame, int]:

@@ -158,11 +158,20 @@ def top_rated(
 
 
 def union_all(frames: Sequence[DataFrame], by_name: bool = False) -> DataFrame:
-    """Concatenate frames by column position (or by name), keeping duplicates."""
+    """Concatenate frames by column position (or by name), keeping duplicates.
+
+    A column that is text in one frame and not in another becomes text, so no value fails to convert.
+    """
     frames = list(frames)
     if not frames:
         raise ValueError("need at least one frame")
+    if by_name:
+        frames = [frames[0], *(f.select(frames[0].columns) for f in frames[1:])]
+    for place in range(len(frames[0].columns)):
+        types = {f.dtypes[place][1] for f in frames}
+        if "string" in types and len(types) > 1:
+            frames = [f.withColumn(f.columns[place], F.col(f.columns[place]).cast("string")) for f in frames]
     out = frames[0]
     for f in frames[1:]:
-        out = out.unionByName(f) if by_name else out.union(f)
+        out = out.union(f)
     return out

@@ -48,11 +48,6 @@ WHERE u.kind = 'user' AND o.kind = 'order'
 """
 
 
-def _cores(spark: SparkSession) -> int:
-    """State partitions for a new streaming query: one per core the application has."""
-    return spark.sparkContext.defaultParallelism
-
-
 def _event_streams(spark: SparkSession, data_dir: str, source: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     events = source if source is not None else streams.watch_table(spark, data_dir, "app_events")
     return sign_ins_and_orders(events)
@@ -75,7 +70,7 @@ def stream_interval_join(
     """
     out = out or new_output(spark, "stream_interval_join")
     pairs = _pairs_stream(spark, data_dir, upper, delay, source)
-    streams.run(streams.stream_to_files(pairs, f"{out}/rows", f"{out}/checkpoint", partitions=_cores(spark)))
+    streams.run(streams.stream_to_files(pairs, f"{out}/rows", f"{out}/checkpoint"))
     return spark.read.schema(pairs.schema).parquet(f"{out}/rows")
 
 
@@ -93,7 +88,7 @@ def first_buyers(
     # Salted by the sign-in record, so a name that holds a large share of the pairs is not deduplicated in
     # one task.
     names = jobs.first_seen(pairs, "name", salt_by="user_event_id")
-    streams.run(streams.stream_to_files(names, f"{out}/rows", f"{out}/checkpoint", partitions=_cores(spark)))
+    streams.run(streams.stream_to_files(names, f"{out}/rows", f"{out}/checkpoint"))
     return spark.read.schema(names.schema).parquet(f"{out}/rows")
 
 
@@ -115,6 +110,6 @@ def bounded_first_buyers(
     """
     out = out or new_output(spark, "bounded_first_buyers")
     pairs = _pairs_stream(spark, data_dir, upper, retention, source).where(F.col("name").isNotNull())
-    names = jobs.first_seen(pairs, "name", ts="user_ts")
-    streams.run(streams.stream_to_files(names, f"{out}/rows", f"{out}/checkpoint", partitions=_cores(spark)))
+    names = jobs.first_seen(pairs, "name", ts="user_ts", salt_by="user_event_id")
+    streams.run(streams.stream_to_files(names, f"{out}/rows", f"{out}/checkpoint"))
     return spark.read.schema(names.schema).parquet(f"{out}/rows")

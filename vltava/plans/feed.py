@@ -24,11 +24,6 @@ FEED = "article_feed"
 KEEP = ("partition", "offset", "arrived_at")
 
 
-def _cores(spark: SparkSession) -> int:
-    """State partitions for a new streaming query: one per core the application has."""
-    return spark.sparkContext.defaultParallelism
-
-
 def feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return streams.watch_table(spark, data_dir, FEED, max_files_per_trigger=max_files_per_trigger)
 
@@ -91,7 +86,7 @@ def out_of_order_articles(
     flagged = jobs.stream_order_violations(
         decoded_feed(spark, data_dir, source, max_files_per_trigger), flag=flag
     )
-    streams.run(streams.stream_to_csv(flagged, f"{out}/rows", f"{out}/checkpoint", partitions=_cores(spark)))
+    streams.run(streams.stream_to_csv(flagged, f"{out}/rows", f"{out}/checkpoint"))
     return streams.read_csv_sink(spark, f"{out}/rows", VIOLATION_SCHEMA)
 
 
@@ -107,7 +102,7 @@ def keyword_window_counts(
     out = out or new_output(spark, "keyword_window_counts")
     decoded = decoded_feed(spark, data_dir, source).withWatermark("arrived_at", delay)
     counts = jobs.sliding_keyword_counts(decoded, "content", keyword, "arrived_at", size, slide)
-    streams.run(streams.stream_to_csv(counts, f"{out}/rows", f"{out}/checkpoint", partitions=_cores(spark)))
+    streams.run(streams.stream_to_csv(counts, f"{out}/rows", f"{out}/checkpoint"))
     return streams.read_csv_sink(spark, f"{out}/rows", WINDOW_SCHEMA)
 
 
@@ -155,8 +150,8 @@ def article_monitor(
     queries = [
         streams.stream_to_files(view, f"{out}/feed_view", f"{out}/checkpoints/feed_view"),
         streams.stream_to_csv(alerts, f"{out}/high_comments", f"{out}/checkpoints/high_comments"),
-        streams.stream_to_csv(order, f"{out}/order_violations", f"{out}/checkpoints/order_violations", partitions=_cores(spark)),
-        streams.stream_to_csv(windows, f"{out}/keyword_windows", f"{out}/checkpoints/keyword_windows", partitions=_cores(spark)),
+        streams.stream_to_csv(order, f"{out}/order_violations", f"{out}/checkpoints/order_violations"),
+        streams.stream_to_csv(windows, f"{out}/keyword_windows", f"{out}/checkpoints/keyword_windows"),
     ]
     for q in queries:
         streams.run(q)
@@ -196,28 +191,31 @@ def json_lines_with_rejects(spark: SparkSession, data_dir: str, out: str | None
     return stored.where(F.col("good")).select("partition", "offset", *art.ARTICLE_FIELDS)
 
 
-def json_lines_initial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_lines_initial_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """From messages read as JSON Lines: words per initial letter of title plus content, good and bad lines.
 
     Text fields count only when they hold JSON strings. Rows: ``kind = letter`` per initial letter,
-    ``kind = articles`` (good lines) and ``kind = rejects`` (other lines), each with ``count``.
+    ``kind = articles`` (good lines) and ``kind = rejects`` (other lines), each with ``count``. Every rejected line is
+    written to the ``rejects`` folder under ``out``.
     """
-    lines = table(spark, data_dir, FEED).select(F.coalesce("value", F.lit("")).alias("value"))
-    parsed = lines.select("value", art.parse_article_json(F.col("value")).alias("_p"))
+    out = out or new_output(spark, "json_lines_initial_counts")
+    lines = table(spark, data_dir, FEED).select("partition", "offset", F.coalesce("value", F.lit("")).alias("value"))
+    parsed = lines.withColumn("_p", art.parse_article_json(F.col("value")))
     good = F.coalesce(art.is_json_object(F.col("_p")), F.lit(False))
     variant = F.try_parse_json(F.col("value"))
 
     def string_field(name: str):
+        # A variant tells strings from other values, but an object with a repeated key has none.
         field = F.try_variant_get(variant, f"$.{name}", "variant")
-        return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(variant, f"$.{name}", "string"))
-
-    tagged = parsed.select(
-        good.alias("good"),
-        F.when(
-            good,
-            F.concat(F.coalesce(string_field("title"), F.lit("")), F.lit(" "), F.coalesce(string_field("content"), F.lit(""))),
-        ).alias("text"),
-    )
+        text = F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(variant, f"$.{name}", "string"))
+        return F.coalesce(F.when(variant.isNull(), F.col("_p").getField(name)).otherwise(text), F.lit(""))
+
+    parsed.select(
+        "partition", "offset", good.alias("good"),
+        F.when(good, F.concat(string_field("title"), F.lit(" "), string_field("content"))).otherwise(F.col("value")).alias("text"),
+    ).write.parquet(f"{out}/parsed")
+    tagged = spark.read.parquet(f"{out}/parsed")
+    tagged.where("not good").select("partition", "offset", F.col("text").alias("line")).write.parquet(f"{out}/rejects")
     letters = tagged.where("good").select(F.explode(tx.tokens(F.col("text"), "word_runs")).alias("w")).select(
         tx.first_letter("w").alias("letter")
     )
@@ -236,35 +234,29 @@ def json_lines_initial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_letter.unionByName(totals)
 
 
-
 def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic partition, how far each message arrived behind the message just before it in offset order.
+    """Per topic partition, how far each message arrived behind the latest arrival before it in offset order.
 
-    ``behind_seconds`` is how much earlier than its predecessor a message arrived (0 when it arrived later);
-    its maximum per partition is the least watermark delay that would keep every message on time. The
-    predecessor is a per-partition ``lag`` over offsets, computed in offset buckets so a partition holding most
-    of the topic is not windowed in one task.
+    The largest ``behind_seconds`` of a partition is the least watermark delay that keeps all its messages on time when
+    the partition is read alone; a query over several partitions also needs the time by which one runs ahead of another.
     """
     feed_rows = table(spark, data_dir, FEED).select("partition", "offset", "arrived_at")
-    with_prev = sequence.previous_in_order(
-        feed_rows, "offset", F.col("arrived_at"), "previous_arrived_at", by=["partition"]
-    )
-    behind = F.unix_micros("previous_arrived_at") - F.unix_micros("arrived_at")
-    return with_prev.select(
-        "partition", "offset", "arrived_at", "previous_arrived_at",
-        F.when(F.col("previous_arrived_at").isNull(), F.lit(None).cast("double"))
-        .otherwise(F.greatest(behind, F.lit(0)) / 1e6)
-        .alias("behind_seconds"),
+    with_latest = sequence.latest_before(feed_rows, "offset", "arrived_at", "latest_before", by=["partition"])
+    behind = F.unix_micros("latest_before") - F.unix_micros("arrived_at")
+    return with_latest.select(
+        "partition", "offset", "arrived_at", "latest_before",
+        F.when(F.col("latest_before").isNotNull(), F.greatest(behind, F.lit(0)) / 1e6).alias("behind_seconds"),
     )
 
 
 FEED_ARRIVAL_LAG_SQL = """
 WITH l AS (
-  SELECT "partition", "offset", arrived_at, lag(arrived_at) OVER (PARTITION BY "partition" ORDER BY "offset") AS previous_arrived_at
+  SELECT "partition", "offset", arrived_at, max(arrived_at) OVER (
+    PARTITION BY "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
   FROM article_feed
 )
-SELECT "partition", "offset", arrived_at, previous_arrived_at,
-       CASE WHEN previous_arrived_at IS NULL THEN NULL
-            ELSE greatest(epoch_us(previous_arrived_at) - epoch_us(arrived_at), 0) / 1e6 END AS behind_seconds
+SELECT "partition", "offset", arrived_at, latest_before,
+       CASE WHEN latest_before IS NOT NULL THEN greatest(epoch_us(latest_before) - epoch_us(arrived_at), 0) / 1e6 END
+       AS behind_seconds
 FROM l
 """

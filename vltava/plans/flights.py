@@ -8,7 +8,7 @@ are written to the work folder and both classifiers read them from there.
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vltava.operators import ml
@@ -28,7 +28,11 @@ def _prepared(spark: SparkSession, data_dir: str, with_key: bool = False) -> Dat
     flights = table(spark, data_dir, "flights")
     keep = ()
     if with_key:
-        flights = flights.withColumn(ROW_KEY, F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index")))
+        # What a row holds and its number among identical copies, so neither files nor partitions matter.
+        alike = Window.partitionBy("_content").orderBy("_content")
+        flights = flights.withColumn("_content", F.xxhash64(*flights.columns)).withColumn(
+            ROW_KEY, F.xxhash64("_content", F.row_number().over(alike))
+        )
         keep = (ROW_KEY,)
     return ml.prepare_labeled(flights, NUMERIC, CATEGORICAL, TARGET, LABEL, keep=keep)
 

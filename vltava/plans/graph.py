@@ -224,3 +224,22 @@ def merge_viewed_edge(
     out = out or new_output(spark, "merge_viewed_edge")
     updated.write.parquet(f"{out}/edges")
     return graph.merged_pairs(spark.read.parquet(f"{out}/edges"), nodes, viewer, movie)
+
+
+def linked_nodes(
+    spark: SparkSession, data_dir: str, label: str = "Person", prop: str = "name", value: str = "Tobiáš Merin",
+    edge_type: str | None = None, direction: str = "both",
+) -> DataFrame:
+    """Everything linked to the nodes with a given property, by any type of edge and in either direction."""
+    nodes, edges = table(spark, data_dir, "graph_nodes"), table(spark, data_dir, "graph_edges")
+    return graph.linked_nodes(nodes, edges, label, prop, value, edge_type, direction)
+
+
+LINKED_NODES_SQL = """
+WITH a AS (SELECT node_id AS anchor_id FROM graph_nodes WHERE list_contains(labels, 'Person') AND name = 'Tobiáš Merin'),
+e AS (
+  SELECT src AS anchor_id, edge_id, type, 'out' AS direction, dst AS node_id FROM graph_edges
+  UNION ALL SELECT dst, edge_id, type, 'in', src FROM graph_edges
+)
+SELECT anchor_id, edge_id, type, direction, node_id, labels, name, title FROM e JOIN a USING (anchor_id) JOIN graph_nodes USING (node_id)
+"""

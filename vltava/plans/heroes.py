@@ -43,3 +43,17 @@ WITH d AS ({_SQL_DEGREES}), p AS (SELECT * FROM d WHERE connections > 0)
 SELECT p.id, name, connections FROM p JOIN hero_names USING (id)
 WHERE connections = (SELECT min(connections) FROM p) ORDER BY name, p.id
 """
+
+
+def distinct_hero_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of different heroes that each hero appears with, repeated mentions counted once."""
+    return graph.distinct_neighbours(table(spark, data_dir, "hero_lines"))
+
+
+DISTINCT_HERO_NEIGHBOURS_SQL = """
+WITH l AS (
+  SELECT list_transform(list_filter(string_split(value, ' '), lambda x: x <> ''), lambda x: CAST(x AS BIGINT)) AS ids FROM hero_lines
+), p AS (SELECT ids[1] AS a, unnest(ids) AS b FROM l WHERE len(ids) > 0),
+s AS (SELECT a, b FROM p UNION SELECT b, a FROM p)
+SELECT a AS id, CAST(count(*) FILTER (WHERE a <> b) AS BIGINT) AS neighbours FROM s GROUP BY a
+"""

@@ -31,6 +31,13 @@ def extract_articles(spark: SparkSession, data_dir: str, corpus_path: str | None
     return accepted
 
 
-def harvest_article_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Links of archive listing blocks: one row per ``div.art`` block with a link."""
-    return extract.extract_links(extract.fetched_ok(table(spark, data_dir, "crawled_pages")))
+def harvest_article_links(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Links of archive listing blocks: one row per ``div.art`` block with a link.
+
+    Pages that cannot be parsed are written with their error to the ``unparsed`` folder under ``out``.
+    """
+    out = out or new_output(spark, "harvest_article_links")
+    extract.extract_links(extract.fetched_ok(table(spark, data_dir, "crawled_pages"))).write.parquet(f"{out}/pages")
+    found = spark.read.parquet(f"{out}/pages")
+    found.where("error is not null").select("page_id", "error").write.parquet(f"{out}/unparsed")
+    return found.where("error is null").drop("error")

@@ -22,11 +22,6 @@ _SQL_WS = "[\\t-\\r\\x{1c}-\\x{20}\\x{85}\\p{Z}]+"
 _SQL_ALPHABET = ", ".join(f"'{c}'" for c in "abcdefghijklmnopqrstuvwxyz" + "áčďéěíňóřšťůýžıſ")
 
 
-def _cores(spark: SparkSession) -> int:
-    """State partitions for a new streaming query: one per core the application has."""
-    return spark.sparkContext.defaultParallelism
-
-
 def _lines_stream(spark: SparkSession, data_dir: str, source: DataFrame | None) -> DataFrame:
     """Arriving lines ``(arrived_at, value)``: ``source`` when given, else the table read as a file stream."""
     return source if source is not None else streams.watch_table(spark, data_dir, LINES)
@@ -89,7 +84,7 @@ def streaming_initial_counts(
     out = out or new_output(spark, "streaming_initial_counts")
     counts = jobs.running_initial_counts(_lines_stream(spark, data_dir, source), "value", mode="lower")
     save = streams.batch_writer(f"{out}/updates")
-    streams.run(streams.stream_batches(counts, save, f"{out}/checkpoint", mode="update", partitions=_cores(spark)))
+    streams.run(streams.stream_batches(counts, save, f"{out}/checkpoint", mode="update"))
     updates = streams.read_batches(spark, f"{out}/updates", like=counts)
     latest = updates.groupBy("letter").agg(F.max_by("count", "batch_id").alias("count"))
     return latest.select("letter", F.col("count").cast("bigint"))
@@ -118,7 +113,7 @@ def sliding_word_counts(
     counts = jobs.sliding_word_counts(_lines_stream(spark, data_dir, source), "value", "arrived_at", size, slide)
     ordered = counts.orderBy(F.desc("count"), "window_start", "word")
     save = streams.batch_writer(f"{out}/results")
-    streams.run(streams.stream_batches(ordered, save, f"{out}/checkpoint", mode="complete", partitions=_cores(spark)))
+    streams.run(streams.stream_batches(ordered, save, f"{out}/checkpoint", mode="complete"))
     results = streams.read_batches(spark, f"{out}/results", like=counts)
     last = results.agg(F.max("batch_id")).first()[0]
     return results.where(F.col("batch_id") == last).select("window_start", "window_end", "word", "count", "label")
@@ -155,7 +150,7 @@ def bounded_sliding_word_counts(
     counts = jobs.sliding_word_counts(
         _lines_stream(spark, data_dir, source), "value", "arrived_at", size, slide, delay=delay
     )
-    streams.run(streams.stream_to_files(counts, f"{out}/rows", f"{out}/checkpoint", partitions=_cores(spark)))
+    streams.run(streams.stream_to_files(counts, f"{out}/rows", f"{out}/checkpoint"))
     return spark.read.schema(counts.schema).parquet(f"{out}/rows")
 
 
@@ -163,3 +158,30 @@ BOUNDED_SLIDING_WORD_COUNTS_SQL = f"""
 SELECT * FROM ({SLIDING_WORD_COUNTS_SQL})
 WHERE window_end <= (SELECT max(arrived_at) - INTERVAL 1 MINUTE FROM text_lines)
 """
+
+
+def live_word_counts(
+    spark: SparkSession, data_dir: str, size: str = "30 seconds", slide: str = "15 seconds",
+    source: DataFrame | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Sliding word counts over lines that carry no time: each is stamped on arrival.
+
+    Every trigger prints the whole result, largest count first, and writes it; the latest one is returned.
+    """
+    out = out or new_output(spark, "live_word_counts")
+    lines = jobs.with_event_time(_lines_stream(spark, data_dir, source).select("value"))
+    counts = jobs.sliding_word_counts(lines, "value", "event_time", size, slide)
+    ordered = counts.orderBy(F.desc("count"), "window_start", "word")
+    save = streams.batch_writer(f"{out}/results")
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        save(batch, batch_id)
+        streams.read_batches(spark, f"{out}/results").where(F.col("batch_id") == batch_id).orderBy(
+            F.desc("count"), "window_start", "word"
+        ).drop("batch_id").show(truncate=False)
+
+    streams.run(streams.stream_batches(ordered, show, f"{out}/checkpoint", mode="complete"))
+    results = streams.read_batches(spark, f"{out}/results", like=counts)
+    last = results.agg(F.max("batch_id")).first()[0]
+    return results.where(F.col("batch_id") == last).select("window_start", "window_end", "word", "count", "label")

@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # State that is never dropped would fill the heap with the default store.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -90,6 +92,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def paths_like(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that match ``pattern``, in order."""
+    fs, hadoop_path = _status(spark, pattern)
+    return sorted(status.getPath().toString() for status in fs.globStatus(hadoop_path) or ())
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, hadoop_path = _status(spark, path)
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vltava.functions import articles as art
-from vltava.session import is_directory, path_exists
+from vltava.session import is_directory, paths_like
 from vltava.sources.files import CSV_READ, CSV_WRITE
 
 
@@ -179,17 +179,19 @@ def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int],
 
 
 def read_batches(spark: SparkSession, path: str, like: DataFrame | None = None, fmt: str = "parquet") -> DataFrame:
-    """What ``batch_writer`` wrote, with ``batch_id`` and one attempt (the smallest id) per batch.
+    """What ``batch_writer`` wrote, with ``batch_id`` and one finished attempt (the one with the smallest id) per batch.
+
+    Attempts are found by the marker that a finished write leaves, so the rows of earlier batches are not read for it.
 
     When no batch was written (an empty source), returns no rows with the columns of ``like`` and ``batch_id``.
     """
-    if not path_exists(spark, path):
+    finished = [marker.rpartition("/")[0] for marker in paths_like(spark, f"{path}/batch_id=*/attempt=*/_SUCCESS")]
+    if not finished:
         if like is None:
             raise FileNotFoundError(path)
         return like.sparkSession.createDataFrame([], like.schema.add("batch_id", T.LongType()))
-    written = spark.read.format(fmt).load(path)
-    chosen = written.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return written.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    chosen = {attempt.rpartition("/")[0]: attempt for attempt in reversed(finished)}
+    return spark.read.format(fmt).option("basePath", path).load(list(chosen.values())).drop("attempt")
 
 
 def run(query: StreamingQuery, timeout_s: int | None = None) -> None:

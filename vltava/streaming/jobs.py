@@ -104,9 +104,12 @@ def first_seen(
             return stream.select(*keys).dropDuplicates(keys)
         salted = stream.select(*keys, F.pmod(F.xxhash64(salt_by), F.lit(salt_buckets)).alias("_salt"))
         return salted.dropDuplicates([*keys, "_salt"]).select(*keys).dropDuplicates(keys)
-    timed = stream.select(*keys, ts)
+    salt = [] if salt_by is None else [F.pmod(F.xxhash64(salt_by), F.lit(salt_buckets)).alias("_salt")]
+    timed = stream.select(*keys, ts, *salt)
     if retention is not None:
         timed = timed.withWatermark(ts, retention)
+    if salt:
+        timed = timed.dropDuplicatesWithinWatermark([*keys, "_salt"])
     return timed.dropDuplicatesWithinWatermark(keys).select(*keys)
 
 

@@ -37,6 +37,8 @@ class Transducer:
         """The last token of the encoding of the bytes before ``end``: the one that may follow what precedes it."""
         for token in ending[end]:
             start = end - len(token)
+            if start < 0:  # it would begin inside tokens that are put out
+                continue
             before = last[start]
             if before is None:
                 before = self._last(ending, last, start)

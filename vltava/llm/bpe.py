@@ -37,8 +37,6 @@ class Transducer:
         """The last token of the encoding of the bytes before ``end``: the one that may follow what precedes it."""
         for token in ending[end]:
             start = end - len(token)
-            if start < 0:  # it would begin inside tokens that are put out
-                continue
             before = last[start]
             if before is None:
                 before = self._last(ending, last, start)
@@ -68,15 +66,17 @@ class Transducer:
         if piece in self.ids:
             return [self.ids[piece]]
         out: list[int] = []
-        before, ending, state = b"", [[]], 0
+        last: list[bytes | None] = [b""]
+        ending, state = [[]], 0
         for at in range(0, len(piece), self.window):
             state, found = self.merges.endings(piece[at : at + self.window], state)
             ending += found
+            last += [None] * len(found)
             end = len(ending) - 1
-            last = [before] + [None] * end
             decided = self._decided(ending, last, end) if at + self.window < len(piece) else end
             out += self._tokens(ending, last, decided)
-            before, ending = last[decided], ending[decided:]
+            # Places from which a token may still be open keep what was found for them.
+            ending, last = ending[decided:], last[decided:]
         return out
 
 

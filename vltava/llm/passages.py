@@ -26,7 +26,7 @@ SHINGLE = 5
 BANDS = 2
 SHINGLES = PARAGRAPH - SHINGLE + 1
 SIMILARITY = 0.8
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 2_000_000  # band values, 16 MB
 PAIRED = 64  # different paragraphs of one band value that are still compared in pairs
 ODD = np.uint64(0x9E3779B97F4A7C15)
 ROWS_AT_ONCE = 1 << 14

@@ -39,13 +39,12 @@ def with_range_bucket(
     the frame, the bucket count and the row count.
     """
     n = df.agg(F.count(F.lit(1))).first()[0]
-    buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
-    if buckets == 1:
-        return df.withColumn(BUCKET, F.lit(0).cast("bigint")), 1, n
+    buckets = max(2, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
+    place = F.coalesce(F.col(seq).cast("double"), F.lit(-math.inf))
     at = [i / buckets for i in range(1, buckets)]
-    inner = sorted(set(df.select(F.col(seq).cast("double").alias("seq")).approxQuantile("seq", at, 1 / (8 * buckets))))
+    inner = sorted(set(df.select(place.alias("seq")).approxQuantile("seq", at, 1 / (8 * buckets))) - {-math.inf}) or [0.0]
     ranges = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol="_place", outputCol=BUCKET)
-    placed = ranges.transform(df.withColumn("_place", F.col(seq).cast("double"))).drop("_place")
+    placed = ranges.transform(df.withColumn("_place", place)).drop("_place")
     return placed.withColumn(BUCKET, F.col(BUCKET).cast("bigint")), len(inner) + 1, n
 
 

@@ -28,6 +28,7 @@ SEED = 42
 GENERATOR = 0b110001110101  # of the Golay code, as a polynomial over GF(2)
 SEGMENTS = ((42, 22), (21, 21), (0, 21))  # lowest bit and width
 HASHES_AT_ONCE = 1 << 16
+BROADCAST_ROWS = 2_000_000
 PAIRED = 500  # fingerprints of one key that are still compared in pairs
 
 
@@ -154,11 +155,15 @@ def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str
 
     Of rows that repeat a key, one stays. Rows without a key stay unless a document with a key is linked to them.
     """
-    found = near_duplicates(documents, key, text)
-    dropped = found.where(~F.col(key).eqNullSafe(F.col("component"))).select(F.col(key).alias("_dropped")).distinct()
-    kept = documents.join(dropped, F.col(key).eqNullSafe(F.col("_dropped")), "left_anti")
-    repeated = documents.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_again")).count().where("count > 1")
-    again = F.col(key) == F.col("_again")
-    return kept.join(repeated, again, "left_anti").unionByName(
-        kept.join(repeated, again, "left_semi").dropDuplicates([key])
-    )
+    found = _written(near_duplicates(documents, key, text), "near_duplicates")
+    dropped = _listed(found.where(~F.col(key).eqNullSafe(F.col("component"))), key)
+    repeated = _listed(found.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1"), key)
+    same = F.col(key).eqNullSafe(F.col("_listed"))
+    kept = documents.join(dropped, same, "left_anti")
+    return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates([key]))
+
+
+def _listed(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of ``rows``, written, and broadcast to joins if there are at most BROADCAST_ROWS."""
+    keys = _written(rows.select(F.col(key).alias("_listed")).distinct(), "near_duplicate_keys")
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys

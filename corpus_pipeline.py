@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from vltava.llm import bpe, decontamination, language, personal_data, simhash
 from vltava.llm.merges import tokenizer_file
-from vltava.llm.queries import HELD_OUT
+from vltava.llm.queries import held_out
 from vltava.plans.tables import table
 from vltava.session import new_output
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts in no language: those without a letter, and those that no learned language codes shorter than raw bytes."""
-    model = language.train(docs.where(~HELD_OUT))
+    model = language.train(docs.where(~held_out()))
     found = docs.withColumn("_found", language.predict(spark, model, F.col("text")))
     known = (F.col("_found.lang") != "und") & (F.col("_found.bits_per_byte") < language.RAW_BITS)
     return found.where(known).select(docs.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vltava.llm import bpe, decontamination, language, passages, personal_data, quality, sharding, simhash, token_counts, token_files
@@ -12,7 +12,11 @@ from vltava.session import new_output
 
 SHARDS = 16
 TOKEN_LIMIT = 1024
-HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+
+
+def held_out() -> Column:
+    """Whether a document belongs to the quarter that no model learns from."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +51,9 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from labelled documents outside the held-out quarter."""
     documents = table(spark, data_dir, "documents")
-    model = language.train(documents.where(~HELD_OUT))
+    model = language.train(documents.where(~held_out()))
     return documents.select(
-        "doc_id", HELD_OUT.alias("held_out"), language.predict(spark, model, F.col("text")).alias("found")
+        "doc_id", held_out().alias("held_out"), language.predict(spark, model, F.col("text")).alias("found")
     ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.bits_per_byte")
 
 

@@ -164,3 +164,16 @@ def test_similar_paragraphs_are_linked(spark, monkeypatch, paired):
     rows = [(1, [5], [*same, 20]), (2, [5], [*same, 30]), (3, [5], [*range(9), 40, 41, 42]), (4, [6], [*same, 50])]
     cut = spark.createDataFrame(rows, "content long, bands array<long>, shingles array<int>")
     assert [tuple(r) for r in passages.links(cut).distinct().collect()] == [(1, 2)]
+
+
+def test_shared_passages_are_reported_whole(spark):
+    draw = random.Random(9)
+    shared = made_up_words(draw, 90)
+    part = " ".join(shared.split()[20:])
+    before = [draw.randint(1, 90) for _ in range(12)]
+    texts = [f"{made_up_words(draw, n)} x{i} {shared if i % 2 else part} y{i} {made_up_words(draw, 70)}" for i, n in enumerate(before)]
+    got = {(r.doc_id, r.start, r.end) for r in passages.shared_passages(frame(spark, [*texts, texts[0]])).collect()}
+    covered = {i: {w for d, a, b in got if d == i for w in range(a, b)} for i in range(13)}
+    for i, n in enumerate(before[1:], 1):
+        assert covered[i] == set(range(n + 1, n + 1 + (90 if i % 2 else 70)))
+    assert covered[0] == covered[12] == set(range(len(texts[0].split())))

@@ -1,10 +1,13 @@
-"""Passages that several documents share, wherever they stand in a text, found by MinHash banding.
+"""Passages that several documents share, wherever they stand in a text, found by exact pieces and MinHash banding.
 
-Line breaks don't show where a copied passage begins, so paragraphs are cut by content: of every row of neighbouring
-places the one with the least hash starts a paragraph of PARAGRAPH words. Any span of PASSAGE words that two texts share
-then holds a whole paragraph of both. Paragraphs are sets of word shingles; those with an equal least hash under one of
-BANDS hash functions are compared exactly, and linked from a Jaccard similarity of 0.8. Two different paragraphs that
-reach it share 11 of 13 shingles, and two bands of one row find such a pair with a probability of 0.976. All links of a paragraph form its group, of which one copy is to stay.
+Line breaks don't show where a copied passage begins, so pieces of PIECE words are chosen by
+content: of every row of neighbouring places the one with the least hash. Any UNCHANGED words that two texts share then
+hold a whole piece of both, and neighbouring pieces overlap or touch. Where a shared run of pieces ends, the places around it are
+compared one by one, so the whole shared span is found.
+
+Lines of at least PIECE words are also compared as paragraphs, with all their word shingles: those with an equal least hash
+under one of BANDS hash functions are compared exactly, and linked from a Jaccard similarity of 0.8. The bands find a pair of
+that similarity with a probability of 0.96. All links of a paragraph form its group, of which one copy is to stay.
 """
 
 from __future__ import annotations
@@ -14,22 +17,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vltava.llm.components import components
 from vltava.session import new_output, ship_package
 
-PASSAGE = 51
-PARAGRAPH = 16
+UNCHANGED = 31
+PIECE = 16
+ROW = UNCHANGED - PIECE + 1  # neighbouring places of which one is chosen
 SHINGLE = 5
 BANDS = 2
-SHINGLES = PARAGRAPH - SHINGLE + 1
 SIMILARITY = 0.8
 BROADCAST_ROWS = 2_000_000  # band values, 16 MB
-PAIRED = 64  # different paragraphs of one band value that are still compared in pairs
+PAIRED = 64  # different paragraphs of one band value that are compared in pairs at once
 ODD = np.uint64(0x9E3779B97F4A7C15)
-ROWS_AT_ONCE = 1 << 14
 SALTS = np.arange(BANDS, dtype=np.uint64) * ODD  # one for each hash function
 
 
@@ -39,121 +41,196 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def _groups(hashes: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each ``size`` neighbouring values."""
-    total = np.zeros(len(hashes) - size + 1, np.uint64)
+def _groups(hashes: np.ndarray, size: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """A hash of the ``size`` values from each of ``starts``, by default from every place."""
+    if starts is None:
+        starts = np.arange(len(hashes) - size + 1)
+    total = np.zeros(len(starts), np.uint64)
     for i in range(size):
-        total = total * ODD + hashes[i : len(hashes) - size + 1 + i]
+        total = total * ODD + hashes[starts + i]
     return _mixed(total)
 
 
-def paragraph_starts(hashes: np.ndarray) -> np.ndarray:
-    """Places where paragraphs start, by the hashes of a text's words; a text under PARAGRAPH words has none."""
-    last = len(hashes) - PARAGRAPH + 1
-    if last < 1:
-        return np.zeros(0, np.int64)
-    order = _groups(hashes, 3)[:last]
-    row = min(last, PASSAGE - PARAGRAPH + 1)
-    rows = np.lib.stride_tricks.sliding_window_view(order, row)
-    return np.unique(np.concatenate([rows[i : i + ROWS_AT_ONCE].argmin(axis=1) + np.arange(i, min(i + ROWS_AT_ONCE, len(rows))) for i in range(0, len(rows), ROWS_AT_ONCE)]))
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def paragraphs(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Start of each paragraph, and beside it the hashes of its shingles; a repeated shingle gets another hash."""
-    words = text.encode().lower().split()
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    starts = paragraph_starts(hashes)
-    if not len(starts):
-        return starts, np.zeros((0, SHINGLES), np.uint64)
-    found = _groups(hashes, SHINGLE)[starts[:, None] + np.arange(SHINGLES)]
-    for i in range(1, SHINGLES):
-        found[:, i] += (found[:, :i] == found[:, i : i + 1]).sum(axis=1, dtype=np.uint64)
-    return starts, found
+def piece_starts(hashes: np.ndarray) -> np.ndarray:
+    """Places where pieces start, by the hashes of a text's words; a text under PIECE words has none."""
+    last = len(hashes) - PIECE + 1
+    if last < 1:
+        return np.zeros(0, np.int64)
+    rows = np.lib.stride_tricks.sliding_window_view(_groups(hashes, 3)[:last], min(last, ROW))
+    return np.unique(rows.argmin(axis=1) + np.arange(len(rows)))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pieces and paragraphs of each text; only paragraphs have bands and shingles."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 200):
+            some = batch.slice(at, 200)
+            lines = [[line.split() for line in text.encode().lower().split(b"\n")] for text in some.column(2).to_pylist()]
+            sizes = np.array([len(line) for text in lines for line in text])
+            owner = np.repeat(np.arange(len(lines)), [len(text) for text in lines])
+            hashes = _hashes([word for text in lines for line in text for word in line])
+            bounds = np.concatenate([[0], np.cumsum(np.bincount(owner, sizes, len(lines)).astype(np.int64))])
+            chosen = [piece_starts(hashes[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
+            owners = np.repeat(np.arange(len(chosen)), [len(starts) for starts in chosen])
+            starts = np.concatenate(chosen)
+            pieces = _groups(hashes, PIECE, starts + bounds[owners])
+            none = pa.nulls(len(starts), pa.list_(pa.int64())), pa.nulls(len(starts), pa.list_(pa.int32()))
+            yield _rows(some, owners, starts, starts + PIECE, pieces, bands=none[0], shingles=none[1])
+
+            long = sizes >= PIECE
+            first, size, owner = (np.cumsum(sizes) - sizes)[long], sizes[long], owner[long]
+            if len(first):
+                counts = size - SHINGLE + 1
+                ends = np.cumsum(counts)
+                places = np.arange(ends[-1]) + np.repeat(first - ends + counts, counts)
+                shingles = _groups(hashes, SHINGLE, places)
+                bands = np.stack([np.minimum.reduceat(_mixed(shingles + salt), ends - counts) ^ salt for salt in SALTS], axis=1)
+                order = np.arange(ends[-1]) - np.repeat(ends - counts, counts)
+                content = _mixed(np.add.reduceat(_mixed(shingles + order.astype(np.uint64) * ODD), ends - counts))
+                start = first - bounds[owner]
+                yield _rows(
+                    some, owner, start, start + size, content,
+                    bands=_lists(bands.ravel().view(np.int64), np.full(len(first), BANDS)),
+                    shingles=_lists((shingles >> np.uint64(32)).astype(np.uint32).view(np.int32), counts),
+                )
+
+
+def _rows(texts: pa.RecordBatch, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, content: np.ndarray, **more: pa.Array) -> pa.RecordBatch:
+    owners = pa.array(owners, pa.int64())
+    columns = {
+        "doc": texts.column(0).take(owners),
+        "version": texts.column(1).take(owners),
+        "start": pa.array(starts, pa.int32()),
+        "end": pa.array(ends, pa.int32()),
+        "content": pa.array(content.view(np.int64)),
+        **more,
+    }
+    return pa.record_batch(list(columns.values()), names=list(columns))
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pa.array(values))
+
+
+def _around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A piece at every place within a row of the given ones."""
     for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            some = batch.slice(at, 500)
-            cut = [paragraphs(text) for text in some.column(1).to_pylist()]
-            owners = np.repeat(np.arange(len(cut)), [len(starts) for starts, _ in cut])
-            found = np.concatenate([shingles for _, shingles in cut])
-            bands = np.stack([_mixed(found + salt).min(axis=1) ^ salt for salt in SALTS], axis=1)
-            columns = {
-                "doc": some.column(0).take(pa.array(owners)),
-                "start": pa.array(np.concatenate([starts for starts, _ in cut]), pa.int32()),
-                "content": pa.array(_mixed(_mixed(found).sum(axis=1, dtype=np.uint64)).view(np.int64)),
-                "bands": _lists(bands.view(np.int64)),
-                "shingles": _lists((found >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-            }
-            yield pa.record_batch(list(columns.values()), names=list(columns))
-
-
-def _lists(rows: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), pa.array(rows.ravel()))
+        for at in range(0, batch.num_rows, 200):
+            some = batch.slice(at, 200)
+            places, pieces = [], []
+            for text, near in zip(some.column(2).to_pylist(), some.column(3).to_pylist(), strict=True):
+                hashes = _hashes(text.encode().lower().split())
+                every = np.unique(np.array(near)[:, None] + np.arange(1 - ROW, ROW))
+                places.append(every[(every >= 0) & (every <= len(hashes) - PIECE)])
+                pieces.append(_groups(hashes, PIECE, places[-1]))
+            starts = np.concatenate(places)
+            owners = np.repeat(np.arange(len(places)), [len(one) for one in places])
+            yield _rows(some, owners, starts, starts + PIECE, np.concatenate(pieces))
 
 
 def _similar(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) >= F.lit(SIMILARITY) * F.size(F.array_union(a, b))
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    path = new_output(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _small(rows: DataFrame) -> DataFrame:
+    """``rows``, which are written, broadcast to joins if there are at most BROADCAST_ROWS."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def links(cut: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between the contents of different but similar paragraphs.
+    """Links ``a``, ``b`` that connect the contents of all different but similar paragraphs with a common band value.
 
-    Of a band value with more than PAIRED contents, paragraphs are not compared in pairs. They have the same number of
-    shingles, so two are similar exactly when they differ in one at most: then they agree on all shingles but one.
-    All that agree so are linked to the least.
+    Of a band value with more than PAIRED contents, each is first compared with the least. Only those that this leaves
+    unconnected are then compared in pairs, so many variants of one paragraph don't give a link for each pair.
     """
-    spark, folder = cut.sparkSession, new_output(cut.sparkSession, "paragraph_bands")
     values = cut.select("content", F.explode("bands").alias("band")).groupBy("band")
     several = values.agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b").select("band")
-    several.write.parquet(f"{folder}/several")
-    several = spark.read.parquet(f"{folder}/several")
-    if several.count() <= BROADCAST_ROWS:
-        several = F.broadcast(several)
+    several = _small(_written(several, "paragraph_bands"))
     banded = cut.select("content", "shingles", F.explode("bands").alias("band")).join(several, "band")
-    banded.groupBy("band", "content").agg(F.any_value("shingles").alias("shingles")).write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
-    large = members.groupBy("band").count().where(F.col("count") > PAIRED).select("band")
-    small = members.join(large, "band", "left_anti")
-    a = small.select("band", F.col("content").alias("a"), F.col("shingles").alias("x"))
-    b = small.select("band", F.col("content").alias("b"), F.col("shingles").alias("y"))
-    paired = a.join(b, "band").where((F.col("a") < F.col("b")) & _similar(F.col("x"), F.col("y"))).select("a", "b")
-    ordered = F.array_sort("shingles")
-    without = F.transform(ordered, lambda _, i: F.xxhash64(F.concat(F.slice(ordered, F.lit(1), i), F.slice(ordered, i + 2, F.lit(SHINGLES)))))
-    met = members.join(large, "band", "left_semi").select("content", F.explode(without).alias("rest"))
-    least = met.groupBy("rest").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b").select("rest", "a")
-    return paired.union(met.join(least, "rest").where("a < content").select("a", "content"))
+    members = _written(banded.groupBy("band", "content").agg(F.any_value("shingles").alias("shingles")), "paragraph_members")
+    large = _written(members.groupBy("band").agg(F.count("*").alias("n"), F.min("content").alias("a")).where(F.col("n") > PAIRED), "large_bands")
+    paired = _pairs(members.join(large, "band", "left_anti").withColumn("part", F.col("content")))
+    if large.isEmpty():
+        return paired
+    crowd = members.join(large.select("band"), "band", "left_semi")
+    least = large.join(members.withColumnRenamed("content", "a"), ["band", "a"]).select("band", "a", F.col("shingles").alias("x"))
+    near = crowd.join(least, "band").where((F.col("a") < F.col("content")) & _similar(F.col("x"), F.col("shingles")))
+    near = _written(near.select("a", F.col("content").alias("b")), "paragraph_links")
+    parts = crowd.join(components(near), F.col("content") == F.col("node"), "left").withColumn("part", F.coalesce("component", "content"))
+    return paired.union(near).union(_pairs(parts))
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    """Links between similar members of a band value that are of different parts."""
+    a = members.select("band", F.col("content").alias("a"), F.col("shingles").alias("x"), F.col("part").alias("p"))
+    b = members.select("band", F.col("content").alias("b"), F.col("shingles").alias("y"), F.col("part").alias("q"))
+    pairs = a.join(b, "band").where((F.col("p") != F.col("q")) & (F.col("a") < F.col("b")))
+    return pairs.where(_similar(F.col("x"), F.col("y"))).select("a", "b")
+
+
+def _shared(places: DataFrame) -> DataFrame:
+    """The ``places`` whose ``group`` stands in several documents, with ``one``, the first of them."""
+    groups = places.groupBy("group").agg(F.min(F.struct("doc", "version", "start", "end")).alias("one"), F.max("doc").alias("last"))
+    several = _written(groups.where(F.col("one.doc") < F.col("last")).select("group", "one"), "shared_groups")
+    return _written(places.join(_small(several), "group"), "shared_places")
+
+
+def _ends(pieces: DataFrame) -> DataFrame:
+    """Groups of shared pieces beside which some document stops following the first one."""
+    order = Window.partitionBy("doc", "version").orderBy("start")
+    ahead = F.struct("one.doc", "one.version", (F.col("start") - F.col("one.start")).alias("by"))
+    placed = pieces.withColumn("ahead", ahead)
+    for name, step in ("before", F.lag), ("after", F.lead):
+        follows = (step("ahead").over(order) == F.col("ahead")) & (F.abs(step("start").over(order) - F.col("start")) <= ROW)
+        placed = placed.withColumn(name, F.coalesce(follows, F.lit(False)))
+    return placed.where("not (before and after)").select("group").distinct()
 
 
 def shared_passages(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every place of a paragraph that stands in several documents: ``key``, start and end in words, first and removed.
+    """Every passage that stands in several documents: ``key``, start and end in words, first and removed.
 
     ``first`` is the least key among the documents that share it; ``removed`` says that a copy stands before this one, by
-    key and then by place, so dropping the removed words leaves one copy. Null texts, texts of under PARAGRAPH words and
-    documents without a key have no places; rows that repeat a key count as one document.
+    key and then by place, so dropping the removed words leaves one copy. Null texts, texts of under PIECE words and
+    documents without a key have no passages; rows that repeat a key count as one document.
     """
     spark = documents.sparkSession
     ship_package(spark)
-    path = new_output(spark, "paragraphs")
     kind = dict(documents.dtypes)[key]
-    schema = f"doc {kind}, start int, content long, bands array<long>, shingles array<int>"
-    whole = documents.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(key, text)
-    whole.mapInArrow(_cut, schema).write.parquet(path)
-    cut = spark.read.parquet(path)
-    named = cut.select("doc", "start", "content").join(
-        components(links(cut)), F.col("content") == F.col("node"), "left"
-    ).select("doc", "start", F.coalesce("component", "content").alias("group"))
-    shared = (
-        named.groupBy("group")
-        .agg(F.min(F.struct("doc", "start")).alias("one"), F.max("doc").alias("last"))
-        .where(F.col("one.doc") < F.col("last"))
-        .select("group", "one")
+    schema = f"doc {kind}, version long, start int, end int, content long"
+    whole = documents.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(key).alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text")
     )
-    return named.join(shared, "group").select(
-        F.col("doc").alias(key),
-        "start",
-        (F.col("start") + PARAGRAPH).alias("end"),
-        F.col("one.doc").alias("first"),
-        (F.struct("doc", "start") > F.col("one")).alias("removed"),
+    cut = _written(whole.mapInArrow(_cut, f"{schema}, bands array<long>, shingles array<int>"), "passage_pieces")
+    place = ["doc", "version", "start", "end"]
+    pieces = _shared(cut.where("bands is null").select(*place, F.col("content").alias("group")))
+    lines = cut.where("bands is not null")
+    named = lines.select(*place, "content").join(components(links(lines)), F.col("content") == F.col("node"), "left")
+    paragraphs = _shared(named.select(*place, F.coalesce("component", "content").alias("group")))
+    near = pieces.join(_ends(pieces), "group").groupBy("doc", "version").agg(F.collect_set("start").alias("near"))
+    around = whole.join(_small(_written(near, "passage_ends")), ["doc", "version"]).select("doc", "version", "text", "near")
+    edges = _shared(around.mapInArrow(_around, schema).select(*place, F.col("content").alias("group")))
+    found = pieces.unionByName(paragraphs).unionByName(edges)
+    later = (F.col("doc") > F.col("one.doc")) | (F.col("version") != F.col("one.version")) | (F.col("start") >= F.col("one.end"))
+    return _joined(found.select(*place, F.col("one.doc").alias("first"), later.alias("removed"))).select(
+        F.col("doc").alias(key), "start", "end", "first", "removed"
     )
+
+
+def _joined(places: DataFrame) -> DataFrame:
+    """``places`` with those that overlap or touch made one, if they have the same first document."""
+    same = ["doc", "version", "first", "removed"]
+    order = Window.partitionBy(*same).orderBy("start", "end")
+    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = places.withColumn("new", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
+    numbered = opened.withColumn("number", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*same, "number").agg(F.min("start").alias("start"), F.max("end").alias("end"))

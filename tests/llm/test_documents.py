@@ -177,3 +177,15 @@ def test_shared_passages_are_reported_whole(spark):
     for i, n in enumerate(before[1:], 1):
         assert covered[i] == set(range(n + 1, n + 1 + (90 if i % 2 else 70)))
     assert covered[0] == covered[12] == set(range(len(texts[0].split())))
+
+
+def test_passages_with_a_changed_word_are_found(spark):
+    draw = random.Random(10)
+    texts = []
+    for _ in range(100):
+        words = made_up_words(draw, 51).split()
+        for middle in (words[25], "changed"):
+            words[25] = middle
+            texts.append(f"{made_up_words(draw, 40)} {' '.join(words)} {made_up_words(draw, 40)}")
+    got = passages.shared_passages(frame(spark, texts)).where("removed").collect()
+    assert {r.doc_id for r in got} == set(range(1, 200, 2))

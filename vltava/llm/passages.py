@@ -1,8 +1,9 @@
 """Passages that several documents share, wherever they stand in a text, found by exact pieces and MinHash banding.
 
-Line breaks don't show where a copied passage begins, so pieces of PIECE words are chosen by
+Two passages of over 50 words with a Jaccard similarity of 0.8 have at least UNCHANGED neighbouring words in common, however
+the changed words are spread. Line breaks don't show where a copied passage begins, so pieces of PIECE words are chosen by
 content: of every row of neighbouring places the one with the least hash. Any UNCHANGED words that two texts share then
-hold a whole piece of both, and neighbouring pieces overlap or touch. Where a shared run of pieces ends, the places around it are
+hold a whole piece of both, and neighbouring pieces overlap. Where a shared run of pieces ends, the places around it are
 compared one by one, so the whole shared span is found.
 
 Lines of at least PIECE words are also compared as paragraphs, with all their word shingles: those with an equal least hash
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from vltava.llm.components import components
 from vltava.session import new_output, ship_package
 
-UNCHANGED = 31
+UNCHANGED = 25
 PIECE = 16
 ROW = UNCHANGED - PIECE + 1  # neighbouring places of which one is chosen
 SHINGLE = 5

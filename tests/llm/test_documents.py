@@ -189,3 +189,13 @@ def test_passages_with_a_changed_word_are_found(spark):
             texts.append(f"{made_up_words(draw, 40)} {' '.join(words)} {made_up_words(draw, 40)}")
     got = passages.shared_passages(frame(spark, texts)).where("removed").collect()
     assert {r.doc_id for r in got} == set(range(1, 200, 2))
+
+
+def test_similar_lines_are_found_whole(spark):
+    draw = random.Random(11)
+    texts = []
+    for _ in range(400):
+        words = made_up_words(draw, 50).split()
+        texts += [" ".join(words), " ".join([*words[:25], "changed", *words[26:]])]
+    got = passages.shared_passages(frame(spark, texts)).where("removed and start = 0 and end = 50").collect()
+    assert len({r.doc_id for r in got}) >= 394

@@ -8,7 +8,7 @@ compared one by one, so the whole shared span is found.
 
 Lines of at least PIECE words are also compared as paragraphs, with all their word shingles: those with an equal least hash
 under one of BANDS hash functions are compared exactly, and linked from a Jaccard similarity of 0.8. The bands find a pair of
-that similarity with a probability of 0.96. All links of a paragraph form its group, of which one copy is to stay.
+that similarity with a probability of 0.992. All links of a paragraph form its group, of which one copy is to stay.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ UNCHANGED = 25
 PIECE = 16
 ROW = UNCHANGED - PIECE + 1  # neighbouring places of which one is chosen
 SHINGLE = 5
-BANDS = 2
+BANDS = 3
 SIMILARITY = 0.8
 BROADCAST_ROWS = 2_000_000  # band values, 16 MB
 PAIRED = 64  # different paragraphs of one band value that are compared in pairs at once

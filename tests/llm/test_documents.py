@@ -97,6 +97,14 @@ def test_near_duplicates_keep_one_of_each_group(spark):
     assert ids.count(7) == 1 and ids.count(None) == 1 and {0, 7, 10} <= set(ids) and not {1, 2, 8, 9} & set(ids)
 
 
+def test_near_duplicates_are_dropped_by_document_and_not_by_key(spark):
+    draw = random.Random(12)
+    copied, *others = (made_up_words(draw, 60) for _ in range(6))
+    rows = [(1, copied), (None, copied), (None, others[0]), (None, others[1]), (5, others[2]), (5, others[3]), (5, copied), (6, others[4]), (6, others[4])]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, copied), *rows[2:6], rows[7]])
+
+
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 100), (60, 50)], "x long, y long")
     got = {r.node: r.component for r in components.components(links).collect()}

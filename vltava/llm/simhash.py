@@ -151,19 +151,32 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
 
 def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` with one document of each group of near duplicates: the one with the least key.
+    """``documents`` with one row of each group of near duplicates: the one with the least key, then the least text hash.
 
-    Of rows that repeat a key, one stays. Rows without a key stay unless a document with a key is linked to them.
+    Rows without a key come after all others. Different texts with the same key, or without one, are documents of their own.
     """
-    found = _written(near_duplicates(documents, key, text), "near_duplicates")
-    dropped = _listed(found.where(~F.col(key).eqNullSafe(F.col("component"))), key)
-    repeated = _listed(found.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1"), key)
-    same = F.col(key).eqNullSafe(F.col("_listed"))
-    kept = documents.join(dropped, same, "left_anti")
-    return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates([key]))
-
-
-def _listed(rows: DataFrame, key: str) -> DataFrame:
-    """The distinct keys of ``rows``, written, and broadcast to joins if there are at most BROADCAST_ROWS."""
-    keys = _written(rows.select(F.col(key).alias("_listed")).distinct(), "near_duplicate_keys")
-    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+    version = F.xxhash64(F.col(text))
+    marked = _written(
+        documents.select(F.col(key).alias("key"), version.alias("version"), fingerprints(documents, F.col(text)).alias("bits")), "fingerprints"
+    )
+    order = F.struct(F.col("key").isNull().alias("last"), "key", "version")
+    distinct = marked.groupBy("bits").agg(F.min(order).alias("first"))
+    groups = distinct.join(components(links(distinct)), F.col("bits") == F.col("node"), "left").select(
+        "first", "bits", F.coalesce("component", "bits").alias("group")
+    )
+    least = groups.groupBy("group").agg(F.min("first").alias("one"))
+    named = groups.join(least, "group").select("bits", "one")
+    rows = marked.groupBy("key", "version", "bits").agg(F.count("*").alias("n")).join(named, "bits")
+    stays = F.col("key").eqNullSafe(F.col("one.key")) & (F.col("version") == F.col("one.version"))
+    found = _written(rows.select("key", "version", "n", stays.alias("stays")), "near_duplicates")
+    same = F.col(key).eqNullSafe(F.col("_key")) & (version == F.col("_version"))
+    kept = documents.join(_listed(found.where("not stays")), same, "left_anti")
+    repeated = _listed(found.where("stays and n > 1"))
+    copies = kept.join(repeated, same, "left_semi").withColumn("_version", version).dropDuplicates([key, "_version"])
+    return kept.join(repeated, same, "left_anti").unionByName(copies.drop("_version"))
+
+
+def _listed(rows: DataFrame) -> DataFrame:
+    """Keys and text hashes of ``rows``, written, and broadcast to joins if there are at most BROADCAST_ROWS."""
+    listed = _written(rows.select(F.col("key").alias("_key"), F.col("version").alias("_version")), "near_duplicate_keys")
+    return F.broadcast(listed) if listed.count() <= BROADCAST_ROWS else listed

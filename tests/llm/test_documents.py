@@ -125,6 +125,13 @@ def test_languages_of_held_out_texts(spark):
     assert rows.select(language.predict(spark, none, F.col("text"))["lang"]).distinct().collect() == [("und",)]
 
 
+def test_copies_of_a_text_teach_a_language_once(spark):
+    texts = ["ab", "cd", "ef", "gh"]
+    rows = lambda copies: spark.createDataFrame([(text, "xx") for text in texts for _ in range(copies)], "text string, lang string")
+    once, often = (language.train(rows(copies), per_language=4) for copies in (1, 9))
+    assert np.array_equal(once.child, often.child) and np.array_equal(once.bits, often.bits)
+
+
 def test_personal_data_by_form_and_by_context(spark):
     # Made-up contact lines; the last number has no known form and is only found by the words before it.
     lines = [f"ring hotline now +1 (555) 010-{1000 + i}" for i in range(6)] + ["ring hotline now 5550107777"]

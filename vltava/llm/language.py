@@ -83,18 +83,20 @@ def _gram_counts(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def train(documents: DataFrame, text: str = "text", lang: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
-    """Learn from at most ``per_language`` labelled whole texts of each language, chosen by a hash of the text.
+    """Learn from at most ``per_language`` different labelled whole texts of each language, chosen by a hash of the text.
 
-    Rows without a label, and texts without a letter, teach nothing. The counts that reach the driver are bounded by
+    Rows without a label, texts without a letter, and further copies of a text teach nothing. The counts that reach the driver are bounded by
     the sample.
     """
     ship_package(documents.sparkSession)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    labelled = documents.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("hash")).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+    )
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = labelled.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= per_language)
     counts = (
-        documents.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= per_language)
+        labelled.join(F.broadcast(chosen.select("lang", "hash")), ["lang", "hash"], "left_semi")
+        .dropDuplicates(["lang", "hash"])
         .groupBy("lang")
         .applyInPandas(_gram_counts, "lang string, length int, gram long, n long")
         .toPandas()

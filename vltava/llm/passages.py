@@ -134,7 +134,11 @@ def _around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _similar(a: Column, b: Column) -> Column:
-    return F.size(F.array_intersect(a, b)) >= F.lit(SIMILARITY) * F.size(F.array_union(a, b))
+    """Whether two sets are similar; sets of too different sizes are not compared."""
+    sizes = F.size(a), F.size(b)
+    near = F.least(*sizes) >= F.lit(SIMILARITY) * F.greatest(*sizes)
+    needed = F.lit(SIMILARITY / (1 + SIMILARITY)) * (sizes[0] + sizes[1]) - F.lit(1e-6)
+    return near & (F.size(F.array_intersect(a, b)) >= needed)
 
 
 def _written(rows: DataFrame, name: str) -> DataFrame:
@@ -158,7 +162,7 @@ def links(cut: DataFrame) -> DataFrame:
     several = values.agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b").select("band")
     several = _small(_written(several, "paragraph_bands"))
     banded = cut.select("content", "shingles", F.explode("bands").alias("band")).join(several, "band")
-    members = _written(banded.groupBy("band", "content").agg(F.any_value("shingles").alias("shingles")), "paragraph_members")
+    members = _written(banded.groupBy("band", "content").agg(F.array_distinct(F.any_value("shingles")).alias("shingles")), "paragraph_members")
     large = _written(members.groupBy("band").agg(F.count("*").alias("n"), F.min("content").alias("a")).where(F.col("n") > PAIRED), "large_bands")
     paired = _pairs(members.join(large, "band", "left_anti").withColumn("part", F.col("content")))
     if large.isEmpty():

@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vltava.llm import bpe, decontamination, language, passages, personal_data, quality, sharding, simhash, token_counts, token_files
+from vltava.llm import (
+    bpe,
+    decontamination,
+    language,
+    passages,
+    personal_data,
+    quality,
+    sharding,
+    simhash,
+    token_counts,
+    token_files,
+    url_rules,
+    vector_codes,
+)
 from vltava.llm.merges import tokenizer_file
 from vltava.plans.tables import table
 from vltava.session import new_output
@@ -13,6 +28,15 @@ from vltava.session import new_output
 SHARDS = 16
 TOKEN_LIMIT = 1024
 
+#: Which pages to use: English ones of one host, and none in the languages that are covered elsewhere.
+PAGE_RULES = (
+    url_rules.Rule("com", "/", "allow"),
+    url_rules.Rule("example.com", "/en/", "block"),
+    url_rules.Rule("www.example.com", "/en/", "allow"),
+    url_rules.Rule("net", "/es/", "block"),
+    url_rules.Rule("net", "/fr/", "block"),
+)
+
 
 def held_out() -> Column:
     """Whether a document belongs to the quarter that no model learns from."""
@@ -132,3 +156,25 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), counts.alias("c"))
         .select("doc_id", "n_bytes", "c.n_tokens", (F.col("c.n_tokens") > TOKEN_LIMIT).alias("over_limit"), "c.fitting_chars")
     )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-byte code for every embedding, its error, and the error summed over the embeddings with the same label."""
+    embeddings = table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = vector_codes.vector_codes(embeddings, "vec_id", "embedding")
+    digest = hashlib.sha256(",".join(map(str, codebooks.transpose(1, 0, 2).ravel())).encode()).hexdigest()
+    of_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("coded.error").alias("label_error"))
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("coded.codes")).alias("code"),
+        "coded.error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host and path of every page, the longest rule that fits them, and whether to use the page."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url")
+    counts = url_rules.word_counts(pages, "url", PAGE_RULES)
+    return pages.select("page_id", url_rules.judge(F.col("url"), PAGE_RULES, counts).alias("judged")).select("page_id", "judged.*")

@@ -59,7 +59,7 @@ def test_contamination_is_every_shared_window(spark):
             places = {i + k for i in range(len(words) - size + 1) if tuple(words[i : i + size]) in windows for k in range(size)}
             hit |= places
             found |= {str(number)} if places else set()
-        assert (row.n_words, row.n_hit, row["items"]) == (len(words), len(hit), sorted(found))
+        assert tuple(row.overlap) == (len(words), len(hit), sorted(found))
 
 
 def test_close_words_share_a_codeword():
@@ -134,13 +134,13 @@ def test_copies_of_a_text_teach_a_language_once(spark):
 
 def test_personal_data_by_form_and_by_context(spark):
     # Made-up contact lines; the last number has no known form and is only found by the words before it.
-    lines = [f"ring hotline now +1 (555) 010-{1000 + i}" for i in range(6)] + ["ring hotline now 5550107777"]
+    lines = [f"ring 24h hotline +1 (555) 010-{1000 + i}" for i in range(6)] + ["ring 24h hotline 5550107777"]
     texts = ["mail a@b.com_x@y.org é 1.2.3.4.5.6.7.8 999.1.1.1", "card 4111 1111-1111 1111, 4111111111111112", None, "", "9" * 50_000, *lines]
-    got = personal_data.personal_data(frame(spark, texts)).withColumn("hidden", personal_data.masked(F.col("text"), F.col("spans"))).orderBy("doc_id").collect()
-    spans = [[(s.kind, s.start, s.end) for s in row.spans] for row in got]
+    got = personal_data.personal_data(frame(spark, texts)).withColumn("hidden", personal_data.masked(F.col("text"), F.col("personal.spans"))).orderBy("doc_id").collect()
+    spans = [[(s.kind, s.start, s.end) for s in row.personal.spans] for row in got]
     assert spans[:5] == [[("email", 5, 12), ("email", 12, 20), ("ip", 23, 30), ("ip", 31, 38)], [("card", 5, 24)], [], [], []]
-    assert spans[-1] == [("phone", 17, 27)] and not got[-1].known
-    assert got[0].hidden == "mail [email][email] é [ip].[ip] 999.1.1.1" and got[-1].hidden == "ring hotline now [phone]"
+    assert spans[-1] == [("phone", 17, 27)] and not got[-1].personal.known
+    assert got[0].hidden == "mail [email][email] é [ip].[ip] 999.1.1.1" and got[-1].hidden == "ring 24h hotline [phone]"
 
 
 def test_shards_move_rows_only_to_the_new_one(spark):

@@ -79,16 +79,21 @@ def contamination(
     item_text: str = "text",
     window: int = WINDOW,
     group: int = GROUP,
+    into: str = "overlap",
 ) -> DataFrame:
-    """``documents`` with n_words, n_hit (words inside a passage of the benchmark) and items (keys of its items).
+    """``documents`` with the struct ``into``: n_words, n_hit (words inside a passage of the benchmark) and items (keys of its items).
 
     A passage is any ``window`` consecutive words of an item, or the whole of an item with fewer. Texts that are null
-    have no words; items without words match nothing. Rows with the same key are judged each by their own text.
+    have no words; items without words match nothing. Rows with the same key are judged each by their own text. Choose a
+    name for ``into`` that ``documents`` lacks.
     """
+    if into in documents.columns:
+        raise ValueError(f"the table has a column {into} already")
     items = (
         benchmark.select(F.col(item_key).cast("string").alias("_item"), words_of(F.col(item_text)).alias("_item_words"))
         .where(F.size("_item_words") > 0)
         .distinct()
+        .withColumn("_item_hash", F.xxhash64("_item", "_item_words"))
     )
     lengths = items.where(F.size("_item_words") < window).select(F.size("_item_words").alias("n")).distinct()
     short = sorted(row.n for row in lengths.collect())  # fewer than ``window`` numbers
@@ -96,21 +101,22 @@ def contamination(
     def exploded(rows: DataFrame, words: Column, *keep: Column) -> DataFrame:
         return rows.select(*keep, F.inline(_all_fingerprints(words, short, window, group)))
 
-    wanted = exploded(items, F.col("_item_words"), F.col("_item"), F.col("_item_words")).withColumnRenamed("at", "_item_at")
+    wanted = exploded(items, F.col("_item_words"), F.col("_item_hash")).withColumnRenamed("at", "_item_at")
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     found = (
         exploded(documents, words_of(F.col(text)), F.col(key).alias("_key"))
         .join(wanted, "hash")
-        .select("_key", "_item", "_item_words", (F.col("at") - F.col("_item_at")).alias("_shift"))
+        .select("_key", "_item_hash", (F.col("at") - F.col("_item_at")).alias("_shift"))
         .distinct()
+        .join(items, "_item_hash")
         .groupBy("_key")
         .agg(F.collect_list(F.struct("_item", "_item_words", "_shift")).alias("_matches"))
     )
 
     def judged(words: Column) -> Column:
         spans = F.transform(
-            F.coalesce(F.col("_matches"), F.array().cast(found.schema["_matches"].dataType)),
+            F.coalesce(found["_matches"], F.array().cast(found.schema["_matches"].dataType)),
             lambda m: F.struct(m["_item"].alias("item"), _shared(words, m["_item_words"], m["_shift"], window).alias("at")),
         )
         return let(
@@ -122,11 +128,8 @@ def contamination(
             ),
         )
 
-    return (
-        documents.join(found, F.col(key).eqNullSafe(F.col("_key")), "left")
-        .withColumn("_judged", let(words_of(F.col(text)), judged))
-        .select(*(documents[c] for c in documents.columns), "_judged.*")
-    )
+    joined = documents.join(found, documents[key].eqNullSafe(found["_key"]), "left")
+    return joined.select(documents["*"], let(words_of(documents[text]), judged).alias(into))
 
 
 def is_contaminated(n_hit: Column, n_words: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -33,3 +33,11 @@ def places(count: Column) -> Column:
 def following(values: Column) -> Column:
     """``values`` without the first, to be zipped with ``values``; the last then has null beside it."""
     return F.slice(values, F.lit(2), F.greatest(F.size(values), F.lit(1)))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it while ``df`` has a column of that name."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -3,7 +3,8 @@
 Identifiers of a known form are the seeds. The two words before each seed are a lexical pattern. Patterns and the
 identifiers beside them form a graph that is scored in rounds: a pattern is as good as the share of its occurrences in
 the whole corpus that identifiers follow, and what follows a good pattern counts as an identifier in the next round. At
-the end, tokens with digits or an @ that good patterns introduce are reported too, as the kind of their pattern.
+the end, tokens with digits or an @ that good patterns introduce are reported too, as the kind of their pattern. Patterns
+that would not be good even if every such token after them were an identifier are left out from the start.
 """
 
 from __future__ import annotations
@@ -26,20 +27,24 @@ ROUNDS = 3
 LEAST_SEEDS = 3
 LEAST_SHARE = 0.5
 BROADCAST_ROWS = 500_000
-CONTEXT = 60
+BROADCAST_SPANS = 100_000
+PARTS = 64
+LAST_WORDS = r"(?<!\S)(?:\S++\s++)?\S++\s*+\z"
 SPAN = "struct<kind:string,start:int,end:int,value:string,before:string>"
 
 
 def matches(text: Column, form: str, kind: str) -> Column:
-    """All matches of ``form`` from left to right, with their places in code points and the text before them."""
+    """All matches of ``form`` from left to right, with their places in code points and the two words before them."""
 
     def placed(found: Column, between: Column) -> Column:
         def add(state: Column, pair: Column) -> Column:
             start = state["at"] + F.length(pair["gap"])
             end = start + F.length(pair["value"])
+            last = F.get(state["spans"], F.size(state["spans"]) - 1)
+            passed = F.concat(F.coalesce(F.concat(last["before"], last["value"]), F.lit("")), pair["gap"])
             span = F.struct(
                 F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["value"].alias("value"),
-                F.right(pair["gap"], F.lit(CONTEXT)).alias("before"),
+                F.regexp_extract(passed, LAST_WORDS, 0).alias("before"),
             )
             return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
@@ -86,7 +91,7 @@ def known_spans(text: Column) -> Column:
 
 def _pattern(before: Column) -> Column:
     """A hash of the last two words, in lower case; null if there are fewer."""
-    words = F.regexp_extract(before, r"(?:^|\s)(\S+)\s+(\S+)\s*$", 1), F.regexp_extract(before, r"(?:^|\s)(\S+)\s+(\S+)\s*$", 2)
+    words = [F.regexp_extract(before, r"^(\S++)\s++(\S++)", group) for group in (1, 2)]
     return F.when(words[1] != "", F.xxhash64(F.lower(words[0]), F.lower(words[1])))
 
 
@@ -98,28 +103,50 @@ def _contexts(text: Column) -> Column:
     )
 
 
-def _discovered(marked: DataFrame, texts: DataFrame) -> DataFrame:
-    """``_row`` and ``more``: spans that no form covers but a good pattern introduces."""
+def _seen(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How often each of ``patterns`` stands in ``texts``."""
+    contexts = texts.select(F.explode(_contexts(F.col("text"))).alias("pattern"))
+    if patterns.count() <= BROADCAST_ROWS:
+        return contexts.join(F.broadcast(patterns), "pattern").groupBy("pattern").agg(F.count("*").alias("seen"))
+    return contexts.groupBy("pattern").agg(F.count("*").alias("seen")).join(patterns, "pattern")
+
+
+def _possible(seeds: DataFrame, unknown: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """``pattern`` and ``seen`` of the patterns with enough seeds that can still reach the least share.
+
+    In a growing corpus, ever more pairs of common words happen to stand before a few seeds. One part in 64 of the
+    texts shows most of them to be too common already; only the others are counted in all texts.
+    """
+    spark = texts.sparkSession
+    enough = seeds.groupBy("pattern", "kind").agg(F.countDistinct("value").alias("n")).where(F.col("n") >= LEAST_SEEDS)
+    followed = seeds.select("pattern").union(unknown.select("pattern")).groupBy("pattern").agg(F.count("*").alias("followed"))
+    rare_enough = F.coalesce("seen", F.lit(0)) * LEAST_SHARE <= F.col("followed")
+    followed.join(enough, "pattern", "left_semi").write.parquet(f"{folder}/patterns")
+    patterns = spark.read.parquet(f"{folder}/patterns")
+    part = texts.where(F.pmod(F.xxhash64("text"), F.lit(PARTS)) == 0)
+    rare = patterns.join(_seen(part, patterns.select("pattern")), "pattern", "left").where(rare_enough)
+    rare.select("pattern", "followed").write.parquet(f"{folder}/rare_patterns")
+    rare = spark.read.parquet(f"{folder}/rare_patterns")
+    if rare.isEmpty():
+        return rare.withColumn("seen", F.lit(0).cast("long"))
+    return rare.join(_seen(texts, rare.select("pattern")), "pattern").where(rare_enough)
+
+
+def _discovered(marked: DataFrame, texts: DataFrame, folder: str) -> DataFrame | None:
+    """``_row`` and ``more``: spans that no form covers but a good pattern introduces; None if no pattern can be good."""
     seeds = marked.select(F.explode("known").alias("s")).select("s.kind", "s.value", _pattern(F.col("s.before")).alias("pattern"))
+    seeds = seeds.where("pattern is not null")
     unknown = (
         marked.select("_row", "known", F.explode("tokens").alias("s"))
         .where(~F.exists("known", lambda k: (k["start"] < F.col("s.end")) & (F.col("s.start") < k["end"])))
         .select("_row", "s", F.col("s.value").alias("value"), _pattern(F.col("s.before")).alias("pattern"))
         .where("pattern is not null")
     )
-    strong = (
-        seeds.where("pattern is not null")
-        .groupBy("pattern", "kind")
-        .agg(F.countDistinct("value").alias("n"))
-        .where(F.col("n") >= LEAST_SEEDS)
-    )
-    contexts = texts.select(F.explode(_contexts(F.col("text"))).alias("pattern"))
-    wanted = strong.select("pattern").distinct()
-    if wanted.count() <= BROADCAST_ROWS:
-        contexts = contexts.join(F.broadcast(wanted), "pattern")
-        seen = contexts.groupBy("pattern").agg(F.count("*").alias("seen"))
-    else:
-        seen = contexts.groupBy("pattern").agg(F.count("*").alias("seen")).join(wanted, "pattern")
+    _possible(seeds, unknown, texts, folder).select("pattern", "seen").write.parquet(f"{folder}/possible_patterns")
+    seen = texts.sparkSession.read.parquet(f"{folder}/possible_patterns")
+    if seen.isEmpty():
+        return None
+    strong = seeds.join(seen, "pattern").groupBy("pattern", "kind").agg(F.countDistinct("value").alias("n")).where(F.col("n") >= LEAST_SEEDS)
     edges = seeds.select("kind", "value", "pattern", F.lit(True).alias("seed")).union(
         unknown.join(strong, "pattern").select("kind", "value", "pattern", F.lit(False))
     )
@@ -141,12 +168,14 @@ def _discovered(marked: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def personal_data(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` with ``known``, the identifiers of a known form, and ``spans``, these and the discovered ones.
+def personal_data(documents: DataFrame, key: str = "doc_id", text: str = "text", into: str = "personal") -> DataFrame:
+    """``documents`` with the struct ``into``: ``known``, the identifiers of a known form, and ``spans``, these and the discovered ones.
 
-    Both are arrays of kind, start, end (in code points, end exclusive), value and the text before it, by kind in the
-    order of FORMS and then by place. Null texts have none.
+    Both are arrays of kind, start, end (in code points, end exclusive), value and the words before it, by kind in the
+    order of FORMS and then by place. Null texts have none. Choose a name for ``into`` that ``documents`` lacks.
     """
+    if into in documents.columns:
+        raise ValueError(f"the table has a column {into} already")
     spark = documents.sparkSession
     value = F.coalesce(F.col(text), F.lit(""))
     row = F.xxhash64(F.col(key), F.col(text))
@@ -154,19 +183,23 @@ def personal_data(documents: DataFrame, key: str = "doc_id", text: str = "text")
     folder = new_output(spark, "personal_data")
     tokens = F.when(value.rlike("[0-9@]"), matches(value, TOKEN, "")).otherwise(F.array().cast(f"array<{SPAN}>"))
     marked = documents.select(row.alias("_row"), known.alias("known"), tokens.alias("tokens"))
-    marked.where((F.size("known") > 0) | (F.size("tokens") > 0)).write.parquet(folder)
-    more = _discovered(spark.read.parquet(folder).distinct(), documents.select(value.alias("text")))
+    marked.where((F.size("known") > 0) | (F.size("tokens") > 0)).write.parquet(f"{folder}/marked")
+    more = _discovered(spark.read.parquet(f"{folder}/marked").distinct(), documents.select(value.alias("text")), folder)
+    if more is None:
+        return documents.withColumn(into, let(known, lambda spans: F.struct(spans.alias("known"), spans.alias("spans"))))
+    more.write.parquet(f"{folder}/discovered")
+    more = spark.read.parquet(f"{folder}/discovered")
+    if more.agg(F.coalesce(F.sum(F.size("more")), F.lit(0))).first()[0] <= BROADCAST_SPANS:
+        more = F.broadcast(more)
     order = {kind: i for i, kind in enumerate(FORMS)}
     place = F.create_map(*(F.lit(x) for item in order.items() for x in item))
-    ordered = F.array_sort(
-        F.transform(F.concat("known", F.coalesce("more", F.array().cast(f"array<{SPAN}>"))), lambda s: F.struct(place[s["kind"]].alias("o"), s["start"].alias("at"), s.alias("span")))
-    )
-    return (
-        documents.withColumns({"_row": row, "known": known})
-        .join(more.withColumnRenamed("_row", "_found"), F.col("_row") == F.col("_found"), "left")
-        .withColumn("spans", F.transform(ordered, lambda o: o["span"]))
-        .drop("_row", "_found", "more")
-    )
+
+    def ordered(known: Column) -> Column:
+        spans = F.concat(known, F.coalesce(more["more"], F.array().cast(f"array<{SPAN}>")))
+        keyed = F.array_sort(F.transform(spans, lambda s: F.struct(place[s["kind"]].alias("o"), s["start"].alias("at"), s.alias("span"))))
+        return F.struct(known.alias("known"), F.transform(keyed, lambda o: o["span"]).alias("spans"))
+
+    return documents.join(more, row == more["_row"], "left").select(documents["*"], let(known, ordered).alias(into))
 
 
 def listed(spans: Column) -> Column:

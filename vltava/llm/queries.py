@@ -91,7 +91,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontamination.contamination(
         table(spark, data_dir, "documents").select("doc_id", "text"), table(spark, data_dir, "benchmark")
     )
-    return found.select(
+    return found.select("doc_id", "overlap.*").select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -111,12 +111,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = personal_data.personal_data(table(spark, data_dir, "documents").select("doc_id", "text"))
-    counts = [personal_data.count(F.col("known"), kind).alias(f"n_{kind}") for kind in personal_data.FORMS]
+    counts = [personal_data.count(F.col("personal.known"), kind).alias(f"n_{kind}") for kind in personal_data.FORMS]
     return found.select(
         "doc_id",
         *counts,
-        F.sha2(personal_data.listed(F.col("known")), 256).alias("base_sha256"),
-        personal_data.listed(F.col("spans")).alias("spans"),
+        F.sha2(personal_data.listed(F.col("personal.known")), 256).alias("base_sha256"),
+        personal_data.listed(F.col("personal.spans")).alias("spans"),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vltava.llm import bpe, decontamination, language, personal_data, simhash
+from vltava.llm.expressions import unused_name
 from vltava.llm.merges import tokenizer_file
 from vltava.llm.queries import held_out
 from vltava.plans.tables import table
@@ -19,8 +20,9 @@ from vltava.session import new_output
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts in no language: those without a letter, and those that no learned language codes shorter than raw bytes."""
     model = language.train(docs.where(~held_out()))
-    found = docs.withColumn("_found", language.predict(spark, model, F.col("text")))
-    known = (F.col("_found.lang") != "und") & (F.col("_found.bits_per_byte") < language.RAW_BITS)
+    into = unused_name(docs, "found")
+    found = docs.withColumn(into, language.predict(spark, model, F.col("text")))
+    known = (F.col(into)["lang"] != "und") & (F.col(into)["bits_per_byte"] < language.RAW_BITS)
     return found.where(known).select(docs.columns)
 
 
@@ -31,15 +33,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
-    found = decontamination.contamination(docs, table(spark, sf_dir, "benchmark"))
-    leaked = decontamination.is_contaminated(F.col("n_hit"), F.col("n_words"))
+    into = unused_name(docs, "overlap")
+    found = decontamination.contamination(docs, table(spark, sf_dir, "benchmark"), into=into)
+    leaked = decontamination.is_contaminated(F.col(into)["n_hit"], F.col(into)["n_words"])
     return found.where(~leaked).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind, and bring the number of characters in line."""
-    found = personal_data.personal_data(docs)
-    text = personal_data.masked(F.col("text"), F.col("spans"))
+    into = unused_name(docs, "personal")
+    found = personal_data.personal_data(docs, into=into)
+    text = personal_data.masked(F.col("text"), F.col(into)["spans"])
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

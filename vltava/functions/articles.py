@@ -42,7 +42,7 @@ _INT_SCHEMA = T.StructType([T.StructField("image_count", T.IntegerType()), T.Str
 
 DIGITS_PADDED = r"^ *[0-9]+ *\z"
 NEGATIVE = r"^-[0-9]+\z"
-_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OPTIONS = {**_STRICT, "columnNameOfCorruptRecord": CORRUPT}
 
 

@@ -172,16 +172,8 @@ def live_word_counts(
     out = out or new_output(spark, "live_word_counts")
     lines = jobs.with_event_time(_lines_stream(spark, data_dir, source).select("value"))
     counts = jobs.sliding_word_counts(lines, "value", "event_time", size, slide)
-    ordered = counts.orderBy(F.desc("count"), "window_start", "word")
-    save = streams.batch_writer(f"{out}/results")
-
-    def show(batch: DataFrame, batch_id: int) -> None:
-        save(batch, batch_id)
-        streams.read_batches(spark, f"{out}/results").where(F.col("batch_id") == batch_id).orderBy(
-            F.desc("count"), "window_start", "word"
-        ).drop("batch_id").show(truncate=False)
-
-    streams.run(streams.stream_batches(ordered, show, f"{out}/checkpoint", mode="complete"))
+    show = streams.batch_printer(spark, f"{out}/results", [F.desc("count"), F.col("window_start"), F.col("word")])
+    streams.run(streams.stream_batches(counts, show, f"{out}/checkpoint", mode="complete"))
     results = streams.read_batches(spark, f"{out}/results", like=counts)
     last = results.agg(F.max("batch_id")).first()[0]
     return results.where(F.col("batch_id") == last).select("window_start", "window_end", "word", "count", "label")

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -118,6 +118,7 @@ def stream_to_files(
     processing_time: str | None = None,
     name: str | None = None,
     partitions: int | None = None,
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append a stream to files (exactly once through the sink log); returns the started query."""
     writer = stream.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
@@ -125,6 +126,8 @@ def stream_to_files(
         writer = writer.options(**options)
     if name:
         writer = writer.queryName(name)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     with state_partitions(stream.sparkSession, partitions):
         return _trigger(writer, once, processing_time).start(path)
 
@@ -194,6 +197,25 @@ def read_batches(spark: SparkSession, path: str, like: DataFrame | None = None,
     return spark.read.format(fmt).option("basePath", path).load(list(chosen.values())).drop("attempt")
 
 
+def print_rows(df: DataFrame) -> None:
+    """Print all rows in their order, tab-separated below the column names; the driver holds one partition at a time."""
+    print(*df.columns, sep="\t")
+    for row in df.toLocalIterator(prefetchPartitions=True):
+        print(*row, sep="\t")
+
+
+def batch_printer(spark: SparkSession, path: str, order: Sequence[Column] = ()) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` handler that writes each micro-batch as ``batch_writer`` does and prints it from there."""
+    save = batch_writer(path)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        save(batch, batch_id)
+        written = read_batches(spark, path).where(F.col("batch_id") == batch_id).drop("batch_id")
+        print_rows(written.orderBy(*order) if order else written)
+
+    return handle
+
+
 def run(query: StreamingQuery, timeout_s: int | None = None) -> None:
     """Wait for a query started with ``availableNow`` to finish; raise its error if it failed."""
     if timeout_s is None:

@@ -1,8 +1,10 @@
 """Flight and price models: shapes, indexes and quality bars."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from vltava.plans import flights
+from vltava.session import new_output
 
 
 def test_accuracy_beats_majority(spark, sf):
@@ -65,3 +67,18 @@ def test_empty_input_fails_plainly(spark, tiny, tmp_path):
     spark.read.parquet(f"{tiny}/flights.parquet").limit(0).write.parquet(str(empty / "flights.parquet"))
     with pytest.raises(ValueError, match="no prepared"):
         flights.flight_delay_accuracy(spark, str(empty))
+
+
+def test_latest_year_is_predicted_by_a_stored_model_of_the_years_before(spark, sf):
+    out = new_output(spark, "test")
+    scored = flights.score_next_year_flights(spark, sf, out=out)
+    assert scored.columns == [*flights.PREPARED, "prediction", "probability"]
+    prepared = flights.prepare_flight_labels(spark, sf)
+    latest = prepared.agg(F.max("Year")).first()[0]
+    assert scored.count() == prepared.where(F.col("Year") == latest).count()
+    right, delayed, least, most = scored.agg(
+        F.avg((F.col("prediction") == F.col("delayed")).cast("int")), F.avg("delayed"), F.min("probability"), F.max("probability")
+    ).first()
+    assert right >= max(delayed, 1 - delayed) + 0.02 and 0 <= least <= most <= 1
+    learned = PipelineModel.load(f"{out}/model").stages[0].labelsArray[1]
+    assert set(learned) == {row.Origin for row in prepared.where(F.col("Year") < latest).select("Origin").distinct().collect()}

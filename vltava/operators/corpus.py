@@ -7,7 +7,7 @@ which is exact and independent of partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vltava.functions import dates
@@ -210,3 +210,36 @@ def fold_copies(
         .join(last, "_last")
         .select(F.col("_first").alias(seq), *fields, *latest, F.col("copies").cast("bigint"))
     )
+
+
+def rising_words(articles: DataFrame, published: Column, words: Column, k: int = 10, months_before: int = 12) -> DataFrame:
+    """Per month the ``k`` words whose share of articles rose most against the ``months_before`` months before it, pooled.
+
+    ``published`` is the local time of an article and ``words`` its words; an article counts once for each different word.
+    Months without articles in the time before them are left out. Equal rises, compared as exact fractions, go to the
+    word first in code-point order. Only counts per month and word are shuffled.
+    """
+    month = F.year("published") * 12 + F.month("published") - 1
+    dated = articles.select(published.alias("published"), F.array_distinct(words).alias("words")).where("published is not null")
+    dated = dated.select(month.alias("month"), "words")
+    used = dated.select("month", F.explode("words").alias("word")).groupBy("month", "word").agg(F.count(F.lit(1)).alias("articles"))
+    totals = dated.groupBy("month").agg(F.count(F.lit(1)).alias("total"))
+
+    # Each month's figures are added to the months after it, so no window runs over all months of a frequent word at once.
+    later = F.explode(F.sequence(F.col("month") + 1, F.col("month") + months_before))
+    before = used.select(later.alias("month"), "word", "articles").groupBy("month", "word").agg(F.sum("articles").alias("earlier"))
+    totals_before = totals.select(later.alias("month"), "total").groupBy("month").agg(F.sum("total").alias("earlier_total"))
+    compared = used.join(totals.join(totals_before, "month"), "month").join(before, ["month", "word"], "left")
+    compared = compared.withColumn("earlier", F.coalesce("earlier", F.lit(0)))
+    exact = lambda a, b: F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
+    rise = exact("articles", "earlier_total") - exact("earlier", "total")  # all words of a month have the same denominator
+    order = Window.partitionBy("month").orderBy(F.desc("rise"), "word")
+    top = compared.withColumn("rise", rise).where("rise > 0").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return top.select(
+        F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1).alias("month"),
+        "rank",
+        "word",
+        "articles",
+        (F.col("articles") / F.col("total")).alias("share"),
+        (F.col("earlier") / F.col("earlier_total")).alias("previous_share"),
+    )

@@ -8,7 +8,7 @@ plain column expressions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -110,7 +110,7 @@ def extract_fields(doc: H.Element, rules: ArticleRules = ArticleRules()) -> dict
     }
 
 
-def _extract_batches(batches: Iterator[pd.DataFrame], rules: ArticleRules) -> Iterator[pd.DataFrame]:
+def _extract_batches(batches: Iterator[pd.DataFrame], rules: ArticleRules, keep: Sequence[str] = ()) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for page_id, url, html in zip(batch["page_id"], batch["url"], batch["html"]):
@@ -124,6 +124,8 @@ def _extract_batches(batches: Iterator[pd.DataFrame], rules: ArticleRules) -> It
                                           "date_published", "comments", "error"])
         out["image_count"] = out["image_count"].astype("Int32")
         out["comments"] = out["comments"].astype("Int32")
+        for name in keep:
+            out[name] = batch[name].to_numpy()
         yield out
 
 
@@ -132,11 +134,12 @@ def fetched_ok(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("status") == 200) & F.col("html").isNotNull())
 
 
-def extract_articles(pages: DataFrame, rules: ArticleRules = ArticleRules()) -> DataFrame:
-    """Every page's article fields and extraction error: ``EXTRACTED_SCHEMA``."""
+def extract_articles(pages: DataFrame, rules: ArticleRules = ArticleRules(), keep: Sequence[str] = ()) -> DataFrame:
+    """Every page's article fields and extraction error: ``EXTRACTED_SCHEMA``, then the columns named in ``keep``."""
     ship_package(pages.sparkSession)
-    src = spread(pages.select("page_id", "url", "html"))
-    return src.mapInPandas(lambda it: _extract_batches(it, rules), EXTRACTED_SCHEMA)
+    src = spread(pages.select("page_id", "url", "html", *keep))
+    schema = ", ".join([EXTRACTED_SCHEMA, *(f"`{name}` {pages.schema[name].dataType.simpleString()}" for name in keep)])
+    return src.mapInPandas(lambda it: _extract_batches(it, rules, keep), schema)
 
 
 def validate_articles(extracted: DataFrame) -> DataFrame:
@@ -185,3 +188,35 @@ def extract_links(pages: DataFrame, block_class: str = "art") -> DataFrame:
     """
     ship_package(pages.sparkSession)
     return spread(pages.select("page_id", "html")).mapInPandas(lambda it: _link_batches(it, block_class), LINKS_SCHEMA)
+
+
+CORPUS_FIELDS = ("title", "content", "category", "image_count", "date_published", "comments")
+
+
+def latest_by_address(records: DataFrame) -> DataFrame:
+    """One row per ``url``: page and fields of the latest record, the first and last time it was fetched, and ``versions``.
+
+    ``records`` has the columns of the result, so results of earlier runs and new records can be folded together again; the
+    outcome is the same however they are divided.
+    """
+    newest = F.max_by(F.struct("page_id", *CORPUS_FIELDS), F.struct("last_fetched", "page_id"))
+    folded = records.groupBy("url").agg(
+        newest.alias("newest"),
+        F.min("first_fetched").alias("first_fetched"),
+        F.max("last_fetched").alias("last_fetched"),
+        F.sum("versions").alias("versions"),
+    )
+    return folded.select("url", "newest.*", "first_fetched", "last_fetched", "versions")
+
+
+def pending_links(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """Links of listing pages that no good fetch answers: ``url, listings, first_listed, attempts``.
+
+    ``links`` has ``page_id`` and ``href``. A fetch is good if its status is 200 and it has a body.
+    """
+    listed = links.select("page_id", F.col("href").alias("url")).distinct().join(pages.select("page_id", "fetched_at"), "page_id")
+    listed = listed.groupBy("url").agg(F.count(F.lit(1)).alias("listings"), F.min("fetched_at").alias("first_listed"))
+    good = (F.col("status") == 200) & F.col("html").isNotNull()
+    fetches = pages.groupBy("url").agg(F.count(F.lit(1)).alias("attempts"), F.max(F.coalesce(good, F.lit(False))).alias("done"))
+    joined = listed.join(fetches, "url", "left").where(~F.coalesce("done", F.lit(False)))
+    return joined.select("url", "listings", "first_listed", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"))

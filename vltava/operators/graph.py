@@ -92,6 +92,32 @@ def acted_in_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return _typed(edges, ACTED_IN).join(persons, "src", "left_semi").join(movies, "dst", "left_semi")
 
 
+def fewest_steps(nodes: DataFrame, edges: DataFrame, start: DataFrame, folder: str) -> DataFrame:
+    """``node_id`` and ``steps``: the fewest edges from any node of ``start`` to each node that can be reached.
+
+    ``edges(src, dst)`` lead one way; those from or to nodes outside ``nodes`` are not used. Each round follows the edges
+    of the nodes found last and writes the new ones to ``folder``, so a lost executor repeats one round at most and nothing
+    but the number of new nodes reaches the driver. A round reads all edges but shuffles only what the new nodes lead to.
+    """
+    spark = nodes.sparkSession
+    ids = nodes.select("node_id").distinct()
+    inside = edges.select("src", "dst").where("src != dst").distinct()
+    inside = inside.join(ids, inside["src"] == ids["node_id"], "left_semi").join(ids, inside["dst"] == ids["node_id"], "left_semi")
+    inside.write.parquet(f"{folder}/edges")
+    inside = spark.read.parquet(f"{folder}/edges")
+    new = start.select("node_id").join(ids, "node_id", "left_semi").distinct()
+    steps, schema = 0, "node_id long, steps int"
+    while True:
+        new.select("node_id").write.parquet(f"{folder}/found/steps={steps}")
+        found = spark.read.schema(schema).parquet(f"{folder}/found")
+        last = found.where(F.col("steps") == steps)
+        if last.isEmpty():
+            return found
+        reached = inside.join(last, inside["src"] == last["node_id"], "left_semi").select(F.col("dst").alias("node_id")).distinct()
+        new = reached.join(found, "node_id", "left_anti")
+        steps += 1
+
+
 def distinct_neighbours(lines: DataFrame, value: str = "value") -> DataFrame:
     """For every id the number of different other ids that share a line with it, as head or in the head's list."""
     ids = F.transform(F.filter(F.split(F.col(value), " +"), lambda t: t != ""), lambda t: t.try_cast("bigint"))

@@ -7,9 +7,9 @@ sort-merge from runtime sizes and splits skewed partitions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vltava.operators.ranking import ranked_top
@@ -30,21 +30,21 @@ def rows_at_extreme(df: DataFrame, col: str, which: str = "min") -> DataFrame:
     return df.join(F.broadcast(extreme), on=col, how="left_semi")
 
 
-def _seconds(interval: str) -> int:
+def seconds(interval: str) -> int:
     """Whole seconds of a duration such as ``"5 minutes"``, ``"0 seconds"`` or ``"1 hour"``."""
     units = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
     amount, unit = interval.split()
     return int(amount) * units[unit.rstrip("s")]
 
 
-def interval_buckets(left_ts: str, right_ts: str, lower: str, upper: str) -> tuple[F.Column, F.Column]:
+def interval_buckets(left_ts: str, right_ts: str, lower: str, upper: str) -> tuple[Column, Column]:
     """Equi-join keys that confine an interval join to nearby times.
 
     Time is cut into buckets as wide as the window. A right row falls in one bucket; a left row is exploded into
     the (at most three) buckets its window ``[ts + lower, ts + upper]`` touches. Matching rows then share a
     bucket, and each pair is produced exactly once, so a key with many rows is only paired within a window.
     """
-    lo, hi = _seconds(lower), _seconds(upper)
+    lo, hi = seconds(lower), seconds(upper)
     width = max(1, hi - lo) * 1_000_000
     first = F.floor((F.unix_micros(F.col(left_ts)) + lo * 1_000_000) / width)
     last = F.floor((F.unix_micros(F.col(left_ts)) + hi * 1_000_000) / width)
@@ -175,3 +175,41 @@ def union_all(frames: Sequence[DataFrame], by_name: bool = False) -> DataFrame:
     for f in frames[1:]:
         out = out.union(f)
     return out
+
+
+def totals_by_level(df: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], value: Column, share: tuple[int, int] = (9, 10)) -> DataFrame:
+    """Counts and the spread of ``value`` for every combination of ``keys``, each key alone, and all rows.
+
+    A key that a row is summed over is null. Columns: ``rows``; one per entry of ``sums``, where the condition holds; ``valued``
+    (rows with a non-null ``value``), ``above_zero``, ``total`` and ``quantile``: the smallest value that at least
+    ``share[0] / share[1]`` of them don't exceed, exactly. The rows are first counted by key and value; all levels are then
+    made from these counts, so a level's size does not matter, and a window holds no more than one row per different value.
+    """
+    part, whole = share
+    counted = df.select(*keys, value.alias("_value"), *(F.coalesce(when, F.lit(False)).cast("long").alias(name) for name, when in sums.items()))
+    counted = counted.groupBy(*keys, "_value").agg(F.count(F.lit(1)).alias("_n"), *(F.sum(name).alias(name) for name in sums))
+    nothing = [F.lit(None).cast(df.schema[key].dataType) for key in keys]
+    alone = [[F.col(key) if key == one else empty for key, empty in zip(keys, nothing, strict=True)] for one in keys]
+    levels = [[F.col(key) for key in keys], *(alone if len(keys) > 1 else []), nothing]
+    level = F.explode(
+        F.array(*(F.struct(F.lit(i).alias("_level"), *(c.alias(key) for c, key in zip(one, keys, strict=True))) for i, one in enumerate(levels)))
+    )
+    group = ["_level", *keys]
+    spread_out = counted.select(level.alias("_at"), "_value", "_n", *sums).select("_at.*", "_value", "_n", *sums)
+    spread_out = spread_out.groupBy(*group, "_value").agg(*(F.sum(name).alias(name) for name in ("_n", *sums)))
+    valued = F.when(F.col("_value").isNotNull(), F.col("_n"))
+    same = Window.partitionBy(*group)
+    upto = F.sum(valued).over(same.orderBy(F.col("_value").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0))
+    reached = spread_out.withColumn("_reached", upto * whole >= F.sum(valued).over(same) * part)
+    return (
+        reached.groupBy(*group)
+        .agg(
+            F.sum("_n").alias("rows"),
+            *(F.sum(name).alias(name) for name in sums),
+            F.coalesce(F.sum(valued), F.lit(0)).alias("valued"),
+            F.coalesce(F.sum(F.when(F.col("_value") > 0, F.col("_n"))), F.lit(0)).alias("above_zero"),
+            F.sum(F.col("_value") * F.col("_n")).alias("total"),
+            F.min(F.when(F.col("_reached"), F.col("_value"))).alias("quantile"),
+        )
+        .drop("_level")
+    )

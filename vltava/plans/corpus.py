@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vltava.functions import dates
+from vltava.functions import text as tx
 from vltava.operators import corpus, sequence, text
 from vltava.plans.tables import table
 
@@ -366,3 +367,30 @@ WITH g AS (
 SELECT f.seq, f.title, f.content, f.category, f.image_count, f.date_published, l.comments, g.copies
 FROM g JOIN articles f ON f.seq = g.first_seq JOIN articles l ON l.seq = g.last_seq
 """
+
+
+def monthly_trending_words(spark: SparkSession, data_dir: str, k: int = 10, min_len: int = 6) -> DataFrame:
+    """What each month's news was about: the long words whose share of articles rose most against the twelve months before."""
+    words = F.filter(tx.tokens(F.col("content"), "strip_punct"), lambda word: F.length(word) >= min_len)
+    return corpus.rising_words(articles(spark, data_dir), dates.published_local("date_published"), words, k)
+
+
+MONTHLY_TRENDING_WORDS_SQL = f"""
+WITH d AS (
+  SELECT CAST(year(published_local) * 12 + month(published_local) - 1 AS BIGINT) AS m, seq, {_sql_tokens(_SQL_STRIP)} AS words
+  FROM ({_SQL_PARSED}) WHERE published_local IS NOT NULL
+),
+t AS (SELECT m, count(*) AS n FROM d GROUP BY m),
+w AS (SELECT m, word, count(DISTINCT seq) AS c FROM (SELECT m, seq, unnest(words) AS word FROM d) WHERE length(word) >= 6 GROUP BY m, word),
+p AS (SELECT a.m, sum(b.n) AS n FROM t a JOIN t b ON b.m BETWEEN a.m - 12 AND a.m - 1 GROUP BY a.m),
+q AS (SELECT a.m, a.word, sum(b.c) AS c FROM w a JOIN w b ON b.word = a.word AND b.m BETWEEN a.m - 12 AND a.m - 1 GROUP BY a.m, a.word),
+r AS (
+  SELECT w.m, w.word, w.c, t.n, coalesce(q.c, 0) AS pc, p.n AS pn,
+         row_number() OVER (PARTITION BY w.m ORDER BY w.c * p.n - coalesce(q.c, 0) * t.n DESC, w.word) AS rank
+  FROM w JOIN t ON t.m = w.m JOIN p ON p.m = w.m LEFT JOIN q ON q.m = w.m AND q.word = w.word
+  WHERE w.c * p.n > coalesce(q.c, 0) * t.n
+)
+SELECT printf('%04d-%02d', m // 12, m % 12 + 1) AS month, CAST(rank AS INT) AS rank, word, CAST(c AS BIGINT) AS articles,
+       CAST(c AS DOUBLE) / n AS share, CAST(pc AS DOUBLE) / CAST(pn AS DOUBLE) AS previous_share
+FROM r WHERE rank <= 10
+"""

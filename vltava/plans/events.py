@@ -113,3 +113,21 @@ def bounded_first_buyers(
     names = jobs.first_seen(pairs, "name", ts="user_ts", salt_by="user_event_id")
     streams.run(streams.stream_to_files(names, f"{out}/rows", f"{out}/checkpoint"))
     return spark.read.schema(names.schema).parquet(f"{out}/rows")
+
+
+def sign_ins_without_order(
+    spark: SparkSession, data_dir: str, upper: str = "5 minutes", delay: str = "1 second",
+    source: DataFrame | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Each sign-in that no order of the same user followed within five minutes, committed exactly once.
+
+    A sign-in is reported when the watermark shows that no order in time can still come, so the last ones wait.
+    """
+    out = out or new_output(spark, "sign_ins_without_order")
+    events = source if source is not None else streams.watch_table(spark, data_dir, "app_events")
+    users = events.where(F.col("kind") == "user").select("event_id", "uid", "name", "ts")
+    orders = events.where(F.col("kind") == "order").select(F.col("uid").alias("order_uid"), F.col("ts").alias("order_ts"))
+    alone = jobs.stream_without_match(users, orders, "uid", "order_uid", "ts", "order_ts", upper, delay)
+    streams.run(streams.stream_to_files(alone, f"{out}/rows", f"{out}/checkpoint"))
+    return spark.read.schema(alone.schema).parquet(f"{out}/rows")

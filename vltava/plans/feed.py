@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vltava.functions import articles as art
+from vltava.functions import dates
 from vltava.functions import text as tx
 from vltava.operators import corpus, sequence
 from vltava.plans.tables import table
@@ -52,11 +53,39 @@ def decode_article_feed(
 def feed_article_view(
     spark: SparkSession, data_dir: str, source: DataFrame | None = None, out: str | None = None
 ) -> DataFrame:
-    """Title, comments and arrival time of every decoded message; each trigger emits only its new rows."""
+    """Title, comments and arrival time of every decoded message; each trigger prints and stores its new rows."""
     out = out or new_output(spark, "feed_article_view")
     view = corpus.article_feed(decoded_feed(spark, data_dir, source), keep=("partition", "offset"))
-    streams.run(streams.stream_to_files(view, f"{out}/rows", f"{out}/checkpoint"))
-    return _read_back(spark, f"{out}/rows", view)
+    streams.run(streams.stream_batches(view, streams.batch_printer(spark, f"{out}/rows"), f"{out}/checkpoint"))
+    return streams.read_batches(spark, f"{out}/rows", like=view).select(view.columns)
+
+
+def ingest_article_feed(
+    spark: SparkSession, data_dir: str, source: DataFrame | None = None, out: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Land the topic in an article table partitioned by the written year of publication, each article once.
+
+    Messages with the same six fields are one article, however far apart they arrive. Messages that are not one JSON
+    object go to ``out/quarantine`` with their partition, offset and text. Both sinks resume from their checkpoints.
+    """
+    out = out or new_output(spark, "ingest_article_feed")
+    raw = source if source is not None else feed_stream(spark, data_dir, max_files_per_trigger)
+    parsed = raw.select("partition", "offset", "value", art.parse_article_json(F.col("value")).alias("parsed"))
+    good = F.coalesce(art.is_json_object(F.col("parsed")), F.lit(False))
+    fields = parsed.where(good).select("partition", "offset", *art.article_columns(F.col("value"), F.col("parsed")))
+    message = fields.withColumn("message", F.struct("partition", "offset"))
+    articles = jobs.distinct_rows(message, art.ARTICLE_FIELDS, salt_by="message").withColumn(
+        "published_year", F.year(dates.published_local("date_published"))
+    )
+    refused = parsed.where(~good).select("partition", "offset", "value")
+    queries = [
+        streams.stream_to_files(articles, f"{out}/articles", f"{out}/checkpoints/articles", partition_by=["published_year"]),
+        streams.stream_to_files(refused, f"{out}/quarantine", f"{out}/checkpoints/quarantine"),
+    ]
+    for query in queries:
+        streams.run(query)
+    return _read_back(spark, f"{out}/articles", articles)
 
 
 HIGH_COMMENT_SCHEMA = "partition int, offset bigint, title string, comments int"

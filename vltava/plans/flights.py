@@ -1,17 +1,18 @@
 """Flight-delay classification and unit-price regression jobs (``flights``, ``part``).
 
-Flights are prepared once (typed, labelled, uncancelled, complete), split by a seeded hash of each source
-row's position in its file, and encoded by one feature pipeline fitted on the training rows. The encoded rows
+Flights are prepared once (typed, labelled, uncancelled, complete), split by a seeded hash of each row's content and its
+number among identical rows, and encoded by one feature pipeline fitted on the training rows. The encoded rows
 are written to the work folder and both classifiers read them from there.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vltava.operators import ml
+from vltava.operators import ml, tables
 from vltava.operators.partitioning import spread
 from vltava.plans.tables import table
 from vltava.session import new_output
@@ -128,6 +129,57 @@ def flight_delay_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.compare_accuracy(models, test, LABEL)
 
 
+def score_next_year_flights(spark: SparkSession, data_dir: str, max_iter: int = 20, out: str | None = None) -> DataFrame:
+    """Predict the delays of the latest year with a model of the years before it, stored and read back.
+
+    The model, stored under ``out/model``, holds the encodings too; carriers and airports that it has not seen share one
+    level of their own. Only rows of earlier years reach it.
+    """
+    out = out or new_output(spark, "score_next_year_flights")
+    spread(prepare_flight_labels(spark, data_dir)).write.parquet(f"{out}/prepared")
+    prepared = spark.read.parquet(f"{out}/prepared")
+    latest = prepared.agg(F.max("Year")).first()[0]
+    past = prepared.where(F.col("Year") < latest) if latest is not None else prepared
+    _require_rows(past, "prepared flights of earlier years")
+    encoder = ml.feature_pipeline(NUMERIC, CATEGORICAL).fit(past)
+    encoder.transform(past).select(LABEL, "features").write.parquet(f"{out}/encoded")
+    model = ml.fit_logistic(spark.read.parquet(f"{out}/encoded"), LABEL, max_iter)
+    PipelineModel([*encoder.stages, model]).write().save(f"{out}/model")
+    return ml.predict(PipelineModel.load(f"{out}/model"), prepared.where(F.col("Year") == latest), PREPARED)
+
+
+def punctuality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Punctuality by carrier and departure airport, per carrier, per airport and overall; null stands for all.
+
+    The delay figures are of flights that were not cancelled and have an arrival delay.
+    """
+    flights = table(spark, data_dir, "flights").select(
+        F.col("UniqueCarrier").alias("carrier"), F.col("Origin").alias("origin"), "Cancelled", "Diverted", "ArrDelay"
+    )
+    delay = F.when(F.col("Cancelled") == 0, F.col("ArrDelay").try_cast("double"))
+    sums = {"cancelled": F.col("Cancelled") == 1, "diverted": F.col("Diverted") == 1}
+    return tables.totals_by_level(flights, ["carrier", "origin"], sums, delay).select(
+        "carrier", "origin", F.col("rows").alias("flights"), "cancelled", "diverted", F.col("valued").alias("arrived"),
+        F.when(F.col("valued") > 0, F.col("above_zero") / F.col("valued")).alias("delayed_share"),
+        F.when(F.col("valued") > 0, F.col("total") / F.col("valued")).alias("mean_delay"),
+        F.col("quantile").alias("p90_delay"),
+    )
+
+
+PUNCTUALITY_REPORT_SQL = """
+WITH f AS (
+  SELECT UniqueCarrier AS carrier, Origin AS origin, Cancelled, Diverted,
+         CASE WHEN Cancelled = 0 THEN TRY_CAST(ArrDelay AS DOUBLE) END AS delay
+  FROM flights
+)
+SELECT carrier, origin, CAST(count(*) AS BIGINT) AS flights, CAST(count(*) FILTER (WHERE Cancelled = 1) AS BIGINT) AS cancelled,
+       CAST(count(*) FILTER (WHERE Diverted = 1) AS BIGINT) AS diverted, CAST(count(delay) AS BIGINT) AS arrived,
+       CAST(count(*) FILTER (WHERE delay > 0) AS DOUBLE) / nullif(count(delay), 0) AS delayed_share, avg(delay) AS mean_delay,
+       list_sort(list(delay) FILTER (WHERE delay IS NOT NULL))[CAST((9 * count(delay) + 9) // 10 AS BIGINT)] AS p90_delay
+FROM f GROUP BY GROUPING SETS ((carrier, origin), (carrier), (origin), ())
+"""
+
+
 def unit_price_tree(spark: SparkSession, data_dir: str, seed: int = 42, max_depth: int = 5) -> DataFrame:
     """Regression tree for unit price from two numeric features; predictions for held-out rows."""
     part = table(spark, data_dir, "part").select(

@@ -243,3 +243,32 @@ e AS (
 )
 SELECT anchor_id, edge_id, type, direction, node_id, labels, name, title FROM e JOIN a USING (anchor_id) JOIN graph_nodes USING (node_id)
 """
+
+
+def introduction_steps(spark: SparkSession, data_dir: str, name: str = "Tobiáš Merin", out: str | None = None) -> DataFrame:
+    """For every person the fewest introductions, from contact to contact, that lead there from a person called ``name``.
+
+    The persons of that name have 0 steps, and those whom no chain of contacts reaches have none.
+    """
+    nodes, edges = _graph(spark, data_dir)
+    persons = graph.with_label(nodes, graph.PERSON).select("node_id", "name")
+    contacts = edges.where(F.col("type") == graph.HAS_CONTACT)
+    start = persons.where(F.col("name") == name)
+    found = graph.fewest_steps(persons, contacts, start, out or new_output(spark, "introduction_steps"))
+    return persons.join(found, "node_id", "left").select("node_id", "name", "steps")
+
+
+INTRODUCTION_STEPS_SQL = f"""
+WITH RECURSIVE
+c AS (
+  SELECT DISTINCT src, dst FROM graph_edges
+  WHERE type = 'HAS_CONTACT' AND src IN (SELECT node_id FROM {_SQL_PERSONS}) AND dst IN (SELECT node_id FROM {_SQL_PERSONS})
+),
+r AS (
+  SELECT node_id, 0 AS steps FROM {_SQL_PERSONS} WHERE name = 'Tobiáš Merin'
+  UNION
+  SELECT c.dst, r.steps + 1 FROM r JOIN c ON c.src = r.node_id WHERE r.steps < 40
+)
+SELECT p.node_id, p.name, CAST(min(r.steps) AS INT) AS steps
+FROM {_SQL_PERSONS} p LEFT JOIN r ON r.node_id = p.node_id GROUP BY p.node_id, p.name
+"""

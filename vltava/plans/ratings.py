@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vltava.operators import sequence, tables
+from vltava.operators import recommend, sequence, tables
 from vltava.plans.tables import table
 from vltava.session import new_output
 
@@ -123,3 +126,38 @@ SELECT user_id, CAST(count(*) AS BIGINT) AS ratings, to_timestamp(min(unix_time)
        to_timestamp(max(unix_time)) AS last_rated, (max(unix_time) - min(unix_time)) / 86400.0 AS span_days
 FROM ratings GROUP BY user_id
 """
+
+
+def rating_model_folds(spark: SparkSession, data_dir: str, k: int = 5, out: str | None = None) -> DataFrame:
+    """Error of the rating model on each of ``k`` consecutive blocks of the ratings, trained on the others.
+
+    ``baseline_rmse`` is the error of always predicting the mean training rating. Only the training rows of a fold reach
+    its model, which is stored under ``out/fold_<number>``.
+    """
+    out = out or new_output(spark, "rating_model_folds")
+    ratings = table(spark, data_dir, "ratings").select("line_no", "user_id", "item_id", "rating")
+    sequence.contiguous_folds(ratings, "line_no", k=k).where(F.col("rating").isNotNull()).write.parquet(f"{out}/folded")
+    folded = spark.read.parquet(f"{out}/folded")
+    error = lambda expected: F.sqrt(F.avg(F.pow(F.col("rating") - expected, F.lit(2))))
+
+    def tested(fold: int) -> DataFrame:
+        train, test = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
+        model = recommend.fit_ratings(train, f"{out}/fold_{fold}")
+        return recommend.predict_ratings(model, test).agg(
+            F.lit(fold).alias("fold"),
+            F.lit(train.count()).alias("train_rows"),
+            F.count(F.lit(1)).alias("test_rows"),
+            error(F.lit(model.mean)).alias("baseline_rmse"),
+            error(F.col("predicted")).alias("rmse"),
+        )
+
+    with ThreadPoolExecutor(k) as pool:  # the folds' jobs share the cluster
+        return reduce(DataFrame.union, pool.map(tested, range(1, k + 1)))
+
+
+def recommend_items(spark: SparkSession, data_dir: str, k: int = 10, out: str | None = None) -> DataFrame:
+    """The ``k`` named titles that each user has no row for and is expected to rate highest, by a model of all ratings."""
+    ratings, titles = table(spark, data_dir, "ratings"), table(spark, data_dir, "titles")
+    model = recommend.fit_ratings(ratings, out or new_output(spark, "recommend_items"))
+    found = recommend.recommend(model, ratings, titles, k)
+    return found.join(titles.select("item_id", "name"), "item_id").select("user_id", "rank", "item_id", "name", "predicted")

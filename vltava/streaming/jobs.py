@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vltava.functions import dates
 from vltava.functions import text as tx
-from vltava.operators.tables import interval_buckets
+from vltava.operators.tables import interval_buckets, seconds
 from vltava.session import ship_package
 
 
@@ -135,6 +135,42 @@ def stream_interval_join(
     return lw.join(rw, on=cond, how="inner").drop("_lb", "_rb")
 
 
+def stream_without_match(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, left_ts: str, right_ts: str,
+    upper: str = "5 minutes", delay: str = "1 second",
+) -> DataFrame:
+    """Rows of ``left`` that no row of ``right`` with the same key follows within ``upper``, both ends inclusive.
+
+    Each is emitted once, when the watermarks of both streams show that no match can come any more. Copies of a row of
+    ``left`` count once; they are remembered until the watermark passes their time, after which a further copy is late. The
+    join key holds a time bucket as wide as ``upper``, so a hot key is spread; a row of ``right`` is put in its own bucket and
+    the one before, and a row of ``left`` looks into one.
+    """
+    width = seconds(upper) * 1_000_000
+    bucket = lambda ts: F.floor(F.unix_micros(F.col(ts)) / width)
+    once = left.withWatermark(left_ts, delay).dropDuplicates(left.columns).withColumn("_lb", bucket(left_ts))
+    follows = right.select(right_key, right_ts).withWatermark(right_ts, delay)
+    follows = follows.withColumn("_rb", F.explode(F.array(bucket(right_ts) - 1, bucket(right_ts))))
+    cond = (
+        (F.col(left_key) == F.col(right_key))
+        & (F.col("_lb") == F.col("_rb"))
+        & (F.col(right_ts) >= F.col(left_ts))
+        & (F.col(right_ts) <= F.col(left_ts) + F.expr(f"INTERVAL {upper}"))
+    )
+    return once.join(follows, cond, "left_outer").where(F.col(right_ts).isNull()).select(*left.columns)
+
+
+def distinct_rows(stream: DataFrame, columns: Sequence[str], salt_by: str, salt_buckets: int = 16) -> DataFrame:
+    """Each different combination of ``columns`` once over the life of the stream; null equals null.
+
+    The state holds a 256-bit digest of each combination, not its text, and never expires. Copies are first dropped
+    within ``salt_buckets`` shares of the rows, dealt by ``salt_by``, so a row repeated very often is handled by many tasks.
+    """
+    digest = F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+    keyed = stream.select(*columns, digest.alias("_digest"), F.pmod(F.xxhash64(salt_by), F.lit(salt_buckets)).alias("_salt"))
+    return keyed.dropDuplicates(["_digest", "_salt"]).dropDuplicates(["_digest"]).drop("_digest", "_salt")
+
+
 # Ordered check across micro-batches -----------------------------------------------------------------------------
 
 _STATE_SCHEMA = "has_last boolean, last_seq long, last_at timestamp, last_local string"

@@ -8,6 +8,7 @@ plain column expressions.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -47,6 +48,13 @@ EXTRACTED_SCHEMA = (
 )
 
 
+def _whole(text: str) -> int:
+    """The number written in ``text``: decimal digits with an optional sign, and white space around them."""
+    if not re.fullmatch(r"\s*[+-]?[0-9]+\s*", text):
+        raise ValueError(text)
+    return int(text)
+
+
 def extract_fields(doc: H.Element, rules: ArticleRules = ArticleRules()) -> dict:
     """The six article fields of one parsed page, plus ``error`` (null when extraction succeeded)."""
     h1 = doc.find(rules.title_tag)
@@ -74,7 +82,7 @@ def extract_fields(doc: H.Element, rules: ArticleRules = ArticleRules()) -> dict
     if gallery is not None:
         count = gallery.find(rules.gallery_count_tag)
         try:
-            image_count = int(count.text()) if count is not None else None
+            image_count = _whole(count.text()) if count is not None else None
             if count is None:
                 error = "gallery without a count"
         except ValueError:
@@ -91,7 +99,7 @@ def extract_fields(doc: H.Element, rules: ArticleRules = ArticleRules()) -> dict
             break
     if holder is not None:
         try:
-            comments = int(holder.text().split()[0][1:])
+            comments = _whole(holder.text().split()[0][1:])
         except (IndexError, ValueError):
             comments = None
             error = error or "comment count is not an integer"

@@ -37,6 +37,7 @@ def test_defaults_and_errors():
     assert (bare["content"], bare["category"], bare["image_count"], bare["date_published"], bare["comments"]) == ("", None, 0, None, 0)
     assert fields('<div class="more-gallery">no count</div>')["error"] is not None
     assert fields('<div class="more-gallery"><b>many</b></div>')["error"] is not None
+    assert fields('<div class="more-gallery"><b>1_0</b></div>')["error"] is not None
     assert fields('<li class="community-discusion"><span>(žádné)</span></li>')["error"] is not None
 
 

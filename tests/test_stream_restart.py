@@ -44,9 +44,12 @@ def _violations(spark, flag):
     rows = [(0, i, f"t{i}", d) for i, d in enumerate(days, 1)]
     for n, chunk in enumerate([rows[:2], rows[2:4], rows[4:]]):
         _drop(spark, chunk, schema, src, f"f{n}")
-        flagged = jobs.stream_order_violations(_source(spark, src, schema), flag=flag)
-        streams.run(streams.stream_to_files(flagged, f"{out}/rows", f"{out}/cp"))
-    return [r["title"] for r in spark.read.parquet(f"{out}/rows").collect()]
+        find = jobs.order_check(spark, out, flag=flag)
+        streams.run(streams.stream_batches(_source(spark, src, schema), find, f"{out}/cp"))
+        # A batch that is run again after a failure changes nothing, and neither does a message delivered again.
+        find(spark.createDataFrame(chunk + chunk[-1:], schema), n)
+    found = jobs.read_order_check(spark, out, f"{schema}, previous_date string")
+    return [r["title"] for r in found.collect()]
 
 
 def test_order_check_across_batches_and_restarts(spark):

@@ -110,13 +110,9 @@ def out_of_order_articles(
 ) -> DataFrame:
     """Messages dated earlier than the previous decoded message of their partition, across micro-batches."""
     out = out or new_output(spark, "out_of_order_articles")
-    # A partition's rows of one micro-batch are ordered in one task; ``max_files_per_trigger`` (or the topic's
-    # ``maxOffsetsPerTrigger``) bounds that work, and the keyed state carries the order across micro-batches.
-    flagged = jobs.stream_order_violations(
-        decoded_feed(spark, data_dir, source, max_files_per_trigger), flag=flag
-    )
-    streams.run(streams.stream_to_csv(flagged, f"{out}/rows", f"{out}/checkpoint"))
-    return streams.read_csv_sink(spark, f"{out}/rows", VIOLATION_SCHEMA)
+    decoded = decoded_feed(spark, data_dir, source, max_files_per_trigger)
+    streams.run(streams.stream_batches(decoded, jobs.order_check(spark, out, flag=flag), f"{out}/checkpoint"))
+    return jobs.read_order_check(spark, out, VIOLATION_SCHEMA)
 
 
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, articles bigint, keyword_articles bigint"
@@ -174,12 +170,12 @@ def article_monitor(
     landed = spark.readStream.schema(decoded.schema).parquet(f"{out}/landing")
     view = corpus.article_feed(landed, keep=("partition", "offset"))
     alerts = corpus.above_threshold(landed, "comments", threshold, keep=("partition", "offset"))
-    order = jobs.stream_order_violations(landed)
+    order = jobs.order_check(spark, f"{out}/order_violations")
     windows = jobs.sliding_keyword_counts(landed.withWatermark("arrived_at", "3 seconds"), "content", keyword)
     queries = [
         streams.stream_to_files(view, f"{out}/feed_view", f"{out}/checkpoints/feed_view"),
         streams.stream_to_csv(alerts, f"{out}/high_comments", f"{out}/checkpoints/high_comments"),
-        streams.stream_to_csv(order, f"{out}/order_violations", f"{out}/checkpoints/order_violations"),
+        streams.stream_batches(landed, order, f"{out}/checkpoints/order_violations"),
         streams.stream_to_csv(windows, f"{out}/keyword_windows", f"{out}/checkpoints/keyword_windows"),
     ]
     for q in queries:
@@ -187,7 +183,7 @@ def article_monitor(
     parts = [
         spark.read.schema(view.schema).parquet(f"{out}/feed_view").select(F.lit("feed_view").alias("output")),
         streams.read_csv_sink(spark, f"{out}/high_comments", HIGH_COMMENT_SCHEMA).select(F.lit("high_comments").alias("output")),
-        streams.read_csv_sink(spark, f"{out}/order_violations", VIOLATION_SCHEMA).select(F.lit("order_violations").alias("output")),
+        jobs.read_order_check(spark, f"{out}/order_violations", VIOLATION_SCHEMA).select(F.lit("order_violations").alias("output")),
         streams.read_csv_sink(spark, f"{out}/keyword_windows", WINDOW_SCHEMA).select(F.lit("keyword_windows").alias("output")),
     ]
     union = parts[0]

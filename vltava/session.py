@@ -62,7 +62,7 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``vltava`` importable by Python workers: zip the package once per application and add it.
 
-    Only the operators that run Python inside tasks (page parsing and keyed stream state) need this.
+    Only the operators that run Python inside tasks (page parsing, scoring items and corpus operators) need this.
     """
     import os
     import shutil

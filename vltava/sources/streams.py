@@ -168,7 +168,7 @@ def stream_batches(
         return _trigger(writer, once, processing_time).start()
 
 
-def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
+def batch_writer(path: str, fmt: str = "parquet", options: dict | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` handler that writes each micro-batch once, to ``batch_id=N/attempt=<id>``.
 
     Nothing is overwritten or deleted: a batch replayed after a failure writes a second attempt folder beside
@@ -176,12 +176,14 @@ def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int],
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.format(fmt).save(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        batch.write.format(fmt).options(**options or {}).save(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     return handle
 
 
-def read_batches(spark: SparkSession, path: str, like: DataFrame | None = None, fmt: str = "parquet") -> DataFrame:
+def read_batches(
+    spark: SparkSession, path: str, like: DataFrame | None = None, fmt: str = "parquet", options: dict | None = None
+) -> DataFrame:
     """What ``batch_writer`` wrote, with ``batch_id`` and one finished attempt (the one with the smallest id) per batch.
 
     Attempts are found by the marker that a finished write leaves, so the rows of earlier batches are not read for it.
@@ -194,7 +196,10 @@ def read_batches(spark: SparkSession, path: str, like: DataFrame | None = None,
             raise FileNotFoundError(path)
         return like.sparkSession.createDataFrame([], like.schema.add("batch_id", T.LongType()))
     chosen = {attempt.rpartition("/")[0]: attempt for attempt in reversed(finished)}
-    return spark.read.format(fmt).option("basePath", path).load(list(chosen.values())).drop("attempt")
+    reader = spark.read.format(fmt).option("basePath", path).options(**options or {})
+    if like is not None:
+        reader = reader.schema(like.schema)
+    return reader.load(list(chosen.values())).drop("attempt")
 
 
 def print_rows(df: DataFrame) -> None:

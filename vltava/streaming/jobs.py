@@ -6,18 +6,16 @@ its streaming form share one definition.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vltava.functions import dates
 from vltava.functions import text as tx
+from vltava.operators import sequence
 from vltava.operators.tables import interval_buckets, seconds
-from vltava.session import ship_package
+from vltava.sources import streams
+from vltava.sources.files import CSV_READ, CSV_WRITE
 
 
 def with_event_time(stream: DataFrame, ts: str | None = None, delay: str = "3 seconds", out: str = "event_time") -> DataFrame:
@@ -171,67 +169,46 @@ def distinct_rows(stream: DataFrame, columns: Sequence[str], salt_by: str, salt_
     return keyed.dropDuplicates(["_digest", "_salt"]).dropDuplicates(["_digest"]).drop("_digest", "_salt")
 
 
-# Ordered check across micro-batches -----------------------------------------------------------------------------
-
-_STATE_SCHEMA = "has_last boolean, last_seq long, last_at timestamp, last_local string"
-
-
-def _violations_fn(seq: str, flag: str, out_cols: list[str]):
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(seq, kind="stable")
-        if state.exists:
-            has_last, last_seq, last_at, last_local = state.get
-        else:
-            has_last, last_seq, last_at, last_local = False, None, None, None
-        hits = []
-        for rec in rows.itertuples(index=False):
-            cur_seq = getattr(rec, seq)
-            if has_last and last_seq is not None and cur_seq == last_seq:
-                continue  # the same message delivered again
-            cur_at, cur_local = rec.parsed_at, rec.parsed_local
-            cur_ok = cur_at is not None and not pd.isna(cur_at)
-            prev_ok = has_last and last_at is not None and not pd.isna(last_at)
-            if cur_ok and prev_ok and ((cur_at < last_at) if flag == "earlier" else (cur_at > last_at)):
-                hits.append(tuple(getattr(rec, c) for c in out_cols[:-2]) + (cur_local, last_local))
-            has_last, last_seq = True, cur_seq
-            last_at, last_local = (cur_at if cur_ok else None), (cur_local if cur_ok else None)
-        state.update((has_last, int(last_seq) if last_seq is not None else None, last_at, last_local))
-        yield pd.DataFrame(hits, columns=out_cols)
-
-    return fn
-
-
-def stream_order_violations(
-    stream: DataFrame,
+def order_check(
+    spark: SparkSession,
+    path: str,
     seq: str = "offset",
     date: str = "date_published",
     by: Sequence[str] = ("partition",),
     flag: str = "earlier",
     keep: Sequence[str] = ("partition", "offset", "title"),
     display: str = "yyyy/MM/dd HH:mm",
-) -> DataFrame:
-    """Rows dated earlier (or later) than the previous row of their key, across micro-batches and restarts.
-
-    The state per key is the last ``seq`` with its parsed instant and written local time; within a trigger a
-    key's rows are sorted by ``seq``. Each key must deliver ``seq`` in increasing order across triggers, as a
-    topic partition does; a replayed micro-batch restarts from the state of the batch before it. Dates are parsed by column expressions before the keyed stage, so Python
-    only compares instants. Same rules as ``vltava.operators.sequence.order_violations``.
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` handler that finds rows dated earlier (or later) than the previous row of their key.
+
+    Each micro-batch is checked as a table (``vltava.operators.sequence.order_violations``), so a key with very many rows
+    is ordered by many tasks. The last row of every key so far is stored with the batch, under ``path/last``, and stands before
+    the next one's rows; a batch that is run again starts from the same rows. Violations go to semicolon-delimited files
+    under ``path/rows`` (see ``read_order_check``). Each key must deliver ``seq`` in increasing order across
+    triggers, as a topic partition does; a message delivered again counts once.
     """
     if flag not in ("earlier", "later"):
         raise ValueError("flag must be 'earlier' or 'later'")
-    ship_package(stream.sparkSession)
-    keep = list(keep)
-    prepared = stream.select(
-        *dict.fromkeys([*by, seq, *keep]),
-        dates.published_at(F.col(date)).alias("parsed_at"),
-        dates.format_local(dates.published_local(F.col(date)), display).alias("parsed_local"),
-    )
-    fields = {f.name: f.dataType for f in prepared.schema.fields}
-    out_cols = [*keep, "date_published", "previous_date"]
-    out_schema = T.StructType(
-        [T.StructField(c, fields[c]) for c in keep]
-        + [T.StructField("date_published", T.StringType()), T.StructField("previous_date", T.StringType())]
-    )
-    return prepared.groupBy(*by).applyInPandasWithState(
-        _violations_fn(seq, flag, out_cols), out_schema, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    save_rows = streams.batch_writer(f"{path}/rows", "csv", {**CSV_WRITE, "sep": ";"})
+    save_last = streams.batch_writer(f"{path}/last")
+    columns = list(dict.fromkeys([*by, seq, *keep, date]))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*columns).persist()
+        before = streams.read_batches(spark, f"{path}/last", like=rows).where(F.col("batch_id") < batch_id)
+        latest = before.agg(F.max("batch_id")).first()[0]
+        carried = before.where(F.col("batch_id") == latest).select(*columns, F.lit(False).alias("_new"))
+        both = rows.withColumn("_new", F.lit(True)).union(carried).dropDuplicates([*by, seq])
+        found = sequence.order_violations(both, seq, date, flag, by, display=display).where("_new")
+        save_rows(found.select(*keep, "date_published", "previous_date"), batch_id)
+        last = both.groupBy(*by).agg(F.max_by(F.struct(*columns), seq).alias("_last"))
+        save_last(last.select("_last.*"), batch_id)
+        rows.unpersist()
+
+    return handle
+
+
+def read_order_check(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The violations that ``order_check`` has written, with the columns of ``schema``."""
+    like = spark.createDataFrame([], schema)
+    return streams.read_batches(spark, f"{path}/rows", like, "csv", {**CSV_READ, "sep": ";"}).select(like.columns)

@@ -27,6 +27,7 @@ JOBS = [
     ("order_violations_batch", corpus.ORDER_VIOLATIONS_BATCH_SQL),
     ("category_comment_stats", corpus.CATEGORY_COMMENT_STATS_SQL),
     ("monthly_trending_words", corpus.MONTHLY_TRENDING_WORDS_SQL),
+    ("article_keywords", corpus.ARTICLE_KEYWORDS_SQL),
     ("category_month_counts", corpus.CATEGORY_MONTH_COUNTS_SQL),
     ("deduplicated_articles", corpus.DEDUPLICATED_ARTICLES_SQL),
 ]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vltava.functions import text as tx
@@ -134,3 +134,18 @@ def top_title_words_of_year(df: DataFrame, year: int = 2021, k: int = 5, local:
     rows = df.where(F.year(local) == year)
     return top_words(rows, "title", k=k, mode="whitespace")
 
+
+
+def keywords(df: DataFrame, key: str, words: Column, k: int = 5, least: int = 3) -> DataFrame:
+    """The ``k`` words that set each row apart most: ``key, rank, word, count, articles, score``.
+
+    The score of a word is how often the row holds it, times the logarithm of all rows over those that hold it
+    (``articles``). Words in fewer than ``least`` rows, and those in every row, are left out; scores equal to nine decimals go to
+    the word first in code-point order. ``key`` must be unique. Texts are read once per use and never shuffled, only counts.
+    """
+    rows = df.count()
+    used = df.select(key, F.explode(words).alias("word")).groupBy(key, "word").agg(F.count(F.lit(1)).alias("count"))
+    known = used.groupBy("word").agg(F.count(F.lit(1)).alias("articles")).where((F.col("articles") >= least) & (F.col("articles") < rows))
+    scored = used.join(known, "word").withColumn("score", F.col("count") * F.log(F.lit(float(rows)) / F.col("articles")))
+    order = Window.partitionBy(key).orderBy(F.round("score", 9).desc(), "word")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(key, "rank", "word", "count", "articles", "score")

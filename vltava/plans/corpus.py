@@ -394,3 +394,20 @@ SELECT printf('%04d-%02d', m // 12, m % 12 + 1) AS month, CAST(rank AS INT) AS r
        CAST(c AS DOUBLE) / n AS share, CAST(pc AS DOUBLE) / CAST(pn AS DOUBLE) AS previous_share
 FROM r WHERE rank <= 10
 """
+
+
+def article_keywords(spark: SparkSession, data_dir: str, k: int = 5, min_articles: int = 3, min_len: int = 6) -> DataFrame:
+    """The five long words that set each article apart most from the rest of the corpus."""
+    words = F.filter(tx.tokens(F.col("content"), "strip_punct"), lambda word: F.length(word) >= min_len)
+    return text.keywords(articles(spark, data_dir), "seq", words, k, min_articles)
+
+
+ARTICLE_KEYWORDS_SQL = f"""
+WITH w AS (SELECT seq, unnest({_sql_tokens(_SQL_STRIP)}) AS word FROM articles),
+c AS (SELECT seq, word, count(*) AS count FROM w WHERE length(word) >= 6 GROUP BY seq, word),
+d AS (SELECT word, count(*) AS articles FROM c GROUP BY word HAVING count(*) >= 3),
+s AS (SELECT seq, word, count, articles, count * ln(CAST((SELECT count(*) FROM articles) AS DOUBLE) / articles) AS score FROM c JOIN d USING (word))
+SELECT seq, CAST(rank AS INT) AS rank, word, CAST(count AS BIGINT) AS count, CAST(articles AS BIGINT) AS articles, score
+FROM (SELECT *, row_number() OVER (PARTITION BY seq ORDER BY round(score, 9) DESC, word) AS rank FROM s WHERE score > 0)
+WHERE rank <= 5
+"""

@@ -99,3 +99,25 @@ def test_damaged_frames_are_noticed(spark, vocabulary, tmp_path):
         file.write(b"\xff")
     with pyarrow.OSFile(path) as file, pytest.raises(ValueError, match="damaged"):
         list(token_files.read_frames(file))
+
+
+def test_round_trip_in_one_pass(spark, ranks):
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "id int, text string")
+    both = rows.select("id", bpe.encode(spark, F.col("text"), ranks).alias("ids"), bpe.round_trip(spark, F.col("text"), ranks).alias("both"))
+    found = both.orderBy("id").collect()
+    assert [(r.both.ids, r.both.text) for r in found] == [(r.ids, t or "") for r, t in zip(found, TEXTS, strict=True)]
+    assert rows.limit(0).select(bpe.round_trip(spark, F.col("text"), ranks)).count() == 0
+
+
+def test_encoder_forgets_chunks_beyond_its_room(ranks, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 2000)
+    with open(ranks, "rb") as file:
+        ids = read_ranks(file.read())
+    small, sizes = bpe.Encoder(ids), []
+    texts = random_texts(200)
+    whole = bpe.Encoder(ids)
+    whole.room = 1 << 30
+    for text in texts:
+        assert small.encode(text) == whole.encode(text)
+        sizes.append(len(small))
+    assert max(sizes) < 60 < len(whole)

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from vltava.llm.merges import CHUNK_START, PIECES, Merges, read_ranks
 from vltava.session import ship_package
 
-MAX_CHUNKS = 500_000
+REMEMBERED_BYTES = 48 << 20  # for the ids of chunks, in each Python worker
+ENTRY_BYTES = 200  # what an entry takes beside its characters and ids
 
 
 class Transducer:
@@ -85,19 +86,23 @@ class Encoder(dict):
 
     def __init__(self, ids: dict[bytes, int]):
         self.transducer = Transducer(ids)
+        self.room = REMEMBERED_BYTES
 
     def __missing__(self, chunk: str) -> bytes:
         ids = array("I")
         for piece in PIECES.findall(chunk):
             ids.extend(self.transducer.encode(piece.encode()))
+        found = ids.tobytes()
         if len(chunk) < 64:
-            self[chunk] = ids.tobytes()
-        return ids.tobytes()
+            self[chunk] = found
+            self.room -= ENTRY_BYTES + len(chunk) + len(found)
+        return found
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if len(self) > MAX_CHUNKS:
+        if self.room < 0:
             self.clear()
+            self.room = REMEMBERED_BYTES
         return b"".join(map(self.__getitem__, CHUNK_START.split(text)))
 
 
@@ -122,6 +127,10 @@ def decode_stream(ids: Iterable[int], token_bytes: dict[int, bytes], step: int =
     yield decoder.decode(b"", True)
 
 
+def _text(ids: bytes, token_bytes: dict[int, bytes]) -> str:
+    return "".join(decode_stream(array("I", ids), token_bytes))
+
+
 def _vocabulary(spark: SparkSession, path: str):
     ship_package(spark)
     with open(path, "rb") as file:
@@ -151,6 +160,22 @@ def decode(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
     @F.arrow_udf("string")
     def text_of(rows: pa.Array) -> pa.Array:
         token_bytes = _token_bytes(ranks.value)
-        return pa.array(("".join(decode_stream(array("I", row.as_py()), token_bytes)) for row in rows), pa.string())
+        return pa.array((_text(row.as_py(), token_bytes) for row in rows), pa.string())
 
     return text_of(F.coalesce(ids, F.lit(b"")))
+
+
+def round_trip(spark: SparkSession, text: Column, ranks_path: str) -> Column:
+    """A struct of ``ids`` as ``encode`` gives them and ``text`` as ``decode`` makes it of these ids.
+
+    One Python worker for each core does both, where a decoding of encoded rows would take two.
+    """
+    ranks = _vocabulary(spark, ranks_path)
+
+    @F.arrow_udf("ids binary, text string")
+    def both(texts: pa.Array) -> pa.Array:
+        encoder, token_bytes = _encoder(ranks.value), _token_bytes(ranks.value)
+        ids = pa.array((encoder.encode(text.as_py()) for text in texts), pa.binary())
+        return pa.StructArray.from_arrays([ids, pa.array((_text(row.as_py(), token_bytes) for row in ids), pa.string())], ["ids", "text"])
+
+    return both(F.coalesce(text, F.lit("")))

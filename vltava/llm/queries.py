@@ -47,13 +47,12 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode the ids again, and give digests of both for comparison between runs."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     documents = table(spark, data_dir, "documents")
-    encoded = documents.select("doc_id", bpe.encode(spark, F.col("text"), ranks).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decode(spark, F.col("ids"), ranks))
-    return decoded.select(
+    coded = documents.select("doc_id", bpe.round_trip(spark, F.col("text"), ranks).alias("coded"))
+    return coded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

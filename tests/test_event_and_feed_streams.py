@@ -43,6 +43,34 @@ def test_sign_ins_without_order(spark):
         assert _in_batches(spark, events.sign_ins_without_order, cuts, EVENTS, restart)[0] == whole
 
 
+def test_user_visits(spark):
+    draw = random.Random(5)
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    rows = [(i, draw.choice(["user", "order", "other"]), at(draw.randrange(3000)), draw.randrange(20), None, draw.choice([None, 3])) for i in range(900)]
+    rows += [(1000 + i, "order", at(minute), 50, None, 7) for i, minute in enumerate((0, 30, 61))]
+    rows += [(1010, "user", at(100), 51, None, None), (1011, "order", at(130) + dt.timedelta(microseconds=1), 51, None, 2)]
+    rows.sort(key=lambda row: row[2])
+    rows.append((2000, "user", at(4000), 99, None, None))
+    expected, last = [], {}
+    for _, kind, ts, uid, _, amount in rows[:-1]:
+        if kind != "other":
+            if uid not in last or ts - last[uid][2] > dt.timedelta(minutes=30):
+                last[uid] = [uid, ts, ts, 0, 0, 0]
+                expected.append(last[uid])
+            visit = last[uid]
+            visit[2] = ts
+            visit[3] += kind == "user"
+            visit[4] += kind == "order"
+            visit[5] += (amount or 0) * (kind == "order")
+    copies = [row for row in rows for _ in range(1 + (row[0] % 7 == 0))]  # redelivered records
+    names = ("uid", "first_ts", "last_ts", "sign_ins", "orders", "spent")
+    expected = sorted("Row(" + ", ".join(f"{n}={v!r}" for n, v in zip(names, visit, strict=True)) + ")" for visit in expected)
+    assert _in_batches(spark, events.user_visits, [copies], EVENTS, False)[0] == expected
+    cuts = [copies[i : i + 250] for i in range(0, len(copies), 250)]
+    for restart in (False, True):
+        assert _in_batches(spark, events.user_visits, cuts, EVENTS, restart)[0] == expected
+
+
 def test_article_table(spark):
     article = {"title": "Ř", "content": "x", "category": None, "image_count": 1, "date_published": "2024-01-01T00:30:00+01:00", "comments": 2}
     other = article | {"comments": 3}

@@ -9,12 +9,12 @@ twice. Updates return new DataFrames and leave their inputs unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vltava.functions import text as tx
 from vltava.operators.ranking import ranked_top
-from vltava.operators.tables import attach_names, rows_at_extreme
+from vltava.operators.tables import attach_names, rows_at_extreme, split_join
 
 PERSON, MOVIE, ACTOR = "Person", "Movie", "Actor"
 ACTED_IN, HAS_CONTACT, VIEWED = "ACTED_IN", "HAS_CONTACT", "VIEWED"
@@ -92,6 +92,66 @@ def acted_in_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return _typed(edges, ACTED_IN).join(persons, "src", "left_semi").join(movies, "dst", "left_semi")
 
 
+def links_between(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``src, dst`` of the edges between different ``nodes``; parallel edges count once."""
+    links = edges.select("src", "dst").where("src != dst").distinct()
+    return links.join(nodes, links["src"] == nodes["node_id"], "left_semi").join(nodes, links["dst"] == nodes["node_id"], "left_semi")
+
+
+def suggested_links(links: DataFrame, k: int = 10, least: int = 2) -> DataFrame:
+    """Per node the ``k`` nodes to which most of its neighbours lead: ``node_id, rank, suggested_id, introducers``.
+
+    ``links(src, dst)`` are different and lead one way. Nodes that ``src`` leads to already, and those that fewer than
+    ``least`` of its neighbours lead to, are not suggested; ties go to the smaller id. A node with very many links is dealt
+    over several tasks.
+    """
+    first = links.select(F.col("src").alias("node_id"), F.col("dst").alias("via"))
+    second = links.select(F.col("src").alias("via"), F.col("dst").alias("suggested_id"))
+    met = split_join(first, second, "via").where("node_id != suggested_id").groupBy("node_id", "suggested_id")
+    enough = met.agg(F.count(F.lit(1)).alias("introducers")).where(F.col("introducers") >= least)
+    new = enough.join(links.select(F.col("src").alias("node_id"), F.col("dst").alias("suggested_id")), ["node_id", "suggested_id"], "left_anti")
+    order = Window.partitionBy("node_id").orderBy(F.desc("introducers"), "suggested_id")
+    ranked = new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("node_id", "rank", "suggested_id", "introducers")
+
+
+def influence(nodes: DataFrame, links: DataFrame, folder: str, damping: float = 0.85, error: float = 1e-3) -> DataFrame:
+    """``node_id`` and ``influence``: each node hands ``damping`` of its influence on to those it leads to, in equal parts.
+
+    The rest, and the influence of nodes that lead nowhere, is dealt to all nodes alike; all influences add up to 1. That
+    is the same as giving every node 1, adding up what it gets over any number of steps, and dividing by the total. Each
+    round writes what one more step brings. What all later steps would bring lies between two geometric series, by the
+    least and the greatest ratio of a node's last two gains; the rounds end once the series are so close that no influence
+    can be off by more than ``error`` of itself. Only such ratios reach the driver.
+    """
+    spark = nodes.sparkSession
+    degrees = links.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("part"))
+    links.join(degrees, "src").write.parquet(f"{folder}/parts")
+    parts = spark.read.parquet(f"{folder}/parts")
+    gains = nodes.select("node_id", F.lit(1.0).alias("gain"), F.lit(None).cast("double").alias("ratio"))
+    schema, step, before = "node_id long, gain double, ratio double, step int", 0, 0
+    while True:
+        gains.write.parquet(f"{folder}/gains/step={step}")
+        every = spark.read.schema(schema).parquet(f"{folder}/gains")
+        last = every.where(F.col("step") == step).select("node_id", "gain")
+        figures = F.count(F.lit(1)), F.max("gain"), F.min("ratio"), F.max("ratio")
+        count, most, low, high = every.where(F.col("step") == step).agg(*figures).first()
+        low = 0.0 if count < before or low is None else low
+        if not count or most <= error / 2:  # later steps bring at most that share of what a node has
+            later = 0.0
+            break
+        if high is not None and high < 1 and most * (high / (1 - high) - low / (1 - low)) <= error / 2:
+            later = (high / (1 - high) + low / (1 - low)) / 2
+            break
+        reached = parts.join(last, parts["src"] == last["node_id"]).groupBy("dst").agg(F.sum(F.col("part") * F.col("gain")).alias("more"))
+        gains = reached.join(last, reached["dst"] == last["node_id"]).select("node_id", F.col("more").alias("gain"), (F.col("more") / F.col("gain")).alias("ratio"))
+        step, before = step + 1, count
+    weight = F.when(F.col("step") == step, 1 + later).otherwise(1.0)
+    summed = every.groupBy("node_id").agg(F.sum(F.col("gain") * weight).alias("weight"))
+    total = summed.agg(F.sum("weight")).first()[0]
+    return summed.select("node_id", (F.col("weight") / F.lit(total)).alias("influence"))
+
+
 def fewest_steps(nodes: DataFrame, edges: DataFrame, start: DataFrame, folder: str) -> DataFrame:
     """``node_id`` and ``steps``: the fewest edges from any node of ``start`` to each node that can be reached.
 
@@ -101,9 +161,7 @@ def fewest_steps(nodes: DataFrame, edges: DataFrame, start: DataFrame, folder: s
     """
     spark = nodes.sparkSession
     ids = nodes.select("node_id").distinct()
-    inside = edges.select("src", "dst").where("src != dst").distinct()
-    inside = inside.join(ids, inside["src"] == ids["node_id"], "left_semi").join(ids, inside["dst"] == ids["node_id"], "left_semi")
-    inside.write.parquet(f"{folder}/edges")
+    links_between(nodes, edges).write.parquet(f"{folder}/edges")
     inside = spark.read.parquet(f"{folder}/edges")
     new = start.select("node_id").join(ids, "node_id", "left_semi").distinct()
     steps, schema = 0, "node_id long, steps int"

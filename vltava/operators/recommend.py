@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vltava.operators.sequence import global_position
+from vltava.operators.tables import split_join
 from vltava.session import ship_package
 
 BLOCK_ITEMS = 200_000
@@ -138,3 +139,41 @@ def _scorer(shared, mean: float, k: int):
                 yield pd.DataFrame(rows, columns=["user_id", "item_id", "predicted"])
 
     return score
+
+
+def _by_square(product: Column, squares: Column) -> list[Column]:
+    """Sort keys that order product² / squares exactly: whole part, 18 digits, and what is left of them."""
+    exact = lambda value: value.cast("decimal(19,0)")
+    whole = lambda a, b: F.call_function("div", a, b)
+    square = (exact(product) * exact(product)).cast("decimal(38,0)")
+    first = whole(square, exact(squares))
+    left = (square - exact(first) * exact(squares)).cast("decimal(19,0)") * F.lit(10**18).cast("decimal(19,0)")
+    second = whole(left, exact(squares))
+    rest = (left - exact(second) * exact(squares)).cast("double") / squares
+    return [first, second, rest]
+
+
+def similar_items(ratings: DataFrame, items: DataFrame, k: int = 10, least_common: int = 5) -> DataFrame:
+    """Per item of ``items`` the ``k`` most similar others: ``item_id, rank, similar_id, common_users, similarity``.
+
+    A user's rating of an item, a whole number from 0, is their last one by ``line_no`` that is not null. The similarity is
+    the cosine of the items' ratings over all users; only items with ``least_common`` users in common are compared.
+    Equal similarities, compared exactly, go to the smaller id; items rated 0 throughout are similar to none. A user with very many
+    ratings is dealt over several tasks.
+    """
+    rated = ratings.where(F.col("rating").isNotNull()).join(items, "item_id", "left_semi").groupBy("user_id", "item_id")
+    rated = rated.agg(F.max_by("rating", "line_no").cast("long").alias("rating"))
+    squares = rated.groupBy("item_id").agg(F.sum(F.col("rating") * F.col("rating")).alias("squares"), F.count(F.lit(1)).alias("users"))
+    squares = squares.where((F.col("users") >= least_common) & (F.col("squares") > 0)).drop("users")
+    rated = rated.join(squares.select("item_id"), "item_id", "left_semi")
+    other = rated.select("user_id", F.col("item_id").alias("similar_id"), F.col("rating").alias("other"))
+    pairs = split_join(rated, other, "user_id", rows=1000).where("item_id < similar_id").groupBy("item_id", "similar_id")
+    pairs = pairs.agg(F.count(F.lit(1)).alias("common_users"), F.sum(F.col("rating") * F.col("other")).alias("product"))
+    pairs = pairs.where(F.col("common_users") >= least_common)
+    ways = F.array(F.struct("item_id", "similar_id"), F.struct(F.col("similar_id").alias("item_id"), F.col("item_id").alias("similar_id")))
+    both = pairs.select(F.inline(ways), "common_users", "product")
+    both = both.join(squares.select(F.col("item_id").alias("similar_id"), F.col("squares").alias("other_squares")), "similar_id")
+    order = Window.partitionBy("item_id").orderBy(*(key.desc() for key in _by_square(F.col("product"), F.col("other_squares"))), "similar_id")
+    best = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).join(squares, "item_id")
+    similarity = F.col("product") / F.sqrt(F.col("squares").cast("double") * F.col("other_squares"))
+    return best.select("item_id", "rank", "similar_id", "common_users", similarity.alias("similarity"))

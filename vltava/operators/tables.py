@@ -213,3 +213,16 @@ def totals_by_level(df: DataFrame, keys: Sequence[str], sums: Mapping[str, Colum
         )
         .drop("_level")
     )
+
+
+def split_join(left: DataFrame, right: DataFrame, key: str, rows: int = 10_000) -> DataFrame:
+    """Inner join on ``key``, with keys of over ``rows`` rows in ``left`` dealt over several tasks.
+
+    For joins in which a few keys make most of the result: each share of such a key meets all its rows of ``right``, so
+    no pair is lost and none comes twice.
+    """
+    large = left.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / rows).cast("int").alias("_parts")).where(F.col("_parts") > 1)
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = left.join(large, key, "left").withColumn("_part", F.pmod(F.xxhash64(*left.columns), parts).cast("int"))
+    repeated = right.join(large, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.drop("_parts").join(repeated.drop("_parts"), [key, "_part"]).drop("_part")

@@ -131,3 +131,19 @@ def sign_ins_without_order(
     alone = jobs.stream_without_match(users, orders, "uid", "order_uid", "ts", "order_ts", upper, delay)
     streams.run(streams.stream_to_files(alone, f"{out}/rows", f"{out}/checkpoint"))
     return spark.read.schema(alone.schema).parquet(f"{out}/rows")
+
+
+def user_visits(
+    spark: SparkSession, data_dir: str, gap: str = "30 minutes", delay: str = "1 second",
+    source: DataFrame | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Each finished visit of a user, with its sign-ins, orders and the amount spent, committed exactly once.
+
+    A visit ends when no sign-in or order follows for longer than ``gap``; visits that may still go on are not in the result.
+    """
+    out = out or new_output(spark, "user_visits")
+    events = source if source is not None else streams.watch_table(spark, data_dir, "app_events")
+    found = jobs.visits(events.where(F.col("kind").isin("user", "order")), "uid", gap, delay)
+    streams.run(streams.stream_to_files(found, f"{out}/rows", f"{out}/checkpoint"))
+    return spark.read.schema(found.schema).parquet(f"{out}/rows")

@@ -7,12 +7,14 @@ are written to the work folder and both classifiers read them from there.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vltava.operators import ml, tables
+from vltava.operators import forecast, ml, tables
 from vltava.operators.partitioning import spread
 from vltava.plans.tables import table
 from vltava.session import new_output
@@ -191,3 +193,21 @@ def unit_price_tree(spark: SparkSession, data_dir: str, seed: int = 42, max_dept
     _require_rows(train, "training parts")
     model = ml.fit_tree_regressor(train, ["f_key", "f_size"], "p_retailprice", max_depth, seed)
     return ml.predict(model, test, ["p_partkey", "p_size", "p_retailprice"], with_probability=False)
+
+
+def forecast_late_flights(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """How many flights of each departure airport arrive late on each of the last ``days`` days, forecast from the days before.
+
+    The true numbers stand beside the forecasts. Flights without a valid date are left out.
+    """
+    parts = [F.col(name).try_cast("int") for name in ("Year", "Month", "DayofMonth")]
+    day = F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    late = (F.col("Cancelled").try_cast("int") == 0) & (F.col("ArrDelay").try_cast("double") > 0)
+    flights = table(spark, data_dir, "flights").select(F.col("Origin").alias("origin"), day.alias("day"), late.alias("late"))
+    counts = flights.where("day is not null").groupBy("origin", "day").agg(F.count_if("late").alias("n"))
+    first, last = counts.agg(F.min("day"), F.max("day")).first()
+    if last is None:
+        return counts.select("origin", "day", F.lit(0.0).alias("forecast"), F.col("n").alias("late_flights"))
+    expected = forecast.daily_forecast(counts, "origin", first, last - dt.timedelta(days - 1), days)
+    both = expected.join(counts, ["origin", "day"], "left")
+    return both.select("origin", "day", "forecast", F.coalesce("n", F.lit(0)).alias("late_flights"))

@@ -272,3 +272,43 @@ r AS (
 SELECT p.node_id, p.name, CAST(min(r.steps) AS INT) AS steps
 FROM {_SQL_PERSONS} p LEFT JOIN r ON r.node_id = p.node_id GROUP BY p.node_id, p.name
 """
+
+
+def _contacts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Persons, and whom of the others each of them has as a contact."""
+    nodes, edges = _graph(spark, data_dir)
+    persons = graph.with_label(nodes, graph.PERSON).select("node_id", "name")
+    return persons, graph.links_between(persons, edges.where(F.col("type") == graph.HAS_CONTACT))
+
+
+def suggested_contacts(spark: SparkSession, data_dir: str, k: int = 10, least: int = 2) -> DataFrame:
+    """Up to ``k`` new contacts for each person: those whom most of the present contacts, at least ``least``, could introduce."""
+    persons, contacts = _contacts(spark, data_dir)
+    names = persons.select(F.col("node_id").alias("suggested_id"), F.col("name").alias("suggested_name"))
+    found = graph.suggested_links(contacts, k, least).join(names, "suggested_id")
+    return found.select("node_id", "rank", "suggested_id", "suggested_name", "introducers")
+
+
+SUGGESTED_CONTACTS_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT src, dst FROM graph_edges
+  WHERE type = 'HAS_CONTACT' AND src <> dst
+    AND src IN (SELECT node_id FROM {_SQL_PERSONS}) AND dst IN (SELECT node_id FROM {_SQL_PERSONS})
+),
+met AS (
+  SELECT a.src AS node_id, b.dst AS suggested_id, count(*) AS introducers
+  FROM c a JOIN c b ON b.src = a.dst
+  WHERE a.src <> b.dst AND NOT EXISTS (SELECT 1 FROM c WHERE c.src = a.src AND c.dst = b.dst)
+  GROUP BY ALL HAVING count(*) >= 2
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY introducers DESC, suggested_id) AS rank FROM met)
+SELECT r.node_id, CAST(r.rank AS INT) AS rank, r.suggested_id, p.name AS suggested_name, r.introducers
+FROM ranked r JOIN {_SQL_PERSONS} p ON p.node_id = r.suggested_id WHERE r.rank <= 10
+"""
+
+
+def influential_persons(spark: SparkSession, data_dir: str, damping: float = 0.85, out: str | None = None) -> DataFrame:
+    """Every person's share of all influence, where a contact of influential persons is influential too."""
+    persons, contacts = _contacts(spark, data_dir)
+    found = graph.influence(persons, contacts, out or new_output(spark, "influential_persons"), damping)
+    return persons.join(found, "node_id").select("node_id", "name", "influence")

@@ -161,3 +161,32 @@ def recommend_items(spark: SparkSession, data_dir: str, k: int = 10, out: str |
     model = recommend.fit_ratings(ratings, out or new_output(spark, "recommend_items"))
     found = recommend.recommend(model, ratings, titles, k)
     return found.join(titles.select("item_id", "name"), "item_id").select("user_id", "rank", "item_id", "name", "predicted")
+
+
+def similar_titles(spark: SparkSession, data_dir: str, k: int = 10, least_common: int = 5) -> DataFrame:
+    """For every title the ``k`` titles most similar to it by the ratings of the users they share."""
+    titles = table(spark, data_dir, "titles").select("item_id", "name")
+    found = recommend.similar_items(table(spark, data_dir, "ratings"), titles, k, least_common)
+    names = titles.withColumnRenamed("item_id", "similar_id")
+    return found.join(names, "similar_id").select("item_id", "rank", "similar_id", "name", "common_users", "similarity")
+
+
+SIMILAR_TITLES_SQL = """
+WITH r AS (
+  SELECT user_id, item_id, CAST(arg_max(rating, line_no) AS BIGINT) AS rating FROM ratings
+  WHERE rating IS NOT NULL AND item_id IN (SELECT item_id FROM titles) GROUP BY user_id, item_id
+),
+s AS (SELECT item_id, sum(rating * rating) AS squares FROM r GROUP BY item_id),
+p AS (
+  SELECT a.item_id, b.item_id AS similar_id, count(*) AS common_users, sum(a.rating * b.rating) AS product
+  FROM r a JOIN r b ON b.user_id = a.user_id AND b.item_id <> a.item_id GROUP BY ALL HAVING count(*) >= 5
+),
+ranked AS (
+  SELECT p.*, s.squares, o.squares AS other_squares,
+         row_number() OVER (PARTITION BY p.item_id ORDER BY CAST(product * product AS DOUBLE) / o.squares DESC, similar_id) AS rank
+  FROM p JOIN s ON s.item_id = p.item_id JOIN s o ON o.item_id = p.similar_id
+)
+SELECT ranked.item_id, CAST(rank AS INT) AS rank, similar_id, t.name, common_users,
+       CAST(product AS DOUBLE) / sqrt(CAST(squares AS DOUBLE) * other_squares) AS similarity
+FROM ranked JOIN titles t ON t.item_id = ranked.similar_id WHERE rank <= 10
+"""

@@ -212,3 +212,21 @@ def read_order_check(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The violations that ``order_check`` has written, with the columns of ``schema``."""
     like = spark.createDataFrame([], schema)
     return streams.read_batches(spark, f"{path}/rows", like, "csv", {**CSV_READ, "sep": ";"}).select(like.columns)
+
+
+def visits(events: DataFrame, key: str, gap: str = "30 minutes", delay: str = "1 second") -> DataFrame:
+    """Sign-ins and orders grouped into visits: unbroken runs of a ``key``, each record at most ``gap`` after the one before.
+
+    ``events`` have ``event_id``, ``kind``, ``amount`` and ``ts``; copies with the same id and time count once. A visit is emitted
+    once, when the watermark shows that nothing can extend it. State holds the open visits and the ids of their latest records.
+    """
+    once = events.withWatermark("ts", delay).dropDuplicates(["event_id", "ts"])
+    order = F.col("kind") == "order"
+    found = once.groupBy(F.session_window("ts", gap), key).agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count_if(~order).alias("sign_ins"),
+        F.count_if(order).alias("orders"),
+        F.coalesce(F.sum(F.when(order, F.col("amount"))), F.lit(0)).alias("spent"),
+    )
+    return found.drop("session_window")

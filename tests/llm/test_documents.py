@@ -125,6 +125,17 @@ def test_languages_of_held_out_texts(spark):
     assert rows.select(language.predict(spark, none, F.col("text"))["lang"]).distinct().collect() == [("und",)]
 
 
+def test_long_texts_are_coded_in_parts(spark, monkeypatch):
+    texts = ["abba é " * 30, "", "ö", "ab" * 500, "b"]
+    model = language.train(spark.createDataFrame([("abba é ab", "xx"), ("ö bab", "yy")], "text string, lang string"))
+    whole = model.code_lengths(texts)
+    assert np.allclose([whole[i] for i in range(5)], [model.code_lengths([text])[0] for text in texts])
+    for size in (1, 7, 100):
+        monkeypatch.setattr(language, "SLICE_BYTES", size)
+        assert np.allclose(model.code_lengths(texts), whole, rtol=1e-5)
+    assert model.code_lengths([]).shape == (0, 2)
+
+
 def test_copies_of_a_text_teach_a_language_once(spark):
     texts = ["ab", "cd", "ef", "gh"]
     rows = lambda copies: spark.createDataFrame([(text, "xx") for text in texts for _ in range(copies)], "text string, lang string")

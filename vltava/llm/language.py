@@ -32,6 +32,13 @@ def _bytes_of(text: str) -> bytes:
     return b"\n" * ORDER + text.lower().encode()
 
 
+def _parts(text: str) -> Iterator[bytes]:
+    """The bytes of a text in parts of at most SLICE_BYTES, each after the ORDER bytes before it."""
+    coded = _bytes_of(text)
+    for at in range(ORDER, max(len(coded), ORDER + 1), SLICE_BYTES):
+        yield coded[at - ORDER : at + SLICE_BYTES]
+
+
 @dataclass
 class Model:
     """Code lengths by place in the tree of all seen byte strings of 1 to ORDER + 1 bytes.
@@ -46,8 +53,23 @@ class Model:
     escape: np.ndarray
 
     def code_lengths(self, texts: list[str]) -> np.ndarray:
-        """Bits that each language needs for each text."""
-        coded = [_bytes_of(text) for text in texts]
+        """Bits that each language needs for each text; memory does not grow with the length of a text."""
+        total = np.zeros((len(texts), len(self.languages)))
+        owners, parts, size = [], [], 0
+        for owner, text in enumerate(texts):
+            for part in _parts(text):
+                owners.append(owner)
+                parts.append(part)
+                size += len(part)
+                if size > SLICE_BYTES:
+                    np.add.at(total, owners, self._part_lengths(parts))
+                    owners, parts, size = [], [], 0
+        if parts:
+            np.add.at(total, owners, self._part_lengths(parts))
+        return total
+
+    def _part_lengths(self, coded: list[bytes]) -> np.ndarray:
+        """Bits for the bytes of each part after its first ORDER, which are context only."""
         data = np.frombuffer(b"".join(coded), np.uint8)
         nodes = [np.zeros(len(data), np.int32)]  # by length: the node of the string that ends at each byte
         for _ in range(ORDER + 1):
@@ -143,29 +165,19 @@ def predict(spark: SparkSession, model: Model, text: Column) -> Column:
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    def slices(texts: list[str]) -> Iterator[list[str]]:
-        some, size = [], 0
-        for one in texts:
-            some.append(one)
-            size += len(one)
-            if size > SLICE_BYTES:
-                yield some
-                some, size = [], 0
-        if some:
-            yield some
-
     @F.arrow_udf("lang string, score double, bits_per_byte double")
     def predicted(texts: pa.Array) -> pa.Array:
         model = shared.value
         found = [one if one and model.languages and LETTER.search(one) else None for one in texts.to_pylist()]
+        coded = [one for one in found if one is not None]
         rows: list[tuple] = []
-        for some in slices([one for one in found if one is not None]):
-            lengths = model.code_lengths(some)
+        if coded:
+            lengths = model.code_lengths(coded)
             best = lengths.argmin(axis=1)
-            least = lengths[np.arange(len(some)), best]
+            least = lengths[np.arange(len(coded)), best]
             share = 1 / np.exp2(np.maximum(least[:, None] - lengths, -1000)).sum(axis=1)
-            each = least / np.array([len(one.encode()) for one in some])
-            rows += zip((model.languages[i] for i in best), share.tolist(), each.tolist(), strict=True)
+            each = least / np.array([len(one.encode()) for one in coded])
+            rows = list(zip((model.languages[i] for i in best), share.tolist(), each.tolist(), strict=True))
         known = iter(rows)
         columns = zip(*(next(known) if one is not None else ("und", 0.0, None) for one in found), strict=True)
         arrays = [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.float64()), strict=True)]

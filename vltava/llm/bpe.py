@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from vltava.llm.merges import CHUNK_START, PIECES, Merges, read_ranks
 from vltava.session import ship_package
 
-REMEMBERED_BYTES = 48 << 20  # for the ids of chunks, in each Python worker
+REMEMBERED_BYTES = 96 << 20  # for the ids of chunks, in each Python worker
 ENTRY_BYTES = 200  # what an entry takes beside its characters and ids
 
 

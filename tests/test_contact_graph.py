@@ -51,6 +51,20 @@ def test_suggested_links(spark):
         best = sorted((-n, c) for c, n in counts.items() if n >= 2)[:3]
         expected += [(a, rank, c, -n) for rank, (n, c) in enumerate(best, 1)]
     assert suggest(links, k=3) == expected
+    for crowded in 0, 25, 40:  # every node is a hub, or some are
+        assert suggest(links, k=3, crowded=crowded) == expected
+
+
+def test_suggestions_through_large_hubs(spark):
+    """Two hubs through which 400 million pairs meet; only the best of them are made."""
+    size = 20_000
+    ways = spark.range(2, size).crossJoin(spark.range(2).withColumnRenamed("id", "hub"))
+    links = ways.selectExpr("id as src", "hub as dst").union(ways.selectExpr("hub", "id"))
+    found = graph.suggested_links(links, k=3).where("node_id in (0, 2, 3, 9)").orderBy("node_id", "rank").collect()
+    both = size - 2
+    assert list(map(tuple, found)) == [
+        (0, 1, 1, both), (2, 1, 3, 2), (2, 2, 4, 2), (2, 3, 5, 2), (3, 1, 2, 2), (3, 2, 4, 2), (3, 3, 5, 2), (9, 1, 2, 2), (9, 2, 3, 2), (9, 3, 4, 2)
+    ]
 
 
 def test_split_join_keeps_every_pair_once(spark):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vltava.functions import text as tx
 from vltava.operators.ranking import ranked_top
-from vltava.operators.tables import attach_names, rows_at_extreme, split_join
+from vltava.operators.tables import attach_names, rows_at_extreme
 
 PERSON, MOVIE, ACTOR = "Person", "Movie", "Actor"
 ACTED_IN, HAS_CONTACT, VIEWED = "ACTED_IN", "HAS_CONTACT", "VIEWED"
@@ -98,23 +98,61 @@ def links_between(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return links.join(nodes, links["src"] == nodes["node_id"], "left_semi").join(nodes, links["dst"] == nodes["node_id"], "left_semi")
 
 
-def suggested_links(links: DataFrame, k: int = 10, least: int = 2) -> DataFrame:
+def suggested_links(links: DataFrame, k: int = 10, least: int = 2, crowded: int = 100_000) -> DataFrame:
     """Per node the ``k`` nodes to which most of its neighbours lead: ``node_id, rank, suggested_id, introducers``.
 
     ``links(src, dst)`` are different and lead one way. Nodes that ``src`` leads to already, and those that fewer than
-    ``least`` of its neighbours lead to, are not suggested; ties go to the smaller id. A node with very many links is dealt
-    over several tasks.
+    ``least`` of its neighbours lead to, are not suggested; ties go to the smaller id.
+
+    A hub, through which more than ``crowded`` pairs of nodes meet, would make nearly all pairs. Pairs that also meet through
+    another node get the hubs they share added to their count; pairs that meet through hubs alone are made only as far as
+    they can be among the ``k`` best.
     """
     first = links.select(F.col("src").alias("node_id"), F.col("dst").alias("via"))
     second = links.select(F.col("src").alias("via"), F.col("dst").alias("suggested_id"))
-    met = split_join(first, second, "via").where("node_id != suggested_id").groupBy("node_id", "suggested_id")
-    enough = met.agg(F.count(F.lit(1)).alias("introducers")).where(F.col("introducers") >= least)
+    sides = [side.groupBy("via").agg(F.count(F.lit(1)).alias(name)) for side, name in ((first, "n_in"), (second, "n_out"))]
+    hubs = sides[0].join(sides[1], "via").where(F.col("n_in") * F.col("n_out") > crowded).select("via")
+    pairs = first.join(hubs, "via", "left_anti").join(second, "via").where("node_id != suggested_id")
+    met = pairs.groupBy("node_id", "suggested_id").agg(F.count(F.lit(1)).alias("introducers"))
+    if not hubs.isEmpty():
+        ahead = first.join(hubs, "via", "left_semi").groupBy("node_id").agg(F.sort_array(F.collect_set("via")).alias("ahead"))
+        behind = second.join(hubs, "via", "left_semi").groupBy("suggested_id").agg(F.sort_array(F.collect_set("via")).alias("behind"))
+        shared = F.greatest(F.size(F.array_intersect("ahead", "behind")), F.lit(0))
+        both = met.join(ahead, "node_id", "left").join(behind, "suggested_id", "left")
+        both = both.select("node_id", "suggested_id", (F.col("introducers") + shared).alias("introducers"))
+        every = both.union(_met_at_hubs(links, ahead, behind, k, least))
+        met = every.groupBy("node_id", "suggested_id").agg(F.max("introducers").alias("introducers"))
+    enough = met.where(F.col("introducers") >= least)
     new = enough.join(links.select(F.col("src").alias("node_id"), F.col("dst").alias("suggested_id")), ["node_id", "suggested_id"], "left_anti")
     order = Window.partitionBy("node_id").orderBy(F.desc("introducers"), "suggested_id")
     ranked = new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("node_id", "rank", "suggested_id", "introducers")
 
 
+def _met_at_hubs(links: DataFrame, ahead: DataFrame, behind: DataFrame, k: int, least: int) -> DataFrame:
+    """``node_id, suggested_id, introducers``: per node those that share most hubs with it, as many as ``k`` suggestions can need.
+
+    Nodes that lead to the same hubs, ``ahead``, share one list of candidates, and so do candidates with the same hubs
+    ``behind`` them. A node skips itself and those it leads to, so it needs that many more of its list.
+    """
+    degrees = links.groupBy(F.col("src").alias("node_id")).agg((F.count(F.lit(1)) + k + 1).cast("int").alias("need"))
+    asking = ahead.where(F.size("ahead") >= least).join(degrees, "node_id")
+    place = F.row_number().over(Window.partitionBy("behind").orderBy("suggested_id"))
+    offered = behind.where(F.size("behind") >= least).withColumn("place", place)
+    wanted = asking.groupBy("ahead").agg(F.max("need").alias("need"))
+    groups = offered.groupBy("behind").agg(F.count(F.lit(1)).alias("members"))
+    common = wanted.withColumn("via", F.explode("ahead")).join(groups.withColumn("via", F.explode("behind")), "via")
+    common = common.groupBy("ahead", "behind", "need", "members").agg(F.count(F.lit(1)).alias("introducers"))
+    common = common.where(F.col("introducers") >= least)
+    better = Window.partitionBy("ahead").orderBy(F.desc("introducers")).rangeBetween(Window.unboundedPreceding, -1)
+    used = common.withColumn("before", F.coalesce(F.sum("members").over(better), F.lit(0))).where("before < need")
+    used = used.withColumn("place", F.explode(F.sequence(F.lit(1), F.least("need", "members").cast("int"))))
+    order = Window.partitionBy("ahead").orderBy(F.desc("introducers"), "suggested_id")
+    listed = used.join(offered, ["behind", "place"]).select("ahead", "suggested_id", "introducers", F.row_number().over(order).alias("at"))
+    asked = asking.select("node_id", "ahead", F.explode(F.sequence(F.lit(1), F.col("need"))).alias("at"))
+    return asked.join(listed, ["ahead", "at"]).where("node_id != suggested_id").select("node_id", "suggested_id", "introducers")
+
+
 def influence(nodes: DataFrame, links: DataFrame, folder: str, damping: float = 0.85, error: float = 1e-3) -> DataFrame:
     """``node_id`` and ``influence``: each node hands ``damping`` of its influence on to those it leads to, in equal parts.
 

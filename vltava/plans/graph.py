@@ -284,6 +284,9 @@ def _contacts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 def suggested_contacts(spark: SparkSession, data_dir: str, k: int = 10, least: int = 2) -> DataFrame:
     """Up to ``k`` new contacts for each person: those whom most of the present contacts, at least ``least``, could introduce."""
     persons, contacts = _contacts(spark, data_dir)
+    out = new_output(spark, "suggested_contacts")
+    contacts.write.parquet(out)
+    contacts = spark.read.parquet(out)
     names = persons.select(F.col("node_id").alias("suggested_id"), F.col("name").alias("suggested_name"))
     found = graph.suggested_links(contacts, k, least).join(names, "suggested_id")
     return found.select("node_id", "rank", "suggested_id", "suggested_name", "introducers")

@@ -34,6 +34,17 @@ def test_influence(spark, size, links):
     assert got.sum() == pytest.approx(1) and got == pytest.approx(solved(size, links), rel=1e-3)
 
 
+def test_influence_broadcasts_nothing(spark):
+    """A broadcast passes through the driver, and there is one for each round and join."""
+    nodes = spark.range(30).withColumnRenamed("id", "node_id")
+    links = spark.createDataFrame(STAR, "src long, dst long")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")
+    try:
+        assert graph.influence(nodes, links, new_output(spark, "test")).count() == 30
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_no_nodes_no_influence(spark):
     nodes = spark.createDataFrame([], "node_id long")
     assert graph.influence(nodes, spark.createDataFrame([], "src long, dst long"), new_output(spark, "test")).count() == 0

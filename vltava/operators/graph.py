@@ -160,18 +160,19 @@ def influence(nodes: DataFrame, links: DataFrame, folder: str, damping: float =
     is the same as giving every node 1, adding up what it gets over any number of steps, and dividing by the total. Each
     round writes what one more step brings. What all later steps would bring lies between two geometric series, by the
     least and the greatest ratio of a node's last two gains; the rounds end once the series are so close that no influence
-    can be off by more than ``error`` of itself. Only such ratios reach the driver.
+    can be off by more than ``error`` of itself. Only such ratios reach the driver: the rounds sort and merge, as each
+    broadcast would pass through it.
     """
     spark = nodes.sparkSession
     degrees = links.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("part"))
-    links.join(degrees, "src").write.parquet(f"{folder}/parts")
+    links.join(degrees.hint("merge"), "src").write.parquet(f"{folder}/parts")
     parts = spark.read.parquet(f"{folder}/parts")
     gains = nodes.select("node_id", F.lit(1.0).alias("gain"), F.lit(None).cast("double").alias("ratio"))
     schema, step, before = "node_id long, gain double, ratio double, step int", 0, 0
     while True:
         gains.write.parquet(f"{folder}/gains/step={step}")
         every = spark.read.schema(schema).parquet(f"{folder}/gains")
-        last = every.where(F.col("step") == step).select("node_id", "gain")
+        last = every.where(F.col("step") == step).select("node_id", "gain").hint("merge")
         figures = F.count(F.lit(1)), F.max("gain"), F.min("ratio"), F.max("ratio")
         count, most, low, high = every.where(F.col("step") == step).agg(*figures).first()
         low = 0.0 if count < before or low is None else low

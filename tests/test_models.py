@@ -1,8 +1,10 @@
 """Flight and price models: shapes, indexes and quality bars."""
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from vltava.operators import ml
 from vltava.plans import flights
 from vltava.session import new_output
 
@@ -27,6 +29,14 @@ def test_predictions_have_probabilities(spark, sf):
         assert bad.count() == 0
 
 
+def test_training_rows_are_dealt_by_their_width(spark):
+    wide = spark.createDataFrame([(float(i % 2), Vectors.sparse(1000, {i: 1.0})) for i in range(600)], ["label", "features"]).coalesce(1)
+    dealt = ml.dealt_for_fitting(wide, values=100_000)
+    sizes = [len(rows) for rows in dealt.rdd.glom().collect()]
+    assert sum(sizes) == 600 and max(sizes) <= 110
+    assert ml.dealt_for_fitting(wide, values=600_000) is wide
+
+
 def test_feature_vectors_follow_indexes(spark, sf):
     vec = flights.flight_feature_vectors(spark, sf)
     idx = {(r["column"], r["value"]): int(r["idx"]) for r in flights.index_flight_categories(spark, sf).collect()}

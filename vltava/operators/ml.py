@@ -7,6 +7,7 @@ recomputing the preparation and the indexers.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -17,6 +18,8 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+VALUES_PER_TASK = 1 << 25  # 128 MB in a tree, at 4 bytes each
+
 
 def prepare_labeled(
     df: DataFrame,
@@ -94,6 +97,17 @@ def train_test_split(
     return df.withColumn(out, F.when(u < cut, F.lit("train")).otherwise(F.lit("test")))
 
 
+def dealt_for_fitting(train: DataFrame, features: str = "features", values: int = VALUES_PER_TASK) -> DataFrame:
+    """``train`` over so many partitions that each holds about ``values`` feature values at most.
+
+    Fitting keeps its input in memory, where a tree needs room for the zeros of sparse vectors too. Stored, those take
+    next to nothing, so partitions that suit reading the files can be many times too large. ``train`` has rows.
+    """
+    size = train.select(features).first()[0].size
+    needed = math.ceil(train.count() * size / values)
+    return train if needed <= train.rdd.getNumPartitions() else train.repartition(needed)
+
+
 def fit_logistic(train: DataFrame, label: str = "delayed", max_iter: int = 5, features: str = "features"):
     return LogisticRegression(featuresCol=features, labelCol=label, maxIter=max_iter).fit(train)
 
@@ -101,7 +115,8 @@ def fit_logistic(train: DataFrame, label: str = "delayed", max_iter: int = 5, fe
 def fit_tree_classifier(
     train: DataFrame, label: str = "delayed", max_depth: int = 5, features: str = "features", seed: int = 42
 ):
-    return DecisionTreeClassifier(featuresCol=features, labelCol=label, maxDepth=max_depth, seed=seed).fit(train)
+    tree = DecisionTreeClassifier(featuresCol=features, labelCol=label, maxDepth=max_depth, seed=seed)
+    return tree.fit(dealt_for_fitting(train, features))
 
 
 def fit_tree_regressor(train: DataFrame, features: Sequence[str], label: str, max_depth: int = 5, seed: int = 42) -> PipelineModel:

@@ -109,7 +109,7 @@ def dealt_for_fitting(train: DataFrame, features: str = "features", values: int
 
 
 def fit_logistic(train: DataFrame, label: str = "delayed", max_iter: int = 5, features: str = "features"):
-    return LogisticRegression(featuresCol=features, labelCol=label, maxIter=max_iter).fit(train)
+    return LogisticRegression(featuresCol=features, labelCol=label, maxIter=max_iter).fit(dealt_for_fitting(train, features))
 
 
 def fit_tree_classifier(

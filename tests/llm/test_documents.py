@@ -192,6 +192,21 @@ def test_similar_paragraphs_are_linked(spark, monkeypatch, paired):
     assert [tuple(r) for r in passages.links(cut).distinct().collect()] == [(1, 2)]
 
 
+def test_places_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    rows = [(1, 7, 0, 16, 5), (1, 7, 9, 25, 6), (2, 8, 3, 19, 5), (3, 9, 0, 16, 4), (3, 9, 40, 56, 4)]
+    places = spark.createDataFrame(rows, "doc long, version long, start int, end int, group long")
+    got = passages._shared(places.mapInArrow(counted, places.schema)).orderBy("doc").collect()
+    assert [(r.doc, r.start, tuple(r.one)) for r in got] == [(1, 0, (1, 7, 0, 16)), (2, 3, (1, 7, 0, 16))]
+    assert made.value == len(rows)
+
+
 def test_shared_passages_are_reported_whole(spark):
     draw = random.Random(9)
     shared = made_up_words(draw, 90)

@@ -143,6 +143,17 @@ def test_copies_of_a_text_teach_a_language_once(spark):
     assert np.array_equal(once.child, often.child) and np.array_equal(once.bits, often.bits)
 
 
+def test_only_places_of_the_patterns_make_rows(spark, monkeypatch):
+    texts = frame(spark, ["Call me now, call ME", "call me", "me call", "", None]).select("text")
+    patterns = spark.createDataFrame([("call", "me"), ("not", "there")], "a string, b string").select(F.xxhash64("a", "b").alias("pattern"))
+    few = [row.pattern for row in patterns.collect()]
+    found = texts.select(F.size(personal_data._contexts(F.coalesce("text", F.lit("")), few)).alias("n"))
+    assert [row.n for row in found.collect()] == [2, 1, 0, 0, 0]
+    listed = personal_data._seen(texts, patterns).collect()
+    monkeypatch.setattr(personal_data, "LISTED_PATTERNS", 0)
+    assert listed == personal_data._seen(texts, patterns).collect() and [row.seen for row in listed] == [3]
+
+
 def test_personal_data_by_form_and_by_context(spark):
     # Made-up contact lines; the last number has no known form and is only found by the words before it.
     lines = [f"ring 24h hotline +1 (555) 010-{1000 + i}" for i in range(6)] + ["ring 24h hotline 5550107777"]

@@ -26,6 +26,7 @@ TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 ROUNDS = 3
 LEAST_SEEDS = 3
 LEAST_SHARE = 0.5
+LISTED_PATTERNS = 1000
 BROADCAST_ROWS = 500_000
 BROADCAST_SPANS = 100_000
 PARTS = 64
@@ -95,16 +96,20 @@ def _pattern(before: Column) -> Column:
     return F.when(words[1] != "", F.xxhash64(F.lower(words[0]), F.lower(words[1])))
 
 
-def _contexts(text: Column) -> Column:
-    """The hashes of all pairs of neighbouring words, made as ``_pattern`` makes them."""
-    return let(
+def _contexts(text: Column, among: list[int] | None = None) -> Column:
+    """The hashes of all pairs of neighbouring words, made as ``_pattern`` makes them, or of those ``among`` a short list."""
+    pairs = let(
         F.filter(F.split(F.lower(text), r"\s+"), lambda word: word != ""),
         lambda words: F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))),
     )
+    return pairs if among is None else F.filter(pairs, lambda pair: pair.isin(among))
 
 
 def _seen(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """How often each of ``patterns`` stands in ``texts``."""
+    """How often each of ``patterns`` stands in ``texts``; if they are few, only their places make rows."""
+    few = [row["pattern"] for row in patterns.limit(LISTED_PATTERNS + 1).collect()]
+    if len(few) <= LISTED_PATTERNS:
+        return texts.select(F.explode(_contexts(F.col("text"), few)).alias("pattern")).groupBy("pattern").agg(F.count("*").alias("seen"))
     contexts = texts.select(F.explode(_contexts(F.col("text"))).alias("pattern"))
     if patterns.count() <= BROADCAST_ROWS:
         return contexts.join(F.broadcast(patterns), "pattern").groupBy("pattern").agg(F.count("*").alias("seen"))

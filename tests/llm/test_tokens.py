@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vltava.llm import bpe, token_counts, token_files
-from vltava.llm.merges import PIECES, read_ranks, tokenizer_file
+from vltava.llm.merges import CHUNKS, PIECES, read_ranks, tokenizer_file
 
 PARTS = [*"ab etinorsthéßñ中文😀 \n\t\r\x0b\x1c\x85　'`.,!?0123٣-_=<|>", "  ", "'re", "'ll", "<|endoftext|>", "the ", "ing "]
 TEXTS = [None, "", " ", "a", "a" * 3000, "hello  world\n\n don't", "😀" * 40, "x<|endoftext|> y  <|endoftext|>", "same", "same"]
@@ -121,3 +121,18 @@ def test_encoder_forgets_chunks_beyond_its_room(ranks, monkeypatch):
         assert small.encode(text) == whole.encode(text)
         sizes.append(len(small))
     assert max(sizes) < 60 < len(whole)
+
+
+def test_words_are_encoded_once_whatever_follows_them(vocabulary):
+    with open(vocabulary, "rb") as file:
+        encoder = token_files.LibraryEncoder(file.read())
+    for text in ("one été###", "one été.", "one\nété $$$", "one été, don't"):
+        assert array("I", encoder.encode(text)).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum("one" in chunk for chunk in encoder) == 1 and sum("été" in chunk for chunk in encoder) == 2
+
+
+def test_chunks_end_where_pieces_end():
+    for text in random_texts(3000):
+        chunks = CHUNKS.findall(text)
+        assert "".join(chunks) == text
+        assert [piece for chunk in chunks for piece in PIECES.findall(chunk)] == PIECES.findall(text)

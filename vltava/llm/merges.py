@@ -26,6 +26,12 @@ PIECES = regex.compile(
 # A piece always starts at a space that is followed by a visible character, so texts can be cut there first.
 CHUNK_START = re.compile(r"(?= \S)")
 
+# A finer cut at places where a piece always ends: words are cut from the marks after them, so that they come again
+# more often. What is left reaches to the next chunk start. All letters named here are letters in any version of Unicode.
+CHUNKS = re.compile(
+    r""" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]++(?=[\s!-~]|\Z)| ?[!-/:-@\[-`{-~]++(?=[ \n]|\Z)|\n(?=\S)|[\s\S](?:[^ ]++| (?!\S))*+"""
+)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""

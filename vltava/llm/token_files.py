@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vltava.llm.merges import CHUNK_START
+from vltava.llm.merges import CHUNKS
 from vltava.session import ship_package
 
 FRAME_BYTES = 1 << 18
@@ -33,7 +33,7 @@ FILE_SCHEMA = "part int, path string, n_documents long, n_tokens long"
 
 
 class LibraryEncoder(dict):
-    """Encodes texts with the tokenizers library, each distinct chunk between spaces once."""
+    """Encodes texts with the tokenizers library, each distinct word or other chunk once."""
 
     def __init__(self, vocabulary: bytes):
         from tokenizers import Tokenizer
@@ -41,19 +41,22 @@ class LibraryEncoder(dict):
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self._ids(chunk)
+        if len(chunk) <= 64:
+            self[chunk] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
         if len(self) > MAX_CHUNKS:
             self.clear()
         # A special token ends the text before it, so texts that hold one are not cut.
-        cut = [[text] if any(s in text for s in self.special) else CHUNK_START.split(text) for text in texts]
-        new = list(set().union(*cut) - self.keys())
-        for chunk, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[chunk] = array("I", encoding.ids).tobytes()
-        encoded = [b"".join(map(self.__getitem__, chunks)) for chunks in cut]
-        for chunk in new:
-            if len(chunk) > 64:
-                del self[chunk]
-        return encoded
+        if any(special in text for special in self.special):
+            return self._ids(text)
+        return b"".join(map(self.__getitem__, CHUNKS.findall(text)))
 
 
 @lru_cache(maxsize=1)
@@ -128,14 +131,12 @@ def write_token_files(
         store, path = fs.FileSystem.from_uri(folder)
         path = f"{path}/part-{part:05d}-{uuid.uuid4().hex}.tokens.zst"
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
-                if writer is None:
-                    store.create_dir(path.rpartition("/")[0], recursive=True)
-                    sink = store.open_output_stream(path, compression=None)
-                    writer = _FrameWriter(sink, batch.schema.field(0).type)
-                for k, ids in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist()), strict=True):
-                    writer.add(k, ids + end)
+            if writer is None and batch.num_rows:
+                store.create_dir(path.rpartition("/")[0], recursive=True)
+                sink = store.open_output_stream(path, compression=None)
+                writer = _FrameWriter(sink, batch.schema.field(0).type)
+            for k, value in zip(*batch.columns, strict=True):
+                writer.add(k.as_py(), encoder.encode(value.as_py()) + end)
         if writer is not None:
             writer.close()
             sink.close()

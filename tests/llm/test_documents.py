@@ -3,12 +3,14 @@
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from vltava.llm import components, decontamination, language, passages, personal_data, quality, sharding, simhash
+from vltava.session import work_dir
 
 ODD = [None, "", " \n ", "one", "a b a b a b a b", "x\nx\n\nx", "Ünï cödé 中文 #*$"]
 
@@ -231,6 +233,29 @@ def test_shared_passages_are_reported_whole(spark):
     assert covered[0] == covered[12] == set(range(len(texts[0].split())))
 
 
+def test_little_is_written_for_texts_that_share_little(spark):
+    draw = random.Random(12)
+    shared = made_up_words(draw, 60)
+    texts = ["\n".join(made_up_words(draw, 60) for _ in range(20)) for _ in range(300)]
+    texts[7:9] = [f"{text}\n{shared}" for text in texts[7:9]]
+    folder = Path(work_dir(spark).removeprefix("file:"))
+    before = {path for path in folder.rglob("*.parquet")}
+    got = passages.shared_passages(frame(spark, texts)).collect()
+    assert [(r.doc_id, r.start, r.end, r.removed) for r in sorted(got)] == [(7, 1200, 1260, False), (8, 1200, 1260, True)]
+    written = sum(path.stat().st_size for path in folder.rglob("*.parquet") if path not in before)
+    assert written < sum(map(len, texts)) / 4
+
+
+def test_different_texts_of_one_key_are_told_apart(spark):
+    shared = made_up_words(random.Random(13), 60)
+    rows = [(1, f"a\n{shared}"), (1, f"b c\n{shared}"), (2, shared), (3, "d"), (3, "d")]
+    texts = spark.createDataFrame(rows, "doc long, text string")
+    versions = {(r.doc, r.text): r.version for r in passages._with_versions(texts).collect()}
+    assert versions[rows[0]] != versions[rows[1]] and versions[rows[2]] == versions[rows[3]] == 0
+    got = passages.shared_passages(texts, "doc").collect()
+    assert sorted((r.doc, r.start, r.end) for r in got) == [(1, 1, 61), (1, 2, 62), (2, 0, 60)]
+
+
 def test_passages_with_a_changed_word_are_found(spark):
     draw = random.Random(10)
     texts = []

@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 import random
+import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +32,36 @@ def test_equal_similarities_go_to_the_smaller_id(spark):
     assert [row.similarity for row in found] == pytest.approx([1, 1])
 
 
+def test_similar_items_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "PAIRS_HELD", 8)
+    draw = random.Random(5)
+    rows = [(n, draw.choice([None, 1, 2, 3, 4, 5]), draw.randrange(12), draw.choice([None, 0, 1, 3, 5])) for n in range(150)]
+    rows += [(1000 + n, 7, n, 1 + n % 5) for n in range(12)] + [(2000 + n, 7, n, 1 + n % 4) for n in range(12)]
+    last = {(user, item): rating for _, user, item, rating in rows if rating is not None and item != 11}
+    of = lambda item: {user: rating for (user, other), rating in last.items() if other == item}
+    expected = set()
+    for a in range(11):
+        found = []
+        for b in set(range(11)) - {a}:
+            common = of(a).keys() & of(b).keys() - {None}
+            squares = [sum(rating**2 for rating in of(item).values()) for item in (a, b)]
+            if len(common) >= 2 and min(squares) > 0:
+                product = sum(of(a)[user] * of(b)[user] for user in common)
+                found.append((-Fraction(product**2, squares[1]), b, len(common), round(product / math.sqrt(squares[0] * squares[1]), 9)))
+        expected |= {(a, rank, *row[1:]) for rank, row in enumerate(sorted(found)[:4], 1)}
+    items = spark.createDataFrame([(i,) for i in [*range(11), 3]], "item_id long")
+    found = recommend.similar_items(spark.createDataFrame(rows, RATINGS), items, k=4, least_common=2)
+    assert sorted((*row[:4], round(row.similarity, 9)) for row in found.collect()) == sorted(expected)
+
+
+def test_pairs_of_items_are_counted_where_they_are_made(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "PAIRS_HELD", 2)
+    rows = [(user * 10 + item, user, item, 3) for user in range(6) for item in range(4)]
+    items = spark.createDataFrame([(i,) for i in range(4)], "item_id long")
+    plan = recommend.similar_items(spark.createDataFrame(rows, RATINGS), items)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\([^)]*\bsimilar_id", plan)
+
+
 @pytest.mark.parametrize("history", [60, 800])
 def test_forecast_beats_the_latest_mean(spark, history):
     draw, start = random.Random(3), dt.date(2024, 12, 1)

similar_titles: count pairs of titles where they are made

Symptom: similar_titles spilled to disk, and its spill grew with the number of ratings.
Evidence: each task made pairs for some of the users, so it held nearly every pair of titles; on 1,000,000 ratings one stage wrote 49 million partial counts, spilled 587 MB and used up to 713 MB in a task.
Fix: titles are dealt into blocks, and a task counts the pairs between two blocks for all users; these counts are final, so pairs are no longer shuffled, and sums of squares travel with the ratings instead of being joined to the pairs.
Effect: at 1 GB of input CPU 1983 -> 1215 s, shuffle 3.06 -> 2.04 GB, spill 4.20 -> 0.00 GB, read 0.18 -> 0.25 GB, longest task 141 -> 35 s, peak JVM execution memory of a task 956 -> 470 MB; at 6 GB of input CPU 8607 -> 4257 s, shuffle 7.76 -> 17.74 GB, spill 21.65 -> 0.00 GB, read 1.05 -> 1.52 GB, longest task 614 -> 29 s, peak JVM execution memory of a task 1980 -> 785 MB; with hot keys, at 1 GB of input CPU 1183 -> 951 s, shuffle 2.49 -> 1.32 GB, spill 2.23 -> 0.00 GB, read 0.17 -> 0.24 GB, longest task 70 -> 35 s, peak JVM execution memory of a task 940 -> 604 MB.

@@ -23,6 +23,8 @@ from vltava.session import ship_package
 
 BLOCK_ITEMS = 200_000
 SCORES = 4_000_000  # user-item pairs that a task scores at once
+PAIRS_HELD = 1_000_000  # different pairs of items that a task holds at once
+PAIRS_MADE = 50_000_000  # pairs of ratings that a task goes through
 
 
 class RatingModel(NamedTuple):
@@ -153,6 +155,38 @@ def _by_square(product: Column, squares: Column) -> list[Column]:
     return [first, second, rest]
 
 
+def _blocks(rated: DataFrame, items: DataFrame) -> int:
+    """How many blocks to deal the items into, so that the pairs between two blocks suit one task."""
+    per_user = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    made = per_user.agg(F.sum(F.col("n") * F.col("n") / 2)).first()[0] or 0
+    different = min(made, items.count() ** 2 / 2)
+    return max(1, math.ceil(math.sqrt(2 * max(different / PAIRS_HELD, made / PAIRS_MADE))))
+
+
+def _rated_together(rated: DataFrame, blocks: int) -> DataFrame:
+    """Each pair of items that a user of ``rated(user_id, item_id, rating, squares)`` rated both, once: how many did, and the
+    sum of the products of their ratings.
+
+    The items are dealt into ``blocks``, and each task counts the pairs between two of them, or within one, for all users.
+    So it holds only these pairs, and they are not shuffled. A rating goes to the tasks of those blocks that its user rated.
+    """
+    rated = rated.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(blocks)).cast("int"))
+    met = rated.select("user_id", F.col("block").alias("other_block")).distinct()
+    high, low = F.greatest("block", "other_block"), F.least("block", "other_block")
+    task = (high * (high + 1) / 2 + low).cast("int")
+    dealt = split_join(rated, met, "user_id", rows=1000).withColumn("task", task)
+    tasks = blocks * (blocks + 1) // 2
+    left = dealt.where("block <= other_block").drop("other_block").repartitionById(tasks, "task")
+    right = dealt.where("block >= other_block").select(
+        "task", "user_id", F.col("item_id").alias("similar_id"), F.col("rating").alias("other"),
+        F.col("squares").alias("other_squares"), F.col("block").alias("similar_block"),
+    ).repartitionById(tasks, "task")
+    pairs = left.join(right, ["task", "user_id"]).where("block < similar_block or item_id < similar_id")
+    return pairs.groupBy("task", "item_id", "similar_id", "squares", "other_squares").agg(
+        F.count(F.lit(1)).alias("common_users"), F.sum(F.col("rating") * F.col("other")).alias("product")
+    )
+
+
 def similar_items(ratings: DataFrame, items: DataFrame, k: int = 10, least_common: int = 5) -> DataFrame:
     """Per item of ``items`` the ``k`` most similar others: ``item_id, rank, similar_id, common_users, similarity``.
 
@@ -165,15 +199,16 @@ def similar_items(ratings: DataFrame, items: DataFrame, k: int = 10, least_commo
     rated = rated.agg(F.max_by("rating", "line_no").cast("long").alias("rating"))
     squares = rated.groupBy("item_id").agg(F.sum(F.col("rating") * F.col("rating")).alias("squares"), F.count(F.lit(1)).alias("users"))
     squares = squares.where((F.col("users") >= least_common) & (F.col("squares") > 0)).drop("users")
-    rated = rated.join(squares.select("item_id"), "item_id", "left_semi")
-    other = rated.select("user_id", F.col("item_id").alias("similar_id"), F.col("rating").alias("other"))
-    pairs = split_join(rated, other, "user_id", rows=1000).where("item_id < similar_id").groupBy("item_id", "similar_id")
-    pairs = pairs.agg(F.count(F.lit(1)).alias("common_users"), F.sum(F.col("rating") * F.col("other")).alias("product"))
-    pairs = pairs.where(F.col("common_users") >= least_common)
-    ways = F.array(F.struct("item_id", "similar_id"), F.struct(F.col("similar_id").alias("item_id"), F.col("item_id").alias("similar_id")))
+    pairs = _rated_together(rated.join(squares, "item_id"), _blocks(rated, items)).where(F.col("common_users") >= least_common)
+    ways = F.array(
+        F.struct("item_id", "similar_id", "squares", "other_squares"),
+        F.struct(
+            F.col("similar_id").alias("item_id"), F.col("item_id").alias("similar_id"),
+            F.col("other_squares").alias("squares"), F.col("squares").alias("other_squares"),
+        ),
+    )
     both = pairs.select(F.inline(ways), "common_users", "product")
-    both = both.join(squares.select(F.col("item_id").alias("similar_id"), F.col("squares").alias("other_squares")), "similar_id")
     order = Window.partitionBy("item_id").orderBy(*(key.desc() for key in _by_square(F.col("product"), F.col("other_squares"))), "similar_id")
-    best = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).join(squares, "item_id")
+    best = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     similarity = F.col("product") / F.sqrt(F.col("squares").cast("double") * F.col("other_squares"))
     return best.select("item_id", "rank", "similar_id", "common_users", similarity.alias("similarity"))
